@@ -16,11 +16,13 @@ from feedlens.functions import decode
 from feedlens.plans.access import REQUESTS_CTE
 from feedlens.plans.envelopes import ENVELOPES_CTE
 from feedlens.plans.events import EVENTS_CTE
-from feedlens.plans.ratings import RATING_FILES_CTE
+from feedlens.plans.ratings import RATING_FILES_CTE, complete_file_ratings
 from feedlens.session import new_run_dir
 from feedlens.sources.sinks import latest_per_key, latest_snapshot, write_snapshot
 from feedlens.sources.tables import read_table, stream_table
 from feedlens.streaming import counts, runner
+from feedlens.streaming.refit import continual_refit
+from feedlens.streaming.state import keyed_state
 
 AVAILABLE_NOW = runner.AVAILABLE_NOW
 
@@ -208,3 +210,29 @@ SELECT CAST(ws AS TIMESTAMP) AS window_start,
        CAST(ws AS TIMESTAMP) + INTERVAL 4 SECOND AS window_end,
        COUNT(*) AS n, AVG(rating) AS mean_rating
 FROM members GROUP BY ws"""
+
+
+def access_custom_state_counts(spark: SparkSession, folder: str, column: str = "ip"
+                               ) -> DataFrame:
+    """Running requests per ``column`` value kept by a user state update function."""
+    run = new_run_dir(spark, "access_custom_state_counts")
+    requests = decode.decode_requests(stream_table(spark, folder, "access_lines"))[0]
+    counts.updates_each_batch(keyed_state(requests, column), f"{run}/updates",
+                              f"{run}/checkpoint")
+    return latest_per_key(spark, f"{run}/updates", ["key"])
+
+
+def stream_als_refit(spark: SparkSession, folder: str, interval: str = "available_now"
+                     ) -> DataFrame:
+    """Refit the recommender from the live rating feed; report the ratings held."""
+    run = new_run_dir(spark, "stream_als_refit")
+    live = decode.decode_rating_lines(stream_table(spark, folder, "rating_lines"))[0]
+    continual_refit(live, complete_file_ratings(spark, folder), run, interval)
+    return spark.read.parquet(f"{run}/ratings").agg(F.count(F.lit(1)).alias("total_ratings"))
+
+
+CUSTOM_STATE_COUNTS_SQL = REQUESTS_CTE + """
+SELECT ip AS key, COUNT(*) AS n FROM requests GROUP BY ip"""
+
+STREAM_ALS_REFIT_SQL = RATING_FILES_CTE + """
+SELECT (SELECT COUNT(*) FROM complete) + (SELECT COUNT(*) FROM live) AS total_ratings"""
