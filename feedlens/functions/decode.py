@@ -215,27 +215,32 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+# A rating CSV line: four comma-separated fields, ids empty or signed digits,
+# rating empty or a decimal number, timestamp any text without a comma; one
+# trailing CR is not part of the line.
+RATING_CSV_LINE = (r"\A(" + INT_PATTERN + r")?,(" + INT_PATTERN + r")?,(" + DECIMAL_PATTERN
+                   + r")?,([^,]*?)\r?\z")
+
+
 def csv_rating_fields(line: Column) -> dict[str, Column]:
     """Whole-line validation of ``userId,movieId,rating,timestamp``.
 
-    Exactly four comma-separated fields; ids empty or a signed integer that fits
-    32 bits; rating empty or a decimal number; timestamp any text. Nothing is
-    trimmed; empty fields are null.
+    One anchored pattern checks the shape and yields the four fields: exactly
+    four fields; ids empty or a signed integer that fits 32 bits; rating empty
+    or a decimal number; timestamp any text. Nothing is trimmed; empty fields
+    are null.
     """
-    parts = F.split(line, ",", -1)
-    raw = [F.get(parts, i) for i in range(4)]
-
-    def typed(text, pattern, dtype):
-        return F.when(text == "", F.lit(None).cast(dtype)).when(
-            text.rlike(_whole(pattern)), text.try_cast(dtype))
-
-    user_id = typed(raw[0], INT_PATTERN, "int")
-    movie_id = typed(raw[1], INT_PATTERN, "int")
-    rating = typed(raw[2], DECIMAL_PATTERN, "float")
-    ok_field = [(raw[0] == "") | user_id.isNotNull(), (raw[1] == "") | movie_id.isNotNull(),
-                (raw[2] == "") | rating.isNotNull()]
+    def field(i):
+        return F.regexp_extract(line, RATING_CSV_LINE, i)
+
+    user_text, movie_text = field(1), field(2)
+    user_id = F.nullif(user_text, F.lit("")).try_cast("int")
+    movie_id = F.nullif(movie_text, F.lit("")).try_cast("int")
     return {
-        "userId": user_id, "movieId": movie_id, "rating": rating,
-        "timestamp": F.nullif(raw[3], F.lit("")),
-        "valid": _flag((F.size(parts) == 4) & ok_field[0] & ok_field[1] & ok_field[2]),
+        "userId": user_id, "movieId": movie_id,
+        "rating": F.nullif(field(3), F.lit("")).try_cast("float"),
+        "timestamp": F.nullif(field(4), F.lit("")),
+        "valid": _flag(line.rlike(RATING_CSV_LINE)
+                       & ((user_text == "") | user_id.isNotNull())
+                       & ((movie_text == "") | movie_id.isNotNull())),
     }

@@ -35,22 +35,45 @@ def split(ratings: DataFrame, seed: int = SPLIT_SEED,
     return train, test
 
 
+def stored_split(ratings: DataFrame, path: str, seed: int = SPLIT_SEED,
+                 train_percent: int = TRAIN_PERCENT) -> tuple[DataFrame, DataFrame]:
+    """Write the labelled ratings once as a Parquet table partitioned by part, and
+    return (train, test) read back from it.
+
+    Fitting, counting and scoring then read compact typed rows instead of
+    re-parsing the raw input each time, and a lost executor costs a re-read of
+    stored files rather than a recomputation from the raw lines.
+    """
+    (label_split(ratings, seed, train_percent)
+     .select("userId", "movieId", "rating", "part")
+     .write.mode("overwrite").partitionBy("part").parquet(path))
+    stored = ratings.sparkSession.read.parquet(path)
+    return (stored.where(F.col("part") == "train").drop("part"),
+            stored.where(F.col("part") == "test").drop("part"))
+
+
 def complete_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings usable for fitting: user, movie and rating all present."""
     return ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull()
                          & F.col("rating").isNotNull())
 
 
-def als(rank: int = 10, max_iter: int = 5, reg_param: float = 0.01, seed: int = SPLIT_SEED
-        ) -> ALS:
+def als(rank: int = 10, max_iter: int = 5, reg_param: float = 0.01, seed: int = SPLIT_SEED,
+        blocks: int = 10) -> ALS:
     """Explicit-feedback ALS; test pairs with an unseen user or movie are dropped."""
     return ALS(userCol="userId", itemCol="movieId", ratingCol="rating", rank=rank,
                maxIter=max_iter, regParam=reg_param, coldStartStrategy="drop",
-               implicitPrefs=False, seed=seed)
+               implicitPrefs=False, seed=seed, numUserBlocks=blocks, numItemBlocks=blocks)
+
+
+def default_blocks(spark) -> int:
+    """Factor blocks per side: one per core of the cluster, within [2, 400]."""
+    return max(2, min(400, spark.sparkContext.defaultParallelism))
 
 
 def fit(train: DataFrame, model_path: str | None = None, **params) -> ALSModel:
     """Fit on complete training ratings; save the model when a path is given."""
+    params.setdefault("blocks", default_blocks(train.sparkSession))
     model = als(**params).fit(complete_ratings(train).select("userId", "movieId", "rating"))
     if model_path:
         model.write().overwrite().save(model_path)

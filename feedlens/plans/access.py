@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import decode
 from feedlens.operators import relational as rel
-from feedlens.session import new_run_dir
-from feedlens.sources.sinks import write_lines, write_rejects
+from feedlens.session import new_run_dir, spread
+from feedlens.sources.sinks import write_decoded, write_lines
 from feedlens.sources.tables import read_table
 
 
 def valid_requests(spark: SparkSession, folder: str, strict_paths: bool = False) -> DataFrame:
-    return decode.decode_requests(read_table(spark, folder, "access_lines"), strict_paths)[0]
+    return decode.decode_requests(spread(read_table(spark, folder, "access_lines")), strict_paths)[0]
 
 
 def access_log_decode(spark: SparkSession, folder: str, strict_paths: bool = False,
-                      rejects_path: str | None = None) -> DataFrame:
-    """Typed requests; lines that do not parse are written to a rejects table."""
-    good, bad = decode.decode_requests(read_table(spark, folder, "access_lines"), strict_paths)
-    write_rejects(bad, rejects_path, "access_log_decode")
+                      out: str | None = None) -> DataFrame:
+    """Typed requests and a rejects table of lines that do not parse, stored in one
+    pass below ``out`` (partition ``valid=false`` holds the rejects)."""
+    parsed = decode.parse_requests(spread(read_table(spark, folder, "access_lines")), strict_paths)
+    out = out or new_run_dir(spark, "access_log_decode") + "/decoded"
+    good, _ = write_decoded(parsed, ["feed", "arrived_at", *decode.REQUEST_COLS],
+                            ["feed", "arrived_at", "value"], out)
     return good
 
 

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import decode
 from feedlens.plans.events import valid_events
-from feedlens.session import new_run_dir
-from feedlens.sources.sinks import write_by_key, write_rejects
+from feedlens.session import new_run_dir, spread
+from feedlens.sources.sinks import write_by_key, write_decoded
 from feedlens.sources.tables import read_table
 
 
-def envelope_decode(spark: SparkSession, folder: str, rejects_path: str | None = None
-                    ) -> DataFrame:
-    """Typed events with send time and id; bad records go to a rejects table."""
-    good, bad = decode.decode_envelopes(read_table(spark, folder, "envelopes"))
-    write_rejects(bad, rejects_path, "envelope_decode")
+def envelope_decode(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed events with send time and id, and a rejects table of bad records, stored
+    in one pass below ``out`` (partition ``valid=false`` holds the rejects)."""
+    parsed = decode.parse_envelopes(spread(read_table(spark, folder, "envelopes")))
+    out = out or new_run_dir(spark, "envelope_decode") + "/decoded"
+    good, _ = write_decoded(parsed, ["shard_id", "sequence_number", "arrived_at", "event_time",
+                                     "event", "sent_time", "id"],
+                            ["shard_id", "sequence_number", "data"], out)
     return good
 
 

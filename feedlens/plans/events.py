@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import decode
-from feedlens.session import new_run_dir
-from feedlens.sources.sinks import write_lines, write_rejects
+from feedlens.session import new_run_dir, spread
+from feedlens.sources.sinks import write_decoded, write_lines
 from feedlens.sources.tables import read_table
 
 
 def valid_events(spark: SparkSession, folder: str) -> DataFrame:
-    return decode.decode_events(read_table(spark, folder, "event_lines"))[0]
+    return decode.decode_events(spread(read_table(spark, folder, "event_lines")))[0]
 
 
-def event_decode(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
-    """Typed events; lines that do not parse are written to a rejects table."""
-    good, bad = decode.decode_events(read_table(spark, folder, "event_lines"))
-    write_rejects(bad, rejects_path, "event_decode")
+def event_decode(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed events and a rejects table of lines that do not parse, stored in one pass
+    below ``out`` (partition ``valid=false`` holds the rejects)."""
+    parsed = decode.parse_events(spread(read_table(spark, folder, "event_lines")))
+    out = out or new_run_dir(spark, "event_decode") + "/decoded"
+    good, _ = write_decoded(parsed, ["feed", "arrived_at", "event_time", "event"],
+                            ["feed", "arrived_at", "value"], out)
     return good
 
 

@@ -9,27 +9,31 @@ from feedlens import schemas
 from feedlens.functions import decode
 from feedlens.operators import recommend as rec
 from feedlens.operators import relational as rel
-from feedlens.session import new_run_dir
-from feedlens.sources.sinks import write_csv, write_rejects
+from feedlens.session import new_run_dir, spread
+from feedlens.sources.sinks import write_csv, write_decoded, write_rejects
 from feedlens.sources.tables import read_table
 
 RATING_COLS = ["userId", "movieId", "rating", "timestamp"]
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
-    """Rating-file lines without headers (line 1) and empty lines, one CR removed."""
-    return (files.where(F.col("line_no") != 1)
-            .withColumn("text", decode.strip_cr(F.col("line")))
-            .where(F.col("text") != ""))
+    """Rating-file lines without headers (line 1) and empty lines (a lone CR too)."""
+    return files.where((F.col("line_no") != 1) & ~F.col("line").isin("", "\r"))
+
+
+def parsed_rating_files(files: DataFrame) -> DataFrame:
+    lines = _data_lines(spread(files))
+    fields = decode.csv_rating_fields(F.col("line"))
+    return lines.select("*", *[c.alias(n) for n, c in fields.items()])
+
+
+TYPED_COLS = ["file_name", "line_no", *RATING_COLS]
+REJECT_COLS = ["file_name", "line_no", "line"]
 
 
 def parse_rating_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed, whole-line-validated ratings with file and line, and the rejected lines."""
-    lines = _data_lines(files)
-    fields = decode.csv_rating_fields(F.col("text"))
-    parsed = lines.select("*", *[c.alias(n) for n, c in fields.items()])
-    return decode.split_valid(parsed, ["file_name", "line_no", *RATING_COLS],
-                              ["file_name", "line_no", "line"])
+    return decode.split_valid(parsed_rating_files(files), TYPED_COLS, REJECT_COLS)
 
 
 def typed_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,11 +44,12 @@ def complete_file_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return rec.complete_ratings(typed_ratings(spark, folder))
 
 
-def rating_csv_scan(spark: SparkSession, folder: str, rejects_path: str | None = None
-                    ) -> DataFrame:
-    """Ratings read with the declared schema; malformed lines go to a rejects table."""
-    good, bad = parse_rating_files(read_table(spark, folder, "rating_files"))
-    write_rejects(bad, rejects_path, "rating_csv_scan")
+def rating_csv_scan(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ratings read with the declared schema, and a rejects table of malformed lines,
+    stored in one pass below ``out`` (partition ``valid=false`` holds the rejects)."""
+    out = out or new_run_dir(spark, "rating_csv_scan") + "/decoded"
+    parsed = parsed_rating_files(read_table(spark, folder, "rating_files"))
+    good, _ = write_decoded(parsed, TYPED_COLS, REJECT_COLS, out)
     return good
 
 
@@ -62,7 +67,8 @@ def rating_csv_untyped_scan(spark: SparkSession, folder: str) -> DataFrame:
     number of fields than the header are dropped; empty fields are null."""
     files = read_table(spark, folder, "rating_files")
     names = header_names(files)
-    lines = _data_lines(files).withColumn("parts", F.split(F.col("text"), ",", -1))
+    lines = (_data_lines(spread(files))
+             .withColumn("parts", F.split(decode.strip_cr(F.col("line")), ",", -1)))
     kept = lines.where(F.size("parts") == len(names))
     return kept.select("file_name", "line_no", *[
         F.nullif(F.get(F.col("parts"), i), F.lit("")).alias(n) for i, n in enumerate(names)])
@@ -70,8 +76,9 @@ def rating_csv_untyped_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_decode(spark: SparkSession, folder: str, rejects_path: str | None = None
                   ) -> DataFrame:
-    """Live rating lines as typed ratings stamped with arrival time; bad lines to rejects."""
-    good, bad = decode.decode_rating_lines(read_table(spark, folder, "rating_lines"))
+    """Live rating lines as typed ratings stamped with arrival time; bad lines go to a
+    rejects table."""
+    good, bad = decode.decode_rating_lines(spread(read_table(spark, folder, "rating_lines")))
     write_rejects(bad, rejects_path, "rating_decode")
     return good
 
@@ -96,9 +103,7 @@ def ratings_csv_export(spark: SparkSession, folder: str, out: str | None = None)
     """Write valid ratings as headerless CSV, then read the files back typed."""
     out = out or new_run_dir(spark, "ratings_csv_export") + "/csv"
     data = typed_ratings(spark, folder).select(*RATING_COLS)
-    (data.write.mode("overwrite").option("header", "false")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(out))
+    write_csv(data, out)
     return (spark.read.schema(schemas.RATING).option("header", "false")
             .option("mode", "FAILFAST").csv(out))
 
@@ -138,7 +143,7 @@ def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return decode.decode_rating_lines(read_table(spark, folder, "rating_lines"))[0]
+    return decode.decode_rating_lines(spread(read_table(spark, folder, "rating_lines")))[0]
 
 
 def all_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from feedlens.operators import recommend as rec
 from feedlens.plans.ratings import all_ratings, complete_file_ratings
 from feedlens.session import new_run_dir
+from feedlens.streaming.refit import refit_from_table
 
 
-def _split(spark, folder):
-    return rec.split(complete_file_ratings(spark, folder))
+def _split(spark, folder, run_dir=None):
+    run_dir = run_dir or new_run_dir(spark, "ratings_split")
+    return rec.stored_split(complete_file_ratings(spark, folder), f"{run_dir}/split")
 
 
-def als_train_evaluate(spark: SparkSession, folder: str, model_path: str | None = None
+def als_train_evaluate(spark: SparkSession, folder: str, run_dir: str | None = None
                        ) -> DataFrame:
     """Fit ALS on the training split (null ratings dropped), save the model and
     report ``n_train, n_test, n_scored, rmse`` on the held-out split."""
-    train, test = _split(spark, folder)
-    model_path = model_path or new_run_dir(spark, "als_train_evaluate") + "/model"
+    run_dir = run_dir or new_run_dir(spark, "als_train_evaluate")
+    train, test = _split(spark, folder, run_dir)
+    model_path = f"{run_dir}/model"
     model = rec.fit(train, model_path)
     return rec.evaluate(train, test, model)
 
@@ -53,16 +56,6 @@ def als_recommend_all(spark: SparkSession, folder: str, n: int = 10) -> DataFram
     return rec.recommend_all(rec.fit(train), n)
 
 
-def refit(ratings_table: str, model_path: str, spark: SparkSession) -> DataFrame:
-    """Split the stored ratings again, refit from scratch, save the model and report
-    ``n_ratings, n_train, n_test, n_scored, rmse``."""
-    stored = spark.read.parquet(ratings_table)
-    train, test = rec.split(stored)
-    model = rec.fit(train, model_path)
-    total = stored.agg(F.count(F.lit(1)).alias("n_ratings"))
-    return total.crossJoin(rec.evaluate(train, test, model))
-
-
 def als_refit_append(spark: SparkSession, folder: str, run_dir: str | None = None
                      ) -> DataFrame:
     """Store the file ratings, append the live-feed ratings, refit and evaluate."""
@@ -73,4 +66,4 @@ def als_refit_append(spark: SparkSession, folder: str, run_dir: str | None = Non
         .write.mode("overwrite").parquet(table)
     ratings.where(F.col("source") == "stream").drop("source") \
         .write.mode("append").parquet(table)
-    return refit(table, f"{run_dir}/model", spark)
+    return refit_from_table(spark, table, run_dir)

@@ -15,6 +15,24 @@ def write_rejects(rejects: DataFrame, path: str | None = None, job: str = "rejec
     return path
 
 
+def write_decoded(parsed: DataFrame, valid_cols: list[str], reject_cols: list[str],
+                  path: str, flag: str = "valid") -> tuple[DataFrame, DataFrame]:
+    """Store a decode in one pass: typed rows and rejected raw rows go to one Parquet
+    table partitioned by ``flag`` (columns a side does not use are null), so the
+    raw input is read and parsed once. Returns (typed rows, rejects) read back.
+    """
+    cols = list(dict.fromkeys(valid_cols + reject_cols))
+    ok = F.col(flag)
+    out = parsed.select(
+        *[(F.col(c) if c in valid_cols and c in reject_cols
+           else F.when(ok if c in valid_cols else ~ok, F.col(c))).alias(c) for c in cols],
+        ok.alias(flag))
+    out.write.mode("overwrite").partitionBy(flag).parquet(path)
+    stored = parsed.sparkSession.read.schema(out.schema).parquet(path)
+    return (stored.where(F.col(flag)).select(*valid_cols),
+            stored.where(~F.col(flag)).select(*reject_cols))
+
+
 def write_snapshot(batch: DataFrame, batch_id: int, folder: str, fmt: str = "parquet",
                    skip_empty: bool = False) -> bool:
     """Write one micro-batch's result to ``folder/batch_id=N``, replacing any earlier
@@ -56,8 +74,11 @@ def write_lines(lines: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> str:
-    """Headerless (by default) CSV export; nulls become empty fields."""
-    df.write.mode("overwrite").option("header", str(header).lower()).csv(path)
+    """Headerless (by default) CSV export; nulls become empty fields and text keeps
+    its leading and trailing spaces, so the files read back to the same values."""
+    (df.write.mode("overwrite").option("header", str(header).lower())
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
     return path
 
 

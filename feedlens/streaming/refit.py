@@ -16,12 +16,17 @@ from feedlens.operators import recommend as rec
 from feedlens.streaming import runner
 
 
-def refit_from_table(spark: SparkSession, table: str, model_path: str) -> DataFrame:
+def refit_from_table(spark: SparkSession, table: str, run_dir: str,
+                     model_path: str | None = None) -> DataFrame:
+    """Split the stored ratings again (into a new stored split under ``run_dir``),
+    refit from scratch, save the model and report
+    ``n_ratings, n_train, n_test, n_scored, rmse``."""
     stored = spark.read.parquet(table).select("userId", "movieId", "rating")
-    train, test = rec.split(stored)
-    model = rec.fit(train, model_path)
-    total = stored.agg(F.count(F.lit(1)).alias("n_ratings"))
-    return total.crossJoin(rec.evaluate(train, test, model))
+    train, test = rec.stored_split(stored, f"{run_dir}/split")
+    model = rec.fit(train, model_path or f"{run_dir}/model")
+    metrics = rec.evaluate(train, test, model)
+    n_ratings = train.unionByName(test).agg(F.count(F.lit(1)).alias("n_ratings"))
+    return n_ratings.crossJoin(metrics)
 
 
 def publish(spark: SparkSession, run_dir: str, batch_id: int, model_path: str,
@@ -58,7 +63,8 @@ def continual_refit(ratings: DataFrame, start: DataFrame | None, run_dir: str,
         finally:
             rows.unpersist()
         model_path = f"{run_dir}/models/batch_id={batch_id}"
-        metrics = refit_from_table(spark, table, model_path)
+        metrics = refit_from_table(spark, table, f"{run_dir}/work/batch_id={batch_id}",
+                                   model_path)
         publish(spark, run_dir, batch_id, model_path, metrics)
 
     trigger = interval if slide is None else slide

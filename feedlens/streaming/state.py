@@ -9,15 +9,21 @@ carrying only the key column.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 Update = Callable[[int, "int | None"], int]
 
+# The state step runs in Python workers, which need not have this package
+# installed: ship this module's functions by value rather than by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def add_new_rows(new_rows: int, stored: int | None) -> int:
     """The default update: a running count of rows."""
