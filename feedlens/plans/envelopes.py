@@ -78,3 +78,52 @@ valid AS (
 
 ENVELOPE_DECODE_SQL = ENVELOPES_CTE + """
 SELECT shard_id, sequence_number, arrived_at, event_time, event, sent_time, id FROM valid"""
+
+
+def envelope_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard: records, valid records, distinct record ids, records that
+    repeat an id already delivered, and exact copies of a shard position.
+
+    Shows how much the at-least-once stream redelivers, which is what
+    deduplicating counts have to absorb.
+    """
+    parsed = decode.parse_envelopes(spread(read_table(spark, folder, "envelopes")))
+    ok = F.col("valid")
+    per_shard = parsed.groupBy("shard_id").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(ok).alias("n_valid"),
+        F.count_distinct(F.when(ok, F.col("id"))).alias("n_ids"),
+        F.count_if(ok & F.col("id").isNotNull()).alias("n_with_id"),
+        F.count_distinct("sequence_number").alias("n_positions"))
+    return per_shard.select(
+        "shard_id", "n_records", "n_valid", "n_ids",
+        (F.col("n_with_id") - F.col("n_ids")).alias("n_redelivered"),
+        (F.col("n_records") - F.col("n_positions")).alias("n_copies"))
+
+
+REDELIVERIES_SQL = """
+WITH j AS (
+  SELECT shard_id, sequence_number, arrived_at, data,
+         try(json_extract_string(data, '$.value')) AS v,
+         try(json_extract_string(data, '$.timestamp')) AS ts,
+         try(json_extract_string(data, '$.id')) AS id,
+         CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' ELSE false END AS is_obj
+  FROM envelopes
+),
+p AS (SELECT *, string_split(replace(v, chr(10), ''), ';') AS parts FROM j),
+flagged AS (
+  SELECT shard_id, sequence_number, id,
+         COALESCE(is_obj AND len(parts) >= 2
+           AND regexp_full_match(parts[1], '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
+           AND try_strptime(parts[1], ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) IS NOT NULL
+           AND regexp_full_match(ts, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
+           AND try_strptime(ts, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) IS NOT NULL,
+           false) AS ok
+  FROM p
+)
+SELECT shard_id, COUNT(*) AS n_records, COUNT(*) FILTER (WHERE ok) AS n_valid,
+       COUNT(DISTINCT CASE WHEN ok THEN id END) AS n_ids,
+       COUNT(*) FILTER (WHERE ok AND id IS NOT NULL)
+         - COUNT(DISTINCT CASE WHEN ok THEN id END) AS n_redelivered,
+       COUNT(*) - COUNT(DISTINCT sequence_number) AS n_copies
+FROM flagged GROUP BY shard_id"""

@@ -65,3 +65,19 @@ FROM valid GROUP BY ALL"""
 
 EVENT_ENCODE_SQL = EVENTS_CTE + """
 SELECT feed, strftime(event_time, '%Y-%m-%d %H:%M:%S.%f') || ';' || event AS line FROM valid"""
+
+
+def event_arrival_lag(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+    """How late event lines arrive, per feed: the basis for choosing watermark delays.
+
+    Lag is arrival time minus event time, in seconds. Quantiles are approximate
+    (rank error 1/accuracy); counts and the maximum are exact.
+    """
+    lag = (F.unix_micros("arrived_at") - F.unix_micros("event_time")) / 1e6
+    q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
+    return (valid_events(spark, folder).groupBy("feed")
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"), F.max(lag).alias("max_lag_s"),
+                 F.count_if(lag > 3600).alias("over_1h"), F.count_if(lag < 0).alias("ahead"))
+            .select("feed", "n", F.col("q")[0].alias("p50_lag_s"),
+                    F.col("q")[1].alias("p95_lag_s"), F.col("q")[2].alias("p99_lag_s"),
+                    "max_lag_s", "over_1h", "ahead"))

@@ -100,3 +100,21 @@ def test_als_jobs_follow_their_laws(spark, data_dir):
     per_user = recs.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
     assert per_user.count() == users
     assert per_user.where(F.col("n") != min(10, items)).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_arrival_lag_counts_are_exact_and_quantiles_ordered(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    got = {r.feed: r for r in events.event_arrival_lag(spark, folder).collect()}
+    _, rows = duck(folder, events.EVENTS_CTE + """
+        SELECT feed, COUNT(*),
+               MAX(epoch_us(arrived_at) - epoch_us(event_time)) / 1e6,
+               COUNT(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(event_time) > 3600e6),
+               COUNT(*) FILTER (WHERE epoch_us(arrived_at) < epoch_us(event_time))
+        FROM valid GROUP BY feed""")
+    assert set(got) == {r[0] for r in rows}
+    for feed, n, mx, over, ahead in rows:
+        r = got[feed]
+        assert (r.n, r.over_1h, r.ahead) == (n, over, ahead)
+        assert r.max_lag_s == pytest.approx(mx)
+        assert r.p50_lag_s <= r.p95_lag_s <= r.p99_lag_s <= r.max_lag_s

@@ -43,6 +43,7 @@ PAIRS = [
     (access.access_encode_lines, access.ACCESS_ENCODE_SQL),
     (access.access_joined_counts, access.JOINED_COUNTS_SQL),
     (envelopes.envelope_decode, envelopes.ENVELOPE_DECODE_SQL),
+    (envelopes.envelope_redeliveries, envelopes.REDELIVERIES_SQL),
     (ratings.rating_csv_scan, ratings.RATING_CSV_SCAN_SQL),
     (ratings.rating_csv_untyped_scan, ratings.RATING_UNTYPED_SQL),
     (ratings.rating_decode, ratings.RATING_DECODE_SQL),
