@@ -102,14 +102,24 @@ def left_joined_totals(counts: DataFrame, key: str) -> DataFrame:
             .withColumn("total", F.col("n1") + F.coalesce(F.col("n2"), F.lit(0))))
 
 
-def distinct_id_counts(stream: DataFrame, key: str, id_col: str) -> DataFrame:
+def distinct_id_counts(stream: DataFrame, key: str, id_col: str,
+                       within: tuple[str, str] | None = None) -> DataFrame:
     """Count per key where records sharing a non-null id count once.
 
-    Seen ``(key, id)`` pairs are kept in the checkpointed state store (use the
-    RocksDB provider for large id sets); records without an id always count.
+    By default every seen ``(key, id)`` pair stays in the checkpointed state
+    store for good, which is exact over the whole history (use the RocksDB state
+    store provider for large id sets). When redeliveries are known to arrive
+    within a bounded delay, ``within=(time_col, delay)`` keeps each id only until
+    the watermark on ``time_col`` passes it, bounding the state. Records without
+    an id always count.
     """
-    with_id = stream.where(F.col(id_col).isNotNull()).select(key, id_col) \
-        .dropDuplicates([key, id_col]).select(key)
+    ided = stream.where(F.col(id_col).isNotNull())
+    if within:
+        time_col, delay = within
+        with_id = (ided.withWatermark(time_col, delay)
+                   .dropDuplicatesWithinWatermark([key, id_col]).select(key))
+    else:
+        with_id = ided.select(key, id_col).dropDuplicates([key, id_col]).select(key)
     without_id = stream.where(F.col(id_col).isNull()).select(key)
     return running_counts(with_id.unionByName(without_id), key)
 

@@ -141,3 +141,20 @@ def test_interval_join_row_law_and_legacy_tally(spark):
             assert path not in per_path
     tally = {r.path: r.joined for r in joined_tally(req).collect()}
     assert tally == {p: rec for p, (_, rec) in per_path.items()}
+
+
+def test_dedup_counts_exact_and_within_watermark(spark, scratch):
+    rows = [("s", "1", T0, '{"value":"2024-01-01 00:00:01;play\\n","timestamp":"2024-01-01 00:00:02","id":"a"}'),
+            ("s", "2", T0, '{"value":"2024-01-01 00:00:01;play\\n","timestamp":"2024-01-01 00:00:02","id":"a"}'),
+            ("s", "3", T0, '{"value":"2024-01-01 00:00:01;play\\n","timestamp":"2024-01-01 00:00:02"}'),
+            ("s", "3", T0, '{"value":"2024-01-01 00:00:01;play\\n","timestamp":"2024-01-01 00:00:02"}'),
+            ("s", "4", T0, '{"value":"2024-01-01 00:00:01;stop\\n","timestamp":"2024-01-01 00:00:02","id":"a"}')]
+    append_file(spark, f"{scratch}/in", [(r[0], r[1], "k", r[2], r[3]) for r in rows],
+                schemas.ENVELOPES)
+    for name, within in [("exact", None), ("bounded", ("sent_time", "1 hour"))]:
+        good = decode.decode_envelopes(stream_folder(spark, f"{scratch}/in",
+                                                     schemas.ENVELOPES))[0]
+        agg = counts.distinct_id_counts(good, "event", "id", within)
+        counts.snapshot_each_batch(agg, f"{scratch}/{name}", f"{scratch}/cp-{name}")
+        got = {r.event: r.n for r in latest_snapshot(spark, f"{scratch}/{name}").collect()}
+        assert got == {"play": 3, "stop": 1}, name
