@@ -128,7 +128,7 @@ def access_joined_counts(spark: SparkSession, folder: str) -> DataFrame:
 def _requests_cte(path_class: str) -> str:
     return """
 WITH m AS (
-  SELECT feed, arrived_at, value,
+  SELECT feed, timezone('UTC', arrived_at) AS arrived_at, value,
     regexp_extract(value, '(?s)(\\d{1,3}\\.\\d{1,3}\\.\\d{1,3}\\.\\d{1,3})[ \\t]+-[ \\t]+\\[(\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(?:\\.\\d{1,6})?)\\][ \\t]+"(""" + path_class + """)"[ \\t]+(\\d{3})[ \\t]+(\\d+)[ \\t]+"(.*)"',
       ['ip', 'ts', 'path', 'status', 'bytes', 'agent']) AS g,
     regexp_matches(value, '(?s)(\\d{1,3}\\.\\d{1,3}\\.\\d{1,3}\\.\\d{1,3})[ \\t]+-[ \\t]+\\[(\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(?:\\.\\d{1,6})?)\\][ \\t]+"(""" + path_class + """)"[ \\t]+(\\d{3})[ \\t]+(\\d+)[ \\t]+"(.*)"')

@@ -52,7 +52,7 @@ def envelope_publish(spark: SparkSession, folder: str, out: str | None = None,
 
 ENVELOPES_CTE = """
 WITH j AS (
-  SELECT shard_id, sequence_number, arrived_at, data,
+  SELECT shard_id, sequence_number, timezone('UTC', arrived_at) AS arrived_at, data,
          try(json_extract_string(data, '$.value')) AS v,
          try(json_extract_string(data, '$.timestamp')) AS ts,
          try(json_extract_string(data, '$.id')) AS id,

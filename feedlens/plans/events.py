@@ -43,7 +43,8 @@ def event_encode_lines(spark: SparkSession, folder: str, out: str | None = None)
 
 EVENTS_CTE = """
 WITH parsed AS (
-  SELECT feed, arrived_at, value, string_split(value, ';') AS parts FROM event_lines
+  SELECT feed, timezone('UTC', arrived_at) AS arrived_at, value, string_split(value, ';') AS parts
+  FROM event_lines
 ),
 valid AS (
   SELECT feed, arrived_at,

@@ -190,7 +190,7 @@ complete AS (
 ),
 live AS (
   SELECT TRY_CAST(trim(p[1]) AS INTEGER) AS userId, TRY_CAST(trim(p[2]) AS INTEGER) AS movieId,
-         TRY_CAST(trim(p[3]) AS FLOAT) AS rating, arrived_at AS rated_at
+         TRY_CAST(trim(p[3]) AS FLOAT) AS rating, timezone('UTC', arrived_at) AS rated_at
   FROM (SELECT arrived_at, string_split(value, ':') AS p FROM rating_lines)
   WHERE len(p) >= 3
     AND regexp_full_match(trim(p[1]), '[+-]?\\d+') AND TRY_CAST(trim(p[1]) AS INTEGER) IS NOT NULL

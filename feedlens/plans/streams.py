@@ -172,8 +172,8 @@ EVENT_RUNNING_COUNTS_SQL = EVENTS_CTE + """
 SELECT event, COUNT(*) AS n FROM valid GROUP BY event"""
 
 EVENT_INTERVAL_COUNTS_SQL = EVENTS_CTE + """
-SELECT CAST(date_trunc('second', arrived_at) AS TIMESTAMP) AS window_start,
-       CAST(date_trunc('second', arrived_at) AS TIMESTAMP) + INTERVAL 1 SECOND AS window_end,
+SELECT date_trunc('second', arrived_at) AS window_start,
+       date_trunc('second', arrived_at) + INTERVAL 1 SECOND AS window_end,
        event, COUNT(*) AS n
 FROM valid GROUP BY ALL"""
 
@@ -199,15 +199,15 @@ FROM valid GROUP BY event"""
 
 RATING_SLIDING_WINDOWS_SQL = RATING_FILES_CTE + """,
 starts AS (
-  SELECT rating, to_timestamp(floor(epoch_us(rated_at) / 2000000) * 2) AS s FROM live
+  SELECT rating, make_timestamp(CAST(floor(epoch_us(rated_at) / 2000000) * 2000000 AS BIGINT)) AS s
+  FROM live
 ),
 members AS (
   SELECT rating, s AS ws FROM starts
   UNION ALL
   SELECT rating, s - INTERVAL 2 SECOND FROM starts
 )
-SELECT CAST(ws AS TIMESTAMP) AS window_start,
-       CAST(ws AS TIMESTAMP) + INTERVAL 4 SECOND AS window_end,
+SELECT ws AS window_start, ws + INTERVAL 4 SECOND AS window_end,
        COUNT(*) AS n, AVG(rating) AS mean_rating
 FROM members GROUP BY ws"""
 
