@@ -61,6 +61,16 @@ def join_on(left: DataFrame, right: DataFrame, key: str, how: str = "inner") ->
     return left.join(right, key, how)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap however big
+    the table is; a larger table is left to a shuffle join.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
 def keys_only_in(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Distinct keys of ``left`` that ``right`` lacks (an anti join)."""
     return left.select(key).join(right.select(key), key, "left_anti").distinct()

@@ -114,12 +114,17 @@ def joined_tally(requests: DataFrame, interval: str = "1 second",
                   .agg(F.count_if(feed == 1).alias("a"), F.count_if(feed == 2).alias("b"),
                        F.count_if(feed == 3).alias("c"))
                   .where(F.col("a") > 0))
-    term = (F.col("a") * F.greatest("b", F.lit(1)) * F.greatest("c", F.lit(1))
-            * F.when(F.col("b") > 0, 2).otherwise(1))
-    return (per_window.groupBy("path").agg(F.sum(term).alias("joined"))
+    return (per_window.groupBy("path").agg(F.sum(tally_term()).alias("joined"))
             .where(F.col("joined") > 0))
 
 
+def tally_term():
+    """Rows times sides the legacy join yields for ``a``, ``b``, ``c`` requests of
+    feeds 1, 2, 3 in one interval."""
+    return (F.col("a") * F.greatest("b", F.lit(1)) * F.greatest("c", F.lit(1))
+            * F.when(F.col("b") > 0, 2).otherwise(1))
+
+
 def access_joined_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy three-feed join tally per path (strict paths, 1-second intervals)."""
     return joined_tally(valid_requests(spark, folder, strict_paths=True))

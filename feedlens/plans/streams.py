@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import decode
-from feedlens.plans.access import REQUESTS_CTE
+from feedlens.plans.access import REQUESTS_CTE, tally_term
 from feedlens.plans.envelopes import ENVELOPES_CTE
 from feedlens.plans.events import EVENTS_CTE
 from feedlens.plans.ratings import RATING_FILES_CTE, complete_file_ratings
@@ -59,6 +59,40 @@ def request_counts_job(feeds: list[DataFrame], key: str, interval: str, out: str
                                       checkpoint or out + "/_checkpoint", interval)
 
 
+def joined_request_counts_job(feeds: list[DataFrame], key: str, interval: str, out: str,
+                              checkpoint: str, window: str = "1 second",
+                              delay: str = "0 seconds", strict_paths: bool = True):
+    """The legacy three-feed join tally per ``key``, kept up to date on live feeds.
+
+    Per-feed request counts are kept per (``window``, key) until the watermark
+    closes the window; each closed window's tally,
+    ``a * max(b,1) * max(c,1) * (2 if b > 0 else 1)``, is folded per key and
+    stored under its batch id. The running tally is the sum over stored batches
+    (``joined_tally_so_far``). No joined rows are ever built.
+    """
+    tagged = counts.tag_and_union(dict(enumerate(feeds, start=1)), "_feed")
+    requests = decode.decode_requests(tagged.drop("feed").withColumnRenamed("_feed", "feed"),
+                                      strict_paths)[0]
+    feed = F.col("feed")
+    per_window = (requests.withWatermark("arrived_at", delay)
+                  .groupBy(F.window("arrived_at", window).alias("w"), key)
+                  .agg(F.count_if(feed == 1).alias("a"), F.count_if(feed == 2).alias("b"),
+                       F.count_if(feed == 3).alias("c")))
+
+    def fold(batch: DataFrame, batch_id: int):
+        tally = (batch.where(F.col("a") > 0).groupBy(key)
+                 .agg(F.sum(tally_term()).alias("joined")))
+        write_snapshot(tally, batch_id, out)
+
+    writer = per_window.writeStream.outputMode("append").foreachBatch(fold)
+    return runner.run(writer, checkpoint, interval)
+
+
+def joined_tally_so_far(spark: SparkSession, out: str, key: str = "path") -> DataFrame:
+    return (spark.read.parquet(out).groupBy(key).agg(F.sum("joined").alias("joined"))
+            .where(F.col("joined") > 0))
+
+
 def envelope_source(spark: SparkSession, stream_name: str, region: str,
                     fmt: str = "kinesis", options: dict[str, str] | None = None) -> DataFrame:
     """Records of a sharded stream read from its latest position; the payload is

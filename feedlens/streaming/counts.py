@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.operators.relational import broadcast_if_small
 from feedlens.sources.sinks import write_snapshot
 from feedlens.streaming import runner
 
@@ -124,10 +125,12 @@ def distinct_id_counts(stream: DataFrame, key: str, id_col: str,
     return running_counts(with_id.unionByName(without_id), key)
 
 
-def enrich(stream: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def enrich(stream: DataFrame, lookup: DataFrame, key: str,
+           max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Inner join of a stream with a static lookup table on ``key``.
 
-    The planner broadcasts the lookup when its measured size is under the
-    broadcast threshold and shuffles both sides otherwise.
+    A lookup of at most ``max_broadcast_rows`` rows (checked by a bounded count)
+    is broadcast, so a hot key in the stream never lands in one task; a larger
+    lookup is joined by shuffling both sides.
     """
-    return stream.join(lookup, key)
+    return stream.join(broadcast_if_small(lookup, max_broadcast_rows), key)

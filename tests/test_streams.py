@@ -158,3 +158,34 @@ def test_dedup_counts_exact_and_within_watermark(spark, scratch):
         counts.snapshot_each_batch(agg, f"{scratch}/{name}", f"{scratch}/cp-{name}")
         got = {r.event: r.n for r in latest_snapshot(spark, f"{scratch}/{name}").collect()}
         assert got == {"play": 3, "stop": 1}, name
+
+
+def test_streamed_joined_tally_equals_batch_tally(spark, data_dir, scratch):
+    from feedlens.plans.access import access_joined_counts
+    from feedlens.plans.streams import joined_request_counts_job, joined_tally_so_far
+
+    folder = os.path.join(data_dir, "sf0.001")
+    lines = read_table(spark, folder, "access_lines")
+    stage_in_slices(lines, "arrived_at", 7 * 24 * 3600, f"{scratch}/feed")
+    # made-up closing lines, one per feed, far after the data, so every real
+    # interval closes
+    append_file(spark, f"{scratch}/feed", [
+        (n, dt.datetime(2100, 1, 1, 0, 0, n),
+         f'0.0.0.0 - [2100-01-01 00:00:00] "/end{n}" 200 0 "-"') for n in (1, 2, 3)],
+        schemas.ACCESS_LINES)
+    src = stream_folder(spark, f"{scratch}/feed", schemas.ACCESS_LINES, 1)
+    feeds = [src.where(F.col("feed") == n) for n in (1, 2, 3)]
+    joined_request_counts_job(feeds, "path", AVAILABLE_NOW, f"{scratch}/out", f"{scratch}/cp")
+    got = {r.path: r.joined for r in joined_tally_so_far(spark, f"{scratch}/out").collect()
+           if not r.path.startswith("/end")}
+    want = {r.path: r.joined for r in access_joined_counts(spark, folder).collect()}
+    assert got == want
+
+
+def test_compact_sides(spark):
+    from feedlens.operators.relational import compact_sides
+
+    df = spark.createDataFrame([(1, None, 3), (None, None, None)], "a int, b int, c int")
+    got = [r.s for r in df.select(compact_sides(F.col("a"), F.col("b"), F.col("c"))
+                                  .alias("s")).collect()]
+    assert got == [[1, 3], []]
