@@ -47,11 +47,12 @@ def normalize(cleaned: Column) -> Column:
 
 
 def tokens(line: Column, min_len: int = MIN_WORD_LENGTH) -> Column:
-    """Array of the kept words of one raw line (empty when the line is dropped).
+    """Array of the kept words of one raw line.
 
     Words longer than ``min_len`` characters are kept; length counts code points.
+    Splitting the lower-cased line on whitespace runs yields exactly the words of
+    collapse-trim-split, plus empty strings at the ends that the length filter
+    removes; an empty or blank line therefore yields no word. One regex pass.
     """
-    cleaned = clean_line(line)
-    words = F.split(normalize(cleaned), " ")
-    kept = F.filter(words, lambda w: F.length(w) > min_len)
-    return F.when(cleaned != "", kept).otherwise(F.array().cast("array<string>"))
+    words = F.split(F.lower(clean_line(line)), WHITESPACE_RUN, -1)
+    return F.filter(words, lambda w: F.length(w) > min_len)
