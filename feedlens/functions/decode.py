@@ -143,6 +143,43 @@ def encode_request() -> Column:
                     F.col("agent"), F.lit('"'))
 
 
+# Rejected log lines are classified by the longest prefix of the log pattern,
+# cut after each field in order, that they still contain.
+def _stage_prefixes(strict_paths: bool) -> list[tuple[str, str]]:
+    full = log_pattern(strict_paths)
+    ip = r"(?s)(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})[ \t]+-[ \t]+\["
+    tm = ip + r"(" + TIME_PATTERN + r")\]"
+    path = LOG_PATH_STRICT if strict_paths else LOG_PATH_ANY
+    pt = tm + r'[ \t]+"(' + path + r')"'
+    st = pt + r"[ \t]+(\d{3})[ \t]+"
+    by = st + r"(\d+)"
+    return [("address", ip), ("time", tm), ("path", pt), ("status", st), ("bytes", by),
+            ("agent", full)]
+
+
+def request_reject_reason(value: Column, strict_paths: bool = False) -> Column:
+    """Why a log line was rejected: the first field whose pattern, read from the
+    address onwards, the line does not contain (``address``, ``time``, ``path``,
+    ``status``, ``bytes``, ``agent``), or ``value`` when the shape is right but
+    the time is not a calendar time or the byte count overflows."""
+    reason = F.lit("value")
+    for name, prefix in reversed(_stage_prefixes(strict_paths)):
+        reason = F.when(~F.coalesce(value.rlike(prefix), F.lit(False)), F.lit(name)) \
+            .otherwise(reason)
+    return reason
+
+
+def event_reject_reason(value: Column) -> Column:
+    """Why an event line was rejected: ``fields`` (no ``;``), ``time`` (the first
+    field is not a wire time) or ``calendar`` (shaped like one but not a real
+    time)."""
+    parts = F.split(value, ";", -1)
+    first = F.get(parts, 0)
+    return (F.when(F.coalesce(F.size(parts), F.lit(0)) < 2, "fields")
+            .when(~F.coalesce(first.rlike(_whole(TIME_PATTERN)), F.lit(False)), "time")
+            .otherwise("calendar"))
+
+
 # --- JSON envelopes ----------------------------------------------------------
 
 def envelope_fields(data: Column) -> dict[str, Column]:

@@ -207,3 +207,42 @@ per_window AS (
 SELECT path, CAST(SUM(a * greatest(b, 1) * greatest(c, 1)
                       * CASE WHEN b > 0 THEN 2 ELSE 1 END) AS BIGINT) AS joined
 FROM per_window WHERE a > 0 GROUP BY path"""
+
+
+def access_rejects_by_reason(spark: SparkSession, folder: str, strict_paths: bool = False
+                             ) -> DataFrame:
+    """Rejected log lines per feed and first failing field, with a sample line.
+
+    Only the rejected lines are classified, so the extra pattern checks run on a
+    small share of the input.
+    """
+    parsed = decode.parse_requests(spread(read_table(spark, folder, "access_lines")),
+                                   strict_paths)
+    rejects = parsed.where(~F.col("valid"))
+    return (rejects.groupBy("feed", decode.request_reject_reason(F.col("value"), strict_paths)
+                            .alias("reason"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("example")))
+
+
+REJECTS_BY_REASON_SQL = REQUESTS_CTE + """,
+rejected AS (
+  SELECT feed, value FROM m
+  WHERE NOT (ok AND try_strptime(g.ts, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) IS NOT NULL
+             AND TRY_CAST(g.bytes AS BIGINT) IS NOT NULL)
+),
+stages AS (
+  SELECT feed, value,
+    regexp_matches(value, '(?s)(\\d{1,3}\\.\\d{1,3}\\.\\d{1,3}\\.\\d{1,3})[ \\t]+-[ \\t]+\\[') AS s1,
+    regexp_matches(value, '(?s)(\\d{1,3}\\.\\d{1,3}\\.\\d{1,3}\\.\\d{1,3})[ \\t]+-[ \\t]+\\[(\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(?:\\.\\d{1,6})?)\\]') AS s2,
+    regexp_matches(value, '(?s)(\\d{1,3}\\.\\d{1,3}\\.\\d{1,3}\\.\\d{1,3})[ \\t]+-[ \\t]+\\[(\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(?:\\.\\d{1,6})?)\\][ \\t]+"(/[^ \\t"]*)"') AS s3,
+    regexp_matches(value, '(?s)(\\d{1,3}\\.\\d{1,3}\\.\\d{1,3}\\.\\d{1,3})[ \\t]+-[ \\t]+\\[(\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(?:\\.\\d{1,6})?)\\][ \\t]+"(/[^ \\t"]*)"[ \\t]+(\\d{3})[ \\t]+') AS s4,
+    regexp_matches(value, '(?s)(\\d{1,3}\\.\\d{1,3}\\.\\d{1,3}\\.\\d{1,3})[ \\t]+-[ \\t]+\\[(\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(?:\\.\\d{1,6})?)\\][ \\t]+"(/[^ \\t"]*)"[ \\t]+(\\d{3})[ \\t]+(\\d+)') AS s5,
+    ok AS s6
+  FROM m WHERE (feed, value) IN (SELECT feed, value FROM rejected)
+)
+SELECT feed,
+       CASE WHEN NOT s1 THEN 'address' WHEN NOT s2 THEN 'time' WHEN NOT s3 THEN 'path'
+            WHEN NOT s4 THEN 'status' WHEN NOT s5 THEN 'bytes' WHEN NOT s6 THEN 'agent'
+            ELSE 'value' END AS reason,
+       COUNT(*) AS n, MIN(value) AS example
+FROM stages GROUP BY ALL"""

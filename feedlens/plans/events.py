@@ -82,3 +82,28 @@ def event_arrival_lag(spark: SparkSession, folder: str, accuracy: int = 10000) -
             .select("feed", "n", F.col("q")[0].alias("p50_lag_s"),
                     F.col("q")[1].alias("p95_lag_s"), F.col("q")[2].alias("p99_lag_s"),
                     "max_lag_s", "over_1h", "ahead"))
+
+
+def event_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected event lines per feed and reason (``fields``, ``time``, ``calendar``),
+    with a sample line."""
+    parsed = decode.parse_events(spread(read_table(spark, folder, "event_lines")))
+    return (parsed.where(~F.col("valid"))
+            .groupBy("feed", decode.event_reject_reason(F.col("value")).alias("reason"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("example")))
+
+
+EVENT_REJECTS_BY_REASON_SQL = """
+WITH parsed AS (SELECT feed, value, string_split(value, ';') AS parts FROM event_lines),
+flagged AS (
+  SELECT feed, value,
+         CASE WHEN len(parts) < 2 THEN 'fields'
+              WHEN NOT regexp_full_match(parts[1], '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
+                THEN 'time'
+              WHEN try_strptime(parts[1], ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) IS NULL
+                THEN 'calendar'
+         END AS reason
+  FROM parsed
+)
+SELECT feed, reason, COUNT(*) AS n, MIN(value) AS example
+FROM flagged WHERE reason IS NOT NULL GROUP BY ALL"""

@@ -42,6 +42,8 @@ PAIRS = [
     (access.access_key_by_column, access.KEY_BY_PATH_SQL),
     (access.access_encode_lines, access.ACCESS_ENCODE_SQL),
     (access.access_joined_counts, access.JOINED_COUNTS_SQL),
+    (access.access_rejects_by_reason, access.REJECTS_BY_REASON_SQL),
+    (events.event_rejects_by_reason, events.EVENT_REJECTS_BY_REASON_SQL),
     (envelopes.envelope_decode, envelopes.ENVELOPE_DECODE_SQL),
     (envelopes.envelope_redeliveries, envelopes.REDELIVERIES_SQL),
     (ratings.rating_csv_scan, ratings.RATING_CSV_SCAN_SQL),
