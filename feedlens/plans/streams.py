@@ -130,8 +130,9 @@ def envelope_counts_job(records: DataFrame, interval: str, bucket: str,
 
 def event_running_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "event_running_counts")
-    running_event_counts_job(stream_table(spark, folder, "event_lines"), AVAILABLE_NOW,
-                             f"{run}/checkpoint", f"{run}/snapshots")
+    with runner.state_partitions(spark):
+        running_event_counts_job(stream_table(spark, folder, "event_lines"), AVAILABLE_NOW,
+                                 f"{run}/checkpoint", f"{run}/snapshots")
     return latest_snapshot(spark, f"{run}/snapshots")
 
 
@@ -141,7 +142,8 @@ def event_interval_counts(spark: SparkSession, folder: str, interval: str = "1 s
     run = new_run_dir(spark, "event_interval_counts")
     events = decode.decode_events(stream_table(spark, folder, "event_lines"))[0]
     agg = counts.interval_counts(events, "arrived_at", "event", interval)
-    counts.updates_each_batch(agg, f"{run}/updates", f"{run}/checkpoint")
+    with runner.state_partitions(spark):
+        counts.updates_each_batch(agg, f"{run}/updates", f"{run}/checkpoint")
     return latest_per_key(spark, f"{run}/updates", ["window_start", "event"]).select(
         "window_start", "window_end", "event", "n")
 
@@ -149,8 +151,9 @@ def event_interval_counts(spark: SparkSession, folder: str, interval: str = "1 s
 def event_two_feed_totals(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "event_two_feed_totals")
     lines = stream_table(spark, folder, "event_lines")
-    two_feed_totals_job(lines.where(F.col("feed") == 1), lines.where(F.col("feed") == 2),
-                        AVAILABLE_NOW, f"{run}/checkpoint", f"{run}/snapshots")
+    with runner.state_partitions(spark):
+        two_feed_totals_job(lines.where(F.col("feed") == 1), lines.where(F.col("feed") == 2),
+                            AVAILABLE_NOW, f"{run}/checkpoint", f"{run}/snapshots")
     return latest_snapshot(spark, f"{run}/snapshots")
 
 
@@ -169,14 +172,16 @@ def access_request_counts(spark: SparkSession, folder: str, key: str = "path") -
     run = new_run_dir(spark, "access_request_counts")
     feeds = [stream_table(spark, folder, "access_lines").where(F.col("feed") == n)
              for n in (1, 2, 3)]
-    request_counts_job(feeds, key, AVAILABLE_NOW, f"{run}/snapshots", f"{run}/checkpoint")
+    with runner.state_partitions(spark):
+        request_counts_job(feeds, key, AVAILABLE_NOW, f"{run}/snapshots", f"{run}/checkpoint")
     return latest_snapshot(spark, f"{run}/snapshots").select(
         F.col(key).cast("string").alias(key), "n")
 
 
 def envelope_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     bucket = new_run_dir(spark, "envelope_event_counts")
-    envelope_counts_job(stream_table(spark, folder, "envelopes"), AVAILABLE_NOW, bucket)
+    with runner.state_partitions(spark):
+        envelope_counts_job(stream_table(spark, folder, "envelopes"), AVAILABLE_NOW, bucket)
     return latest_snapshot(spark, f"{bucket}/snapshots")
 
 
@@ -185,7 +190,8 @@ def envelope_dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "envelope_dedup_counts")
     good = decode.decode_envelopes(stream_table(spark, folder, "envelopes"))[0]
     agg = counts.distinct_id_counts(good, "event", "id")
-    counts.snapshot_each_batch(agg, f"{run}/snapshots", f"{run}/checkpoint")
+    with runner.state_partitions(spark):
+        counts.snapshot_each_batch(agg, f"{run}/snapshots", f"{run}/checkpoint")
     return latest_snapshot(spark, f"{run}/snapshots")
 
 
@@ -196,7 +202,8 @@ def rating_sliding_windows(spark: SparkSession, folder: str, length: str = "4 se
     rated = decode.decode_rating_lines(stream_table(spark, folder, "rating_lines"))[0]
     agg = counts.interval_counts(rated, "rated_at", None, length, slide,
                                  extra=[F.avg("rating").alias("mean_rating")])
-    counts.updates_each_batch(agg, f"{run}/updates", f"{run}/checkpoint")
+    with runner.state_partitions(spark):
+        counts.updates_each_batch(agg, f"{run}/updates", f"{run}/checkpoint")
     return latest_per_key(spark, f"{run}/updates", ["window_start"]).select(
         "window_start", "window_end", "n", "mean_rating")
 
@@ -251,8 +258,9 @@ def access_custom_state_counts(spark: SparkSession, folder: str, column: str = "
     """Running requests per ``column`` value kept by a user state update function."""
     run = new_run_dir(spark, "access_custom_state_counts")
     requests = decode.decode_requests(stream_table(spark, folder, "access_lines"))[0]
-    counts.updates_each_batch(keyed_state(requests, column), f"{run}/updates",
-                              f"{run}/checkpoint")
+    with runner.state_partitions(spark):
+        counts.updates_each_batch(keyed_state(requests, column), f"{run}/updates",
+                                  f"{run}/checkpoint")
     return latest_per_key(spark, f"{run}/updates", ["key"])
 
 

@@ -9,11 +9,33 @@ is counted twice and none is lost.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 AVAILABLE_NOW = "available_now"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start the queries inside this block with ``n`` state partitions per
+    stateful operator (default: one per core of the cluster).
+
+    A query fixes its state partition count when it first starts and keeps it in
+    its checkpoint; later restarts reuse it whatever the session says. The
+    session's shuffle setting is restored on leaving the block.
+    """
+    n = n or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str = AVAILABLE_NOW,
           name: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
