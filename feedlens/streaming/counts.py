@@ -63,8 +63,8 @@ def interval_counts(stream: DataFrame, time_col: str, key: str, interval: str =
     """Rows per key in each tumbling (or, with ``slide``, sliding) window of ``time_col``.
 
     The watermark ``delay`` bounds the state: once the watermark passes a
-    window's end the window is final and evicted; rows later than that are
-    dropped.
+    window's end the window leaves the state store. Rows within the delay are
+    always counted; rows later than it may be dropped.
     """
     window = F.window(time_col, interval, slide) if slide else F.window(time_col, interval)
     keys = [window.alias("w")] + ([F.col(key)] if key else [])

@@ -189,3 +189,25 @@ def test_compact_sides(spark):
     got = [r.s for r in df.select(compact_sides(F.col("a"), F.col("b"), F.col("c"))
                                   .alias("s")).collect()]
     assert got == [[1, 3], []]
+
+
+def test_interval_counts_keep_rows_within_the_watermark_delay(spark, scratch):
+    feed = f"{scratch}/feed"
+
+    def line(arrival_s, event):
+        t = T0 + dt.timedelta(seconds=arrival_s)
+        return (1, t, t.strftime("%Y-%m-%d %H:%M:%S") + ";" + event)
+
+    append_file(spark, feed, [line(100, "a"), line(100, "a"), line(130, "b")])
+    # next file: one row 5 s behind the newest arrival (within the 10 s delay) and
+    # one 40 s behind (beyond it: Spark may or may not still count it)
+    append_file(spark, feed, [line(125, "ok"), line(90, "late")])
+    events = decode.decode_events(stream_folder(spark, feed, schemas.EVENT_LINES, 1))[0]
+    agg = counts.interval_counts(events, "arrived_at", "event", "1 second", delay="10 seconds")
+    counts.updates_each_batch(agg, f"{scratch}/out", f"{scratch}/cp")
+    got = {(r.window_start, r.event): r.n
+           for r in latest_per_key(spark, f"{scratch}/out", ["window_start", "event"]).collect()}
+    got.pop((T0 + dt.timedelta(seconds=90), "late"), None)
+    assert got == {(T0 + dt.timedelta(seconds=100), "a"): 2,
+                   (T0 + dt.timedelta(seconds=130), "b"): 1,
+                   (T0 + dt.timedelta(seconds=125), "ok"): 1}
