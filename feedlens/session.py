@@ -42,11 +42,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster when it arrives in too few partitions.
 
-    A handful of large rows (whole books, say) can sit in one input split; the
-    expensive per-row work that follows would then run in a single task. Inputs
-    that already have enough partitions pass through without a shuffle.
+    A small table or a handful of large rows (whole books, say) can sit in one
+    input split; the expensive per-row work that follows (regex validation,
+    tokenizing) would then run in a single task. Such input is redistributed
+    and checkpointed to the shared checkpoint folder: the checkpoint keeps the
+    optimizer from pushing filters back below the redistribution, into the few
+    input tasks. Inputs that already have enough partitions pass through as
+    they are, with no shuffle and no checkpoint.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target).checkpoint(eager=True)
     return df

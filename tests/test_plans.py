@@ -33,7 +33,10 @@ def test_no_python_and_no_cartesian(spark, data_dir, job):
 
 
 def test_corpus_filter_and_columns_reach_the_scan(spark, data_dir):
-    text = plan_text(books.vocab_common(spark, os.path.join(data_dir, "sf0.001")))
+    from feedlens.operators import vocab
+    lines = vocab.corpus_lines(books._books(spark, os.path.join(data_dir, "sf0.001"),
+                                            [books.LEFT_CORPUS, books.RIGHT_CORPUS]))
+    text = plan_text(lines)
     assert "PushedFilters: [In(corpus" in text or "PushedFilters: [IsNotNull(corpus), In(corpus" \
         in text
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
