@@ -126,6 +126,13 @@ def envelope_counts_job(records: DataFrame, interval: str, bucket: str,
                                       skip_empty=True)
 
 
+def envelope_counts_from_stream(spark: SparkSession, stream_name: str, region: str,
+                                interval: str, bucket: str, fmt: str = "kinesis"):
+    """Running event counts of a live sharded stream, snapshots stored in ``bucket``."""
+    return envelope_counts_job(envelope_source(spark, stream_name, region, fmt), interval,
+                               bucket)
+
+
 # --- named jobs over the stored tables ---------------------------------------
 
 def event_running_counts(spark: SparkSession, folder: str) -> DataFrame:

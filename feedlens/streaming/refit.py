@@ -29,8 +29,7 @@ def refit_from_table(spark: SparkSession, table: str, run_dir: str,
     return n_ratings.crossJoin(metrics)
 
 
-def publish(spark: SparkSession, run_dir: str, batch_id: int, model_path: str,
-            metrics: DataFrame) -> None:
+def publish(run_dir: str, batch_id: int, model_path: str, metrics: DataFrame) -> None:
     """Point readers at a fully saved model (and record its error)."""
     (metrics.select(F.lit(batch_id).alias("batch_id"), F.lit(model_path).alias("model_path"),
                     "*")
@@ -65,7 +64,7 @@ def continual_refit(ratings: DataFrame, start: DataFrame | None, run_dir: str,
         model_path = f"{run_dir}/models/batch_id={batch_id}"
         metrics = refit_from_table(spark, table, f"{run_dir}/work/batch_id={batch_id}",
                                    model_path)
-        publish(spark, run_dir, batch_id, model_path, metrics)
+        publish(run_dir, batch_id, model_path, metrics)
 
     trigger = interval if slide is None else slide
     writer = ratings.writeStream.foreachBatch(each_batch)
