@@ -78,6 +78,9 @@ def test_published_envelopes_decode_back(spark, data_dir):
     keys = pub.select("partition_key", F.get_json_object("data", "$.id").alias("id"))
     assert keys.groupBy("id").agg(F.count_distinct("partition_key").alias("k")) \
         .where("k > 1").count() == 0
+    files = pub.select("partition_key", F.col("_metadata.file_path").alias("f"))
+    assert files.groupBy("partition_key").agg(F.count_distinct("f").alias("n")) \
+        .where("n > 1").count() == 0
 
 
 def test_als_jobs_follow_their_laws(spark, data_dir):

@@ -211,3 +211,18 @@ def test_interval_counts_keep_rows_within_the_watermark_delay(spark, scratch):
     assert got == {(T0 + dt.timedelta(seconds=100), "a"): 2,
                    (T0 + dt.timedelta(seconds=130), "b"): 1,
                    (T0 + dt.timedelta(seconds=125), "ok"): 1}
+
+
+def test_empty_snapshots_are_skipped_when_asked(spark, scratch):
+    feed = f"{scratch}/feed"
+    append_file(spark, feed, [(1, T0, "not an event")])
+    append_file(spark, feed, event_rows(["x"], 10))
+    events = decode.decode_events(stream_folder(spark, feed, schemas.EVENT_LINES, 1))[0]
+    counts.snapshot_each_batch(counts.running_counts(events, "event"), f"{scratch}/out",
+                               f"{scratch}/cp", skip_empty=True)
+    written = sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/out/batch_id=*"))
+    assert written == ["batch_id=1"]
+    counts.snapshot_each_batch(counts.running_counts(
+        decode.decode_events(stream_folder(spark, feed, schemas.EVENT_LINES, 1))[0], "event"),
+        f"{scratch}/all", f"{scratch}/cp2")
+    assert len(glob.glob(f"{scratch}/all/batch_id=*")) == 2
