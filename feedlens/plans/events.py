@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import decode
@@ -107,3 +107,49 @@ flagged AS (
 )
 SELECT feed, reason, COUNT(*) AS n, MIN(value) AS example
 FROM flagged WHERE reason IS NOT NULL GROUP BY ALL"""
+
+
+def event_late_lines(spark: SparkSession, folder: str, delay_seconds: int = 10,
+                     chunk_seconds: int = 60) -> DataFrame:
+    """Per feed and UTC day of arrival: lines whose event time is more than
+    ``delay_seconds`` behind the newest event time of any line that arrived
+    earlier on the same feed, i.e. the lines an event-time watermark with that
+    delay treats as late.
+
+    The newest earlier event time is a running maximum in arrival order. It is
+    assembled without ordering a whole feed in one task: the maximum of each
+    ``chunk_seconds`` slice of arrival time, a prefix maximum over those slice
+    maxima (a small table), and a running maximum inside each slice only.
+    """
+    ev = valid_events(spark, folder).select(
+        "feed", F.unix_micros("arrived_at").alias("t"), F.unix_micros("event_time").alias("e"),
+        F.to_date("arrived_at").alias("day"))
+    chunk = F.floor(F.col("t") / (chunk_seconds * 1_000_000)).alias("chunk")
+    ev = ev.select("*", chunk)
+    slices = ev.groupBy("feed", "chunk").agg(F.max("e").alias("slice_max"))
+    before_slice = slices.select(
+        "feed", "chunk",
+        F.max("slice_max").over(Window.partitionBy("feed").orderBy("chunk")
+                                .rowsBetween(Window.unboundedPreceding, -1)).alias("prior"))
+    within = F.max("e").over(Window.partitionBy("feed", "chunk").orderBy("t")
+                             .rangeBetween(Window.unboundedPreceding, -1))
+    newest = F.greatest(F.col("prior"), F.col("within"))
+    behind = (newest - F.col("e")) / 1e6
+    late = behind > delay_seconds
+    return (ev.withColumn("within", within).join(before_slice, ["feed", "chunk"])
+            .groupBy("feed", "day")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late"),
+                 F.max(F.when(late, behind)).alias("max_behind_s")))
+
+
+LATE_LINES_SQL = EVENTS_CTE + """,
+ordered AS (
+  SELECT feed, CAST(arrived_at AS DATE) AS day, epoch_us(event_time) AS e,
+         max(epoch_us(event_time)) OVER (PARTITION BY feed ORDER BY epoch_us(arrived_at)
+           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM valid
+)
+SELECT feed, day, COUNT(*) AS n,
+       COUNT(*) FILTER (WHERE (newest - e) / 1e6 > 10) AS late,
+       MAX(CASE WHEN (newest - e) / 1e6 > 10 THEN (newest - e) / 1e6 END) AS max_behind_s
+FROM ordered GROUP BY feed, day"""
