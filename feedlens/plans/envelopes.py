@@ -43,7 +43,7 @@ def envelopes_for(events: DataFrame) -> DataFrame:
 
 
 def envelope_publish(spark: SparkSession, folder: str, out: str | None = None,
-                     shards: int = 4) -> DataFrame:
+                     shards: int | None = None) -> DataFrame:
     """Publish decoded feed events as envelopes, grouped by partition key into shards."""
     out = out or new_run_dir(spark, "envelope_publish") + "/records"
     write_by_key(envelopes_for(valid_events(spark, folder)), out, "partition_key", shards)

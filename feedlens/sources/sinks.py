@@ -45,14 +45,20 @@ def write_snapshot(batch: DataFrame, batch_id: int, folder: str, fmt: str = "par
     if skip_empty and batch.isEmpty():
         return False
     batch.write.mode("overwrite").format(fmt).save(f"{folder}/batch_id={batch_id}")
+    # then record it as the latest complete snapshot (a one-row table)
+    batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long") \
+        .write.mode("overwrite").parquet(f"{folder}/_latest")
     return True
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the highest ``batch_id`` written below ``folder``."""
-    snaps = spark.read.parquet(folder)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    """The rows of the latest complete snapshot written below ``folder``.
+
+    The batch id comes from the one-row ``_latest`` marker written after each
+    snapshot, so finding it does not touch the (possibly many) snapshots.
+    """
+    last = spark.read.parquet(f"{folder}/_latest").first()["batch_id"]
+    return spark.read.parquet(f"{folder}/batch_id={last}")
 
 
 def latest_per_key(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
@@ -82,10 +88,12 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> str:
     return path
 
 
-def write_by_key(records: DataFrame, path: str, key_col: str, shards: int) -> str:
+def write_by_key(records: DataFrame, path: str, key_col: str, shards: int | None = None
+                 ) -> str:
     """Write records grouped by key: each key's records land together in one of
-    ``shards`` output files, sorted by key within the file (like a sharded stream
-    that hashes partition keys to shards)."""
+    ``shards`` output files (default: one per core), sorted by key within the
+    file, like a sharded stream that hashes partition keys to shards."""
+    shards = shards or records.sparkSession.sparkContext.defaultParallelism
     (records.repartition(shards, key_col).sortWithinPartitions(key_col)
      .write.mode("overwrite").parquet(path))
     return path
