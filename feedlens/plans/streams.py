@@ -93,19 +93,24 @@ def joined_tally_so_far(spark: SparkSession, out: str, key: str = "path") -> Dat
             .where(F.col("joined") > 0))
 
 
+RECORD_COLUMNS = {"shard_id": "shardId", "sequence_number": "sequenceNumber",
+                  "partition_key": "partitionKey", "arrived_at": "approximateArrivalTimestamp",
+                  "data": "data"}
+
+
 def envelope_source(spark: SparkSession, stream_name: str, region: str,
-                    fmt: str = "kinesis", options: dict[str, str] | None = None) -> DataFrame:
-    """Records of a sharded stream read from its latest position; the payload is
-    exposed as the ``data`` string column beside shard, sequence and arrival time.
-    Needs the stream connector for ``fmt`` on the classpath."""
+                    fmt: str = "kinesis", options: dict[str, str] | None = None,
+                    columns: dict[str, str] | None = None) -> DataFrame:
+    """Records of a sharded stream read from its latest position, as
+    ``(shard_id, sequence_number, partition_key, arrived_at, data)`` with the
+    payload as text. Needs the stream connector for ``fmt`` on the classpath;
+    ``columns`` maps these names to the connector's own where they differ."""
     opts = {"streamName": stream_name, "region": region, "startingPosition": "LATEST"}
     opts.update(options or {})
+    names = {**RECORD_COLUMNS, **(columns or {})}
     raw = spark.readStream.format(fmt).options(**opts).load()
-    return raw.select(F.col("shardId").alias("shard_id"),
-                      F.col("sequenceNumber").alias("sequence_number"),
-                      F.col("partitionKey").alias("partition_key"),
-                      F.col("approximateArrivalTimestamp").alias("arrived_at"),
-                      F.col("data").cast("string").alias("data"))
+    return raw.select(*[(F.col(names[c]).cast("string") if c == "data" else F.col(names[c]))
+                        .alias(c) for c in RECORD_COLUMNS])
 
 
 def envelope_counts_job(records: DataFrame, interval: str, bucket: str,
