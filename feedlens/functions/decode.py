@@ -260,7 +260,8 @@ RATING_CSV_LINE = (r"\A(" + INT_PATTERN + r")?,(" + INT_PATTERN + r")?,(" + DECI
 
 
 def csv_rating_fields(line: Column) -> dict[str, Column]:
-    """Whole-line validation of ``userId,movieId,rating,timestamp``.
+    """Whole-line validation of ``userId,movieId,rating,timestamp`` into the
+    declared rating schema (``feedlens.schemas.RATING``).
 
     One anchored pattern checks the shape and yields the four fields: exactly
     four fields; ids empty or a signed integer that fits 32 bits; rating empty
@@ -270,13 +271,15 @@ def csv_rating_fields(line: Column) -> dict[str, Column]:
     def field(i):
         return F.regexp_extract(line, RATING_CSV_LINE, i)
 
+    def typed(i, name):
+        return F.nullif(field(i), F.lit("")).try_cast(schemas.RATING[name].dataType)
+
     user_text, movie_text = field(1), field(2)
-    user_id = F.nullif(user_text, F.lit("")).try_cast("int")
-    movie_id = F.nullif(movie_text, F.lit("")).try_cast("int")
+    user_id, movie_id = typed(1, "userId"), typed(2, "movieId")
     return {
         "userId": user_id, "movieId": movie_id,
-        "rating": F.nullif(field(3), F.lit("")).try_cast("float"),
-        "timestamp": F.nullif(field(4), F.lit("")),
+        "rating": typed(3, "rating"),
+        "timestamp": typed(4, "timestamp"),
         "valid": _flag(line.rlike(RATING_CSV_LINE)
                        & ((user_text == "") | user_id.isNotNull())
                        & ((movie_text == "") | movie_id.isNotNull())),
