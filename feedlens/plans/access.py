@@ -246,3 +246,36 @@ SELECT feed,
             ELSE 'value' END AS reason,
        COUNT(*) AS n, MIN(value) AS example
 FROM stages GROUP BY ALL"""
+
+
+def access_path_join_summary(spark: SparkSession, folder: str, interval: str = "1 second"
+                             ) -> DataFrame:
+    """Per UTC hour of arrival and path: the rows the three-feed interval join emits
+    (``a * max(b,1) * max(c,1)`` per interval with ``a >= 1`` feed-1 requests) and
+    all requests of the path in that hour, to watch the join's growth without
+    building it. Two aggregates over counts; no joined row is materialised.
+    """
+    feed = F.col("feed")
+    per_interval = (valid_requests(spark, folder)
+                    .groupBy(F.window("arrived_at", interval).alias("w"), "path")
+                    .agg(F.count_if(feed == 1).alias("a"), F.count_if(feed == 2).alias("b"),
+                         F.count_if(feed == 3).alias("c")))
+    rows = F.when(F.col("a") > 0, F.col("a") * F.greatest("b", F.lit(1))
+                  * F.greatest("c", F.lit(1))).otherwise(0)
+    return (per_interval.groupBy(F.date_trunc("hour", F.col("w.start")).alias("hour"), "path")
+            .agg(F.sum(rows).alias("join_rows"),
+                 F.sum(F.col("a") + F.col("b") + F.col("c")).alias("requests")))
+
+
+PATH_JOIN_SUMMARY_SQL = REQUESTS_CTE + """,
+per_interval AS (
+  SELECT date_trunc('second', arrived_at) AS w, path,
+         COUNT(*) FILTER (WHERE feed = 1) AS a, COUNT(*) FILTER (WHERE feed = 2) AS b,
+         COUNT(*) FILTER (WHERE feed = 3) AS c
+  FROM requests GROUP BY ALL
+)
+SELECT date_trunc('hour', w) AS hour, path,
+       CAST(SUM(CASE WHEN a > 0 THEN a * greatest(b, 1) * greatest(c, 1) ELSE 0 END) AS BIGINT)
+         AS join_rows,
+       CAST(SUM(a + b + c) AS BIGINT) AS requests
+FROM per_interval GROUP BY ALL"""

@@ -44,6 +44,7 @@ PAIRS = [
     (access.access_encode_lines, access.ACCESS_ENCODE_SQL),
     (access.access_joined_counts, access.JOINED_COUNTS_SQL),
     (access.access_rejects_by_reason, access.REJECTS_BY_REASON_SQL),
+    (access.access_path_join_summary, access.PATH_JOIN_SUMMARY_SQL),
     (events.event_rejects_by_reason, events.EVENT_REJECTS_BY_REASON_SQL),
     (envelopes.envelope_decode, envelopes.ENVELOPE_DECODE_SQL),
     (envelopes.envelope_redeliveries, envelopes.REDELIVERIES_SQL),
