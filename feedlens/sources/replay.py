@@ -2,9 +2,9 @@
 
 Backfills and rehearsals of the streaming jobs need a recorded feed to arrive
 the way a live one would: slice by slice, oldest first. ``stage_in_slices``
-appends the rows of a stored feed to one folder as one file per arrival-time
-slice, one slice after another, so the file stream source (which orders files
-by modification time) hands them out in arrival order.
+appends the rows of a stored feed to one folder, one arrival-time slice after
+another, so the file stream source (which orders files by modification time)
+hands them out in arrival order.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ def slice_bounds(df: DataFrame, time_col: str, slice_seconds: int) -> list[int]:
 
 def stage_in_slices(df: DataFrame, time_col: str, slice_seconds: int, folder: str,
                     slices: list[int] | None = None) -> list[int]:
-    """Append ``df`` to ``folder`` as one Parquet file per arrival-time slice.
+    """Append ``df`` to ``folder`` slice by slice, oldest arrival-time slice first.
 
-    Slices are written in ascending order; reading ``folder`` as a stream with
-    one file per trigger replays one slice per micro-batch. Returns the slice
-    numbers written.
+    Every slice is written by as many tasks as its input splits hold rows, so a
+    slice of any size is spread over the cluster rather than funnelled into one
+    file; reading ``folder`` as a stream with a file limit per trigger replays
+    the slices in order. Returns the slice numbers written.
     Each write scans only its own slice: the time filter is pushed into the
     Parquet reader, whose row-group statistics skip the rest of an
     arrival-ordered table.
@@ -39,5 +40,5 @@ def stage_in_slices(df: DataFrame, time_col: str, slice_seconds: int, folder: st
         lo = F.timestamp_micros(F.lit(s * micros))
         hi = F.timestamp_micros(F.lit((s + 1) * micros))
         part = df.where((F.col(time_col) >= lo) & (F.col(time_col) < hi))
-        part.coalesce(1).write.mode("append").parquet(folder)
+        part.write.mode("append").parquet(folder)
     return slices
