@@ -3,8 +3,11 @@
 The update sees, for one key, the number of rows that arrived in the current
 micro-batch and the key's stored value (None the first time) and returns the
 new value. Only keys with new rows are visited; the state lives in the
-query's checkpoint and survives restarts. Rows reach Python as Arrow batches
-carrying only the key column.
+query's checkpoint and survives restarts.
+
+Rows are combined before the state shuffle: each input task turns its rows
+into ``(key, rows)`` pairs, so a key holding a large share of a batch sends
+one small row per task to the state operator rather than all of its rows.
 """
 
 from __future__ import annotations
@@ -30,9 +33,34 @@ def add_new_rows(new_rows: int, stored: int | None) -> int:
     return (stored or 0) + new_rows
 
 
+# Distinct keys a combining task holds before it passes its pairs on; bounds
+# the task's memory whatever the number of keys in its input.
+COMBINE_KEYS = 100_000
+
+
+def _collapse(parts: list[pd.Series]) -> pd.DataFrame:
+    total = pd.concat(parts).groupby(level=0, dropna=False, sort=False).sum()
+    return pd.DataFrame({"key": total.index.to_numpy(dtype=object),
+                         "rows": total.to_numpy(dtype="int64")})
+
+
+def _combine(batches):
+    """Rows per key within one task, from Arrow batches of the key column."""
+    parts, held = [], 0
+    for pdf in batches:
+        part = pdf.groupby("key", dropna=False, sort=False).size()
+        parts.append(part)
+        held += len(part)
+        if held >= COMBINE_KEYS:
+            yield _collapse(parts)
+            parts, held = [], 0
+    if parts:
+        yield _collapse(parts)
+
+
 def _stepper(update: Update):
     def step(key, batches, state):
-        new_rows = sum(len(b) for b in batches)
+        new_rows = int(sum(b["rows"].sum() for b in batches))
         stored = state.get[0] if state.exists else None
         value = int(update(new_rows, stored))
         state.update((value,))
@@ -43,6 +71,7 @@ def _stepper(update: Update):
 def keyed_state(stream: DataFrame, key_col: str, update: Update = add_new_rows) -> DataFrame:
     """``(key, n)`` rows for every key that received rows in a batch (update mode)."""
     keys = stream.select(F.col(key_col).cast("string").alias("key"))
-    return keys.groupBy("key").applyInPandasWithState(
+    combined = keys.mapInPandas(_combine, "key string, rows long")
+    return combined.groupBy("key").applyInPandasWithState(
         _stepper(update), "key string, n long", "n long", "update",
         GroupStateTimeout.NoTimeout)

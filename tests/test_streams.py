@@ -118,6 +118,37 @@ def test_user_state_visits_only_keys_with_new_rows(spark, scratch):
     assert got == {"a": 3, "b": 1}
 
 
+def test_user_state_counts_a_hot_key_and_a_null_key(spark, scratch):
+    feed = f"{scratch}/feed"
+    hot = ["hot"] * 300 + ["x", "y", None, None] + ["hot"] * 50
+    rows = [(i % 7, i) for i in range(len(hot))]
+    frame = spark.createDataFrame([(k, p) for k, (p, _) in zip(hot, rows)],
+                                  "key string, part int")
+    frame.repartition(7, "part").write.mode("append").parquet(feed)
+    frame.where(F.col("key") == "x").write.mode("append").parquet(feed)
+    source = spark.readStream.schema("key string, part int").option(
+        "maxFilesPerTrigger", "3").parquet(feed)
+    counts.updates_each_batch(keyed_state(source, "key"), f"{scratch}/out", f"{scratch}/cp")
+    got = {r.key: r.n for r in latest_per_key(spark, f"{scratch}/out", ["key"]).collect()}
+    assert got == {"hot": 350, "x": 2, "y": 1, None: 2}
+
+
+def test_combining_within_a_task_flushes_and_sums(monkeypatch):
+    import pandas as pd
+
+    from feedlens.streaming import state
+
+    monkeypatch.setattr(state, "COMBINE_KEYS", 2)
+    batches = [pd.DataFrame({"key": ["a", "b", "a", None]}),
+               pd.DataFrame({"key": ["c", "a"]}),
+               pd.DataFrame({"key": ["a", None]})]
+    out = pd.concat(list(state._combine(iter(batches))))
+    assert out["rows"].sum() == 8
+    summed = out.groupby("key", dropna=False)["rows"].sum()
+    assert summed["a"] == 4 and summed["b"] == 1 and summed["c"] == 1
+    assert out[out["key"].isna()]["rows"].sum() == 2
+
+
 def test_interval_join_row_law_and_legacy_tally(spark):
     from feedlens.plans.access import joined_tally
 
