@@ -61,13 +61,19 @@ def join_on(left: DataFrame, right: DataFrame, key: str, how: str = "inner") ->
     return left.join(right, key, how)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however big
-    the table is; a larger table is left to a shuffle join.
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000,
+                       max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows whose
+    JSON-encoded size adds up to at most ``max_bytes``.
+
+    The check reads at most ``max_rows + 1`` rows in one aggregate, so it stays
+    cheap however big the table is; a larger or wider table is left to a
+    shuffle join.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    probe = (df.limit(max_rows + 1)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).first())
+    small = probe["n"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
     return F.broadcast(df) if small else df
 
 

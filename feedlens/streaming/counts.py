@@ -126,11 +126,12 @@ def distinct_id_counts(stream: DataFrame, key: str, id_col: str,
 
 
 def enrich(stream: DataFrame, lookup: DataFrame, key: str,
-           max_broadcast_rows: int = 1_000_000) -> DataFrame:
+           max_broadcast_rows: int = 1_000_000,
+           max_broadcast_bytes: int = 64 * 1024 * 1024) -> DataFrame:
     """Inner join of a stream with a static lookup table on ``key``.
 
-    A lookup of at most ``max_broadcast_rows`` rows (checked by a bounded count)
-    is broadcast, so a hot key in the stream never lands in one task; a larger
-    lookup is joined by shuffling both sides.
+    A lookup within ``max_broadcast_rows`` rows and ``max_broadcast_bytes``
+    (checked by a bounded read) is broadcast, so a hot key in the stream never
+    lands in one task; a larger lookup is joined by shuffling both sides.
     """
-    return stream.join(broadcast_if_small(lookup, max_broadcast_rows), key)
+    return stream.join(broadcast_if_small(lookup, max_broadcast_rows, max_broadcast_bytes), key)

@@ -58,3 +58,14 @@ def test_joined_tally_formula(spark):
     df = spark.createDataFrame(rows, "feed int, arrived_at timestamp, path string")
     got = {r.path: r.joined for r in joined_tally(df).collect()}
     assert got == {"/p1": 1, "/p2": 2, "/p3": 3, "/p4": 24}
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    lookup = spark.createDataFrame([("a", "x" * 100), ("b", None)], "k string, v string")
+    assert hinted(rel.broadcast_if_small(lookup))
+    assert not hinted(rel.broadcast_if_small(lookup, max_rows=1))
+    assert not hinted(rel.broadcast_if_small(lookup, max_bytes=50))
+    assert hinted(rel.broadcast_if_small(lookup.limit(0), max_rows=0))
