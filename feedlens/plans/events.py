@@ -153,3 +153,43 @@ SELECT feed, day, COUNT(*) AS n,
        COUNT(*) FILTER (WHERE (newest - e) / 1e6 > 10) AS late,
        MAX(CASE WHEN (newest - e) / 1e6 > 10 THEN (newest - e) / 1e6 END) AS max_behind_s
 FROM ordered GROUP BY feed, day"""
+
+
+def event_feed_silences(spark: SparkSession, folder: str, gap_seconds: int = 300) -> DataFrame:
+    """Per feed, every stretch longer than ``gap_seconds`` in which no line arrived.
+
+    ``silent_from`` is the last arrival before the stretch and ``silent_until``
+    the next one; every line counts, parsed or not, since the question is
+    whether the producer is sending at all. A quiet feed shows a few long
+    gaps; a producer that stopped shows one that never closes.
+
+    Arrival times are cut into slices exactly ``gap_seconds`` wide. Two
+    consecutive lines inside one slice are less than ``gap_seconds`` apart,
+    so every such gap runs from the last line of a slice to the first line of
+    the next slice holding lines. Only each slice's first and last arrival
+    (a partial aggregate, no ordering of lines) and a lag over that small
+    table are needed, however many lines a feed sends.
+    """
+    width = gap_seconds * 1_000_000
+    lines = (read_table(spark, folder, "event_lines")
+             .where(F.col("arrived_at").isNotNull())
+             .select("feed", F.unix_micros("arrived_at").alias("t")))
+    slices = (lines.groupBy("feed", F.floor(F.col("t") / width).alias("slice"))
+              .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t")))
+    previous = F.lag("last_t").over(Window.partitionBy("feed").orderBy("slice"))
+    gaps = (slices.select("feed", previous.alias("from_t"), F.col("first_t").alias("until_t"))
+            .where(F.col("until_t") - F.col("from_t") > width))
+    return gaps.select(
+        "feed", F.timestamp_micros("from_t").alias("silent_from"),
+        F.timestamp_micros("until_t").alias("silent_until"),
+        ((F.col("until_t") - F.col("from_t")) / 1e6).alias("gap_seconds"))
+
+
+FEED_SILENCES_SQL = """
+WITH t AS (
+  SELECT DISTINCT feed, epoch_us(arrived_at) AS t FROM event_lines WHERE arrived_at IS NOT NULL
+),
+g AS (SELECT feed, lag(t) OVER (PARTITION BY feed ORDER BY t) AS from_t, t AS until_t FROM t)
+SELECT feed, make_timestamp(from_t) AS silent_from, make_timestamp(until_t) AS silent_until,
+       (until_t - from_t) / 1e6 AS gap_seconds
+FROM g WHERE until_t - from_t > 300000000"""

@@ -35,6 +35,7 @@ PAIRS = [
     (events.event_time_hourly_counts, events.EVENT_HOURLY_SQL),
     (events.event_encode_lines, events.EVENT_ENCODE_SQL),
     (events.event_late_lines, events.LATE_LINES_SQL),
+    (events.event_feed_silences, events.FEED_SILENCES_SQL),
     (access.access_log_decode, access.ACCESS_DECODE_SQL),
     (access.access_status_path_hourly, access.STATUS_PATH_HOURLY_SQL),
     (access.access_top_ips, access.TOP_IPS_SQL),
