@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 # installed: ship the module's functions by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Keys a partial fold holds before it passes its values on.
+PARTIAL_KEYS = 100_000
+
 
 def scalar(fn: Callable, return_type: str | None = None) -> Callable[..., Column]:
     """Wrap a user function for use in ``select``/``where``.
@@ -56,13 +59,24 @@ def reduce_by_key(df: DataFrame, key: str | None, value: str,
     def fold(series):
         return functools.reduce(fn, series.tolist())
 
+    def per_key(pdf):
+        return pdf.groupby(k, sort=False, dropna=False)[value].agg(fold).reset_index()
+
     def partial(batches):
-        parts = [pdf for pdf in batches if len(pdf)]
-        if not parts:
-            return
-        whole = pd.concat(parts, ignore_index=True)
-        out = whole.groupby(k, sort=False, dropna=False)[value].agg(fold).reset_index()
-        yield out
+        # Fold batch by batch, keeping one partial value per key; pass the
+        # partials on whenever PARTIAL_KEYS keys are held, so memory stays
+        # bounded whatever the partition holds.
+        held = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            part = per_key(pdf)
+            held = part if held is None else per_key(pd.concat([held, part], ignore_index=True))
+            if len(held) >= PARTIAL_KEYS:
+                yield held
+                held = None
+        if held is not None:
+            yield held
 
     def final(pdf):
         return pd.DataFrame({k: [pdf[k].iloc[0]], value: [fold(pdf[value])]})

@@ -63,3 +63,20 @@ def test_flat_map_and_reducers(spark):
     words = spark.createDataFrame([("w1",), ("w2",), ("w3",)], "w string").coalesce(1)
     joined = extend.reduce_by_key(words, None, "w", lambda a, b: a + "," + b, "string")
     assert joined.first().w == "w1,w2,w3"
+
+
+def test_reduce_by_key_folds_in_small_batches_with_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(extend, "PARTIAL_KEYS", 2)
+    keys = ["hot"] * 40 + ["a", "b", None, "c", None] + ["hot"] * 15
+    pairs = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, v long") \
+        .repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = {r.k: r.v for r in extend.reduce_by_key(pairs, "k", "v", lambda a, b: a + b,
+                                                      "long").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {}
+    for i, k in enumerate(keys):
+        want[k] = want.get(k, 0) + i
+    assert got == want
