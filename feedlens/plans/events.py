@@ -160,8 +160,8 @@ def event_feed_silences(spark: SparkSession, folder: str, gap_seconds: int = 300
 
     ``silent_from`` is the last arrival before the stretch and ``silent_until``
     the next one; every line counts, parsed or not, since the question is
-    whether the producer is sending at all. A quiet feed shows a few long
-    gaps; a producer that stopped shows one that never closes.
+    whether the producer is sending at all. Only gaps closed by a later
+    arrival are listed; a feed's time since its last line is not a row.
 
     Arrival times are cut into slices exactly ``gap_seconds`` wide. Two
     consecutive lines inside one slice are less than ``gap_seconds`` apart,
