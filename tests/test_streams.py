@@ -257,3 +257,13 @@ def test_empty_snapshots_are_skipped_when_asked(spark, scratch):
         decode.decode_events(stream_folder(spark, feed, schemas.EVENT_LINES, 1))[0], "event"),
         f"{scratch}/all", f"{scratch}/cp2")
     assert len(glob.glob(f"{scratch}/all/batch_id=*")) == 2
+
+
+def test_staged_slices_keep_their_partitions_and_rows(spark, scratch):
+    rows = event_rows(["a", "b", "c", "d", "e", "f", "g", "h"]) + event_rows(["z"], 8 * 24 * 3600)
+    lines = spark.createDataFrame(rows, schemas.EVENT_LINES).repartition(4)
+    slices = stage_in_slices(lines, "arrived_at", 7 * 24 * 3600, f"{scratch}/feed")
+    assert len(slices) == 2
+    assert len(glob.glob(f"{scratch}/feed/*.parquet")) > len(slices)
+    staged = spark.read.parquet(f"{scratch}/feed")
+    assert sorted(tuple(r) for r in staged.collect()) == sorted(rows)
