@@ -34,6 +34,23 @@ def access_status_path_hourly(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("bytes_sent").alias("bytes")))
 
 
+def access_error_share_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per path and UTC hour of request time: requests, client errors (4xx),
+    server errors (5xx) and the share of requests answered with either.
+
+    One partial-then-final aggregate over the decoded requests, so a path
+    taking a large share of the traffic adds one partial row per task and hour.
+    """
+    status = F.col("status")
+    per_hour = (valid_requests(spark, folder)
+                .groupBy(F.date_trunc("hour", "event_time").alias("window_start"), "path")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.count_if(status.between(400, 499)).alias("n_4xx"),
+                     F.count_if(status.between(500, 599)).alias("n_5xx")))
+    return per_hour.withColumn("error_share",
+                               (F.col("n_4xx") + F.col("n_5xx")) / F.col("n"))
+
+
 def access_top_ips(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest client addresses with their request count and bytes.
 
@@ -163,6 +180,13 @@ SELECT date_trunc('hour', event_time) AS window_start, path, status,
        COUNT(*) AS n, CAST(SUM(bytes_sent) AS BIGINT) AS bytes
 FROM requests GROUP BY ALL"""
 
+ERROR_SHARE_HOURLY_SQL = REQUESTS_CTE + """
+SELECT date_trunc('hour', event_time) AS window_start, path, COUNT(*) AS n,
+       COUNT(*) FILTER (WHERE status BETWEEN 400 AND 499) AS n_4xx,
+       COUNT(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_5xx,
+       COUNT(*) FILTER (WHERE status BETWEEN 400 AND 599) / COUNT(*) AS error_share
+FROM requests GROUP BY ALL"""
+
 TOP_IPS_SQL = REQUESTS_CTE + """
 SELECT CAST(rk AS INTEGER) AS rank, ip, n, bytes FROM (
   SELECT ip, COUNT(*) AS n, CAST(SUM(bytes_sent) AS BIGINT) AS bytes,

@@ -39,6 +39,7 @@ PAIRS = [
     (access.access_log_decode, access.ACCESS_DECODE_SQL),
     (access.access_status_path_hourly, access.STATUS_PATH_HOURLY_SQL),
     (access.access_top_ips, access.TOP_IPS_SQL),
+    (access.access_error_share_hourly, access.ERROR_SHARE_HOURLY_SQL),
     (access.access_bytes_filters, access.BYTES_FILTERS_SQL),
     (access.access_bytes_squared, access.BYTES_SQUARED_SQL),
     (access.access_key_by_column, access.KEY_BY_PATH_SQL),

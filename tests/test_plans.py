@@ -20,6 +20,7 @@ def plan_text(df) -> str:
 JOBS = [books.book_vocabulary_report, books.book_statistics, books.corpus_pair_overlap,
         books.vocab_intersect, access.access_top_ips, access.access_joined_counts,
         access.access_bytes_filters, access.access_status_path_hourly,
+        access.access_error_share_hourly,
         events.event_time_hourly_counts, events.event_feed_silences,
         ratings.movie_rating_summary,
         ratings.ratings_with_titles, ratings.movies_rating_gaps]
