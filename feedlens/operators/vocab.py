@@ -171,8 +171,11 @@ def pair_overlap(pruned: DataFrame) -> DataFrame:
               .groupBy("left", "right").agg(F.sum("c").alias("n_both")))
     sizes = pruned.groupBy("corpus").agg(F.count(F.lit(1)).alias("size"))
     names = sizes.agg(F.collect_list(F.struct("corpus", "size")).alias("all"))
-    pairs = (names.select(F.explode("all").alias("l"), "all")
-             .select("l", F.explode("all").alias("r"))
+    # Spread the left corpora before pairing them with every corpus, so the
+    # pairs are formed by many tasks rather than the one holding the names.
+    lefts = (names.select(F.explode("all").alias("l"), "all")
+             .repartition(F.col("l.corpus")))
+    pairs = (lefts.select("l", F.explode("all").alias("r"))
              .where(F.col("l.corpus") != F.col("r.corpus"))
              .select(F.col("l.corpus").alias("left"), F.col("r.corpus").alias("right"),
                      F.col("l.size").alias("left_size"), F.col("r.size").alias("right_size")))
