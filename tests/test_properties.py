@@ -42,3 +42,33 @@ def test_sides_partition_the_pruned_vocabulary(spark, rows, k, parts):
         expected = {w for w, n in by_word.items() if len(ns) > k and n < ns[k - 1]} \
             if len(ns) >= k else set()
         assert kept.get(c, set()) == expected
+
+
+ARRIVALS = st.lists(st.tuples(st.sampled_from([1, 2]),
+                              st.integers(min_value=-5_000_000, max_value=50_000_000)),
+                    min_size=1, max_size=60)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(arrivals=ARRIVALS, gap=st.integers(min_value=1, max_value=20),
+       parts=st.integers(min_value=1, max_value=4))
+def test_feed_silences_equal_consecutive_arrival_gaps(spark, tmp_path_factory, arrivals, gap,
+                                                      parts):
+    import datetime as dt
+
+    from feedlens import schemas
+    from feedlens.plans import events
+
+    t0 = dt.datetime(2026, 3, 2)
+    folder = str(tmp_path_factory.mktemp("silences"))
+    rows = [(feed, t0 + dt.timedelta(microseconds=us), "x") for feed, us in arrivals]
+    spark.createDataFrame(rows, schemas.EVENT_LINES).repartition(parts) \
+        .write.parquet(f"{folder}/event_lines.parquet")
+    got = sorted((r.feed, r.silent_from, r.silent_until)
+                 for r in events.event_feed_silences(spark, folder, gap).collect())
+    want = []
+    for feed in (1, 2):
+        ts = sorted({us for f, us in arrivals if f == feed})
+        want += [(feed, t0 + dt.timedelta(microseconds=a), t0 + dt.timedelta(microseconds=b))
+                 for a, b in zip(ts, ts[1:]) if b - a > gap * 1_000_000]
+    assert got == sorted(want)
