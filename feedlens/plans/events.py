@@ -155,7 +155,8 @@ SELECT feed, day, COUNT(*) AS n,
 FROM ordered GROUP BY feed, day"""
 
 
-def event_feed_silences(spark: SparkSession, folder: str, gap_seconds: int = 300) -> DataFrame:
+def event_feed_silences(spark: SparkSession, folder: str, gap_seconds: int = 300,
+                        slices_per_group: int = 1024) -> DataFrame:
     """Per feed, every stretch longer than ``gap_seconds`` in which no line arrived.
 
     ``silent_from`` is the last arrival before the stretch and ``silent_until``
@@ -167,17 +168,29 @@ def event_feed_silences(spark: SparkSession, folder: str, gap_seconds: int = 300
     consecutive lines inside one slice are less than ``gap_seconds`` apart,
     so every such gap runs from the last line of a slice to the first line of
     the next slice holding lines. Only each slice's first and last arrival
-    (a partial aggregate, no ordering of lines) and a lag over that small
-    table are needed, however many lines a feed sends.
+    (a partial aggregate, no ordering of lines) are needed. The previous
+    slice's last arrival is a lag within groups of ``slices_per_group``
+    slices; the first slice of a group takes the last arrival of the
+    previous group holding lines, a lag over one row per group. No task
+    orders more than one group or one feed's group table.
     """
     width = gap_seconds * 1_000_000
     lines = (read_table(spark, folder, "event_lines")
              .where(F.col("arrived_at").isNotNull())
              .select("feed", F.unix_micros("arrived_at").alias("t")))
     slices = (lines.groupBy("feed", F.floor(F.col("t") / width).alias("slice"))
-              .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t")))
-    previous = F.lag("last_t").over(Window.partitionBy("feed").orderBy("slice"))
-    gaps = (slices.select("feed", previous.alias("from_t"), F.col("first_t").alias("until_t"))
+              .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+              .withColumn("grp", F.floor(F.col("slice") / slices_per_group)))
+    within = F.lag("last_t").over(Window.partitionBy("feed", "grp").orderBy("slice"))
+    groups = slices.groupBy("feed", "grp").agg(F.max("last_t").alias("grp_last"))
+    before_group = groups.select(
+        F.col("feed").alias("g_feed"), F.col("grp").alias("g_grp"),
+        F.lag("grp_last").over(Window.partitionBy("feed").orderBy("grp")).alias("prior"))
+    same_group = F.col("feed").eqNullSafe(F.col("g_feed")) & (F.col("grp") == F.col("g_grp"))
+    gaps = (slices.withColumn("within", within)
+            .join(before_group, same_group)
+            .select("feed", F.coalesce("within", "prior").alias("from_t"),
+                    F.col("first_t").alias("until_t"))
             .where(F.col("until_t") - F.col("from_t") > width))
     return gaps.select(
         "feed", F.timestamp_micros("from_t").alias("silent_from"),

@@ -44,16 +44,16 @@ def test_sides_partition_the_pruned_vocabulary(spark, rows, k, parts):
         assert kept.get(c, set()) == expected
 
 
-ARRIVALS = st.lists(st.tuples(st.sampled_from([1, 2]),
+ARRIVALS = st.lists(st.tuples(st.sampled_from([1, 2, None]),
                               st.integers(min_value=-5_000_000, max_value=50_000_000)),
                     min_size=1, max_size=60)
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 @given(arrivals=ARRIVALS, gap=st.integers(min_value=1, max_value=20),
-       parts=st.integers(min_value=1, max_value=4))
+       parts=st.integers(min_value=1, max_value=4), group=st.integers(min_value=1, max_value=4))
 def test_feed_silences_equal_consecutive_arrival_gaps(spark, tmp_path_factory, arrivals, gap,
-                                                      parts):
+                                                      parts, group):
     import datetime as dt
 
     from feedlens import schemas
@@ -64,11 +64,11 @@ def test_feed_silences_equal_consecutive_arrival_gaps(spark, tmp_path_factory, a
     rows = [(feed, t0 + dt.timedelta(microseconds=us), "x") for feed, us in arrivals]
     spark.createDataFrame(rows, schemas.EVENT_LINES).repartition(parts) \
         .write.parquet(f"{folder}/event_lines.parquet")
-    got = sorted((r.feed, r.silent_from, r.silent_until)
-                 for r in events.event_feed_silences(spark, folder, gap).collect())
+    got = sorted((r.feed or 0, r.silent_from, r.silent_until)
+                 for r in events.event_feed_silences(spark, folder, gap, group).collect())
     want = []
-    for feed in (1, 2):
+    for feed in (1, 2, None):
         ts = sorted({us for f, us in arrivals if f == feed})
-        want += [(feed, t0 + dt.timedelta(microseconds=a), t0 + dt.timedelta(microseconds=b))
+        want += [(feed or 0, t0 + dt.timedelta(microseconds=a), t0 + dt.timedelta(microseconds=b))
                  for a, b in zip(ts, ts[1:]) if b - a > gap * 1_000_000]
     assert got == sorted(want)
