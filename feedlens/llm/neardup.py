@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,10 @@ from feedlens.llm.store import stored
 #: 32 bands of 4 coordinates: a pair at similarity 0.75 shares a band with
 #: probability 1 - (1 - 0.75^4)^32, above 0.99999.
 BANDS, ROWS = 32, 4
-_BLOCK = 1 << 15
+#: Buckets of up to so many classes are compared pair by pair, larger ones in blocks
+#: of about ``BLOCK`` classes.
+PAIRED, BLOCK = 8, 512
+_RUN = 1 << 15
 
 
 def _second_permutation(x: np.ndarray) -> np.ndarray:
@@ -40,7 +44,7 @@ def circulant_minhash(shingles: np.ndarray, sizes: np.ndarray, coordinates: int)
     spread = mix(shingles).astype(np.uint32)
     out = np.empty((coordinates, len(sizes)), dtype=np.uint32)
     at = np.cumsum(sizes) - sizes
-    stops = np.searchsorted(at, np.arange(_BLOCK, len(spread) + _BLOCK, _BLOCK), "left")
+    stops = np.searchsorted(at, np.arange(_RUN, len(spread) + _RUN, _RUN), "left")
     a = 0
     for b in np.unique(np.append(stops, len(sizes))).tolist():
         if b == a:
@@ -103,6 +107,50 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
+def common_shingles(flat: np.ndarray, sizes: np.ndarray, width: int = 4096) -> np.ndarray:
+    """The number of shingles each two of the given sets share, as a square matrix."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, column, uses = np.unique(flat, return_inverse=True, return_counts=True)
+    shared = uses > 1
+    rank = np.cumsum(shared) - 1
+    keep = shared[column]
+    owner, column = owner[keep], rank[column[keep]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(sizes), len(sizes)), dtype=np.float32)
+    for at in range(0, int(shared.sum()), width):
+        a, b = np.searchsorted(column, [at, at + width])
+        part = np.zeros((len(sizes), width), dtype=np.float32)
+        part[owner[a:b], column[a:b] - at] = 1
+        total += part @ part.T
+    return total
+
+
+def _block_links(percent: int):
+    """A function giving links that connect what is similar within a block of sets."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.select(["set_key", "shingles"]).combine_chunks()
+        keys, lists = table.column(0), table.column(1)
+        sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
+        both = common_shingles(pc.list_flatten(lists).to_numpy(), sizes)
+        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        label, ends = np.arange(len(sizes)), []
+        while True:
+            # every set takes the least label next to it, and keeps the link that brought it
+            near = np.where(linked, label[None, :], len(label))
+            best = near.argmin(axis=1)
+            lower = np.flatnonzero(label[best] < label)
+            if not len(lower):
+                break
+            ends.append(np.stack([lower, best[lower]]))
+            label = near.min(axis=1)
+        pairs = np.concatenate(ends, axis=1) if ends else np.zeros((2, 0), dtype=np.int64)
+        return pa.table({"a": keys.take(pa.array(pairs[0])), "b": keys.take(pa.array(pairs[1]))})
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
                     percent: int = 75) -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of ``percent`` / 100 or more.
@@ -113,10 +161,10 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
     ``component_id`` and is kept. Repeated rows and equal texts always share a
     component. Other columns of ``docs`` are ignored.
 
-    Equal shingle sets are folded into one class first, so copies cost one row. Each
-    band bucket compares its classes with its least class only; buckets that still
-    hold several components then compare what lies in different components, so no
-    link is lost although no bucket is expanded into all its pairs.
+    Equal shingle sets are folded into one class first, so copies cost one row. The
+    classes of a small band bucket are compared pair by pair. A larger bucket is cut
+    into blocks; a task compares all sets of two blocks in memory and passes on only
+    as many links as connect them, so a bucket is never expanded into its pairs.
     """
     base = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     keyed = base.withColumn("text_key", F.xxhash64("text"))
@@ -124,37 +172,34 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
         _sketch(width, BANDS, ROWS, False),
         "id long, text_key long, n_shingles long, set_key binary, bands array<long>"), "sketches")
     classes = rows.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min(F.struct("id", "text_key")).alias("one"), F.first("bands").alias("bands"))
-    banded = stored(classes.select("set_key", "one", F.explode("bands").alias("band")), "bands")
-    # every bucket of two classes or more, and its least class
-    hubs = (banded.groupBy("band").agg(F.min("set_key").alias("a"), F.max("set_key").alias("z"))
-            .where("a <> z").select("band", "a"))
-    member = stored(banded.join(hubs, "band")
-                    .select("band", "a", F.col("set_key").alias("b"), "one"), "buckets")
+        F.min(F.struct("id", "text_key")).alias("one"), F.first("bands").alias("bands"),
+        F.first("n_shingles").alias("n"))
+    banded = classes.select("set_key", "one", "n", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    member = stored(banded.join(shared, "band"), "buckets")
+
     wanted = member.select("one.id", "one.text_key").distinct()
     found = keyed.join(wanted, keyed["id"].eqNullSafe(wanted["id"])
                        & (keyed["text_key"] == wanted["text_key"]), "left_semi").select("text")
     sets = stored(found.mapInArrow(_sketch(width, BANDS, ROWS, True),
                                    "set_key binary, shingles array<long>")
                   .dropDuplicates(["set_key"]), "shingles")
-    tried = member.where("a <> b").select("a", "b").distinct()
-    links = stored(_similar(tried, sets, percent), "similar")
-    groups = components(links, "a", "b")
-    # members of one bucket that its hub did not bring together
-    at = member.join(groups, member["b"] == groups["node"], "left").select(
-        "band", "a", "b", F.coalesce("root", "b").alias("root"))
-    hub_root = at.where("a = b").select("band", F.col("root").alias("hub_root"))
-    apart = stored(at.join(hub_root, "band").where("root <> hub_root")
-                   .select("band", "b", "root"), "apart")
-    if not apart.isEmpty():
-        open_members = (at.join(apart.select("band").distinct(), "band", "left_semi")
-                        .where("a <> b").select("band", F.col("b").alias("a"),
-                                                F.col("root").alias("other")))
-        rest = (apart.join(open_members, "band").where("root <> other")
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        more = stored(_similar(rest, sets, percent), "similar")
-        if not more.isEmpty():
-            groups = components(links.union(more), "a", "b")
+
+    few = member.where(F.col("members") <= PAIRED).select("band", "set_key", "n")
+    other = few.select("band", F.col("set_key").alias("b"), F.col("n").alias("m"))
+    pairs = (few.withColumnRenamed("set_key", "a").join(other, "band")
+             .where((F.col("a") < F.col("b"))
+                    & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
+             .select("a", "b").distinct())
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("set_key"), blocks).cast("int")
+    many = (member.where(F.col("members") > PAIRED)
+            .select("band", "set_key", own.alias("i"),
+                    F.explode(F.sequence(F.lit(0), blocks - 1)).alias("j"))
+            .select("band", "set_key", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"))
+            .join(sets, "set_key")
+            .groupBy("band", "i", "j").applyInArrow(_block_links(percent), "a binary, b binary"))
+    groups = components(_similar(pairs, sets, percent).union(many), "a", "b")
     member_of = (rows.select("id", "n_shingles", "set_key")
                  .join(groups, rows["set_key"] == groups["node"], "left")
                  .select("id", "n_shingles", F.coalesce("root", "set_key").alias("root")))
