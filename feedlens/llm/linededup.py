@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A text is cut after every newline and after every sentence end, so a passage
-#: set inside a longer paragraph still consists of whole lines.
+from feedlens.llm.store import stored
+
+#: A text is cut after every newline and every sentence end, so a passage set inside
+#: a longer paragraph still consists of whole lines.
 LINE_ENDS = r"(?<=\n)|(?<=[.!?][ ])"
-#: Shorter chunks are common phrases rather than passages.
+#: Chunks of fewer words are common phrases rather than passages.
 MIN_WORDS = 10
 
 
@@ -16,70 +18,90 @@ def _lines(text: Column) -> Column:
     return F.split(text, LINE_ENDS)
 
 
-def _chunks(hashes: Column) -> Column:
-    """Spans of lines between content-defined boundaries, as (start, stop, key).
+def _spans(hashes: Column) -> Column:
+    """Chunks of lines between content-defined boundaries, as (start, stop).
 
-    A boundary stands before each line whose rolling hash, over the line and the
-    one after it, is not above that of a neighbour. It depends on the nearest lines
-    only, so text put in or taken out elsewhere moves no boundary. A chunk reaches
-    over two boundaries, hence has two lines at least and overlaps the next one.
+    A boundary stands before each line whose rolling hash, over the line and the one
+    after it, is not above that of a neighbour. It depends on the nearest lines only,
+    so text put in or taken out elsewhere moves no boundary. A chunk runs over the
+    next boundary to the one after, hence has two lines or more and overlaps the next.
     """
-    rolling = F.zip_with(hashes, F.slice(hashes, 2, F.greatest(F.size(hashes), F.lit(1))),
-                         lambda a, b: F.xxhash64(a, b))
+    rolling = F.transform(hashes, lambda x, i: F.xxhash64(x, F.get(hashes, i + 1)))
 
-    def cut(at: Column) -> Column:
-        found = F.filter(
-            F.sequence(F.lit(0), F.size(at) - 1),
-            lambda i: (i == 0) | (F.get(at, i) <= F.get(at, i - 1))
-            | (F.get(at, i) <= F.get(at, i + 1)))
-        return F.concat(found, F.array(F.size(at)))
+    def boundaries(at: Column) -> Column:
+        inner = F.filter(F.sequence(F.lit(0), F.size(at) - 1), lambda i: (
+            (i == 0) | (F.get(at, i) < F.get(at, i - 1)) | (F.get(at, i) < F.get(at, i + 1))))
+        return F.concat(inner, F.array(F.size(at)))
 
-    def spans(cuts: Column) -> Column:
+    def chunks(cuts: Column) -> Column:
         return F.transform(
             F.sequence(F.lit(0), F.greatest(F.size(cuts) - 3, F.lit(0))),
-            lambda j: F.struct(
-                F.get(cuts, j).alias("start"),
-                F.coalesce(F.get(cuts, j + 2), F.element_at(cuts, -1)).alias("stop")))
+            lambda j: F.struct(F.get(cuts, j).alias("start"),
+                               F.coalesce(F.get(cuts, j + 2), F.get(cuts, j + 1)).alias("stop")))
 
-    return spans(cut(rolling))
+    # one-element arrays hold a value that several expressions read, computed once
+    return F.flatten(F.transform(
+        F.transform(F.array(rolling), boundaries), chunks))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Take out every multi-line chunk that an earlier document already has.
 
-    Returns the columns of ``docs`` with ``text_col`` rewritten, and
-    ``removed_lines``, the number of lines taken out, one row per input row. The
-    first occurrence of a chunk stays: that of the least id, then of the least place
-    in the text. White space at line ends does not count. Null and empty texts are
-    returned as they are. Rows repeated exactly count as one document and get the
-    same text. Chunks are found by hash but only removed where their text is equal.
+    Returns one row per input row: ``record``, the whole input row as it was, ``text``,
+    its text without the chunks, and ``removed_lines``, how many lines went. The first
+    occurrence of a chunk stays: that of the least id (null first), then of the least
+    place in the text. White space at line ends does not tell chunks apart. Null and
+    empty texts are returned as they are. Rows with the same id and text count as one
+    document and get the same text. Chunks are found by their hash but removed only
+    where their text is equal.
     """
-    name, lines_name = "_text_key", "_removed"
-    keyed = docs.withColumn(name, F.xxhash64(F.col(text_col)))
-    hashes = F.transform(_lines(F.col("text")), lambda x: F.xxhash64(F.rtrim(x)))
-    text = keyed.select(F.col(id_col).alias("id"), F.col(name).alias("key"),
-                        F.col(text_col).alias("text")).where("text <> ''")
-    chunks = (text.select("id", "key", hashes.alias("h"))
-              .select("id", "key", "h", _chunks(F.col("h")).alias("spans"))
-              .select("id", "key", F.explode(F.transform("spans", lambda s: F.struct(
-                  s["start"].alias("start"), s["stop"].alias("stop"),
-                  F.xxhash64(F.slice(F.col("h"), s["start"] + 1, s["stop"] - s["start"]))
-                  .alias("chunk")))).alias("c"))
-              .select("id", "key", "c.*").where("stop - start >= 2"))
+    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record"),
+                         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                         F.xxhash64(F.col(text_col)).alias("key"))
+    lined = (source.where("text <> ''")
+             .select("id", "key", F.transform(_lines(F.col("text")), lambda x: F.xxhash64(F.rtrim(x)))
+                     .alias("h")).select("id", "key", "h", _spans(F.col("h")).alias("spans")))
+    chunks = stored(
+        lined.select("id", "key", F.explode(F.transform("spans", lambda s: F.struct(
+            s["start"].alias("start"), s["stop"].alias("stop"),
+            F.xxhash64(F.slice("h", s["start"] + 1, s["stop"] - s["start"])).alias("chunk"))))
+            .alias("c")).select("id", "key", "c.*").where("stop - start >= 2"), "chunks")
     repeated = chunks.groupBy("chunk").count().where("count > 1").select("chunk")
     places = (chunks.join(repeated, "chunk").groupBy("id", "key")
               .agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
-
-    # group the chunks by their text itself: equal hashes alone remove nothing
-    spelled = (text.join(places, text["id"].eqNullSafe(places["id"]) & (text["key"] == places["key"]))
-               .select(text["id"], text["key"], _lines(F.col("text")).alias("lines"), "spans")
-               .select("id", "key", F.explode(F.transform("spans", lambda s: F.struct(
-                   s["start"].alias("start"), s["stop"].alias("stop"),
-                   F.array_join(F.transform(
-                       F.slice(F.col("lines"), s["start"] + 1, s["stop"] - s["start"]), F.rtrim),
-                       "\n").alias("passage")))).alias("c"))
-               .select("id", "key", "c.*")
-               .where(F.size(F.split("passage", r"\s+")) >= MIN_WORDS))
+    texts = source.select("id", "key", "text")
+    spelled = stored(
+        texts.join(places, texts["id"].eqNullSafe(places["id"]) & (texts["key"] == places["key"]))
+        .select(texts["id"], texts["key"], _lines(F.col("text")).alias("lines"), "spans")
+        .select("id", "key", F.explode(F.transform("spans", lambda s: F.struct(
+            s["start"].alias("start"), s["stop"].alias("stop"),
+            F.array_join(F.transform(F.slice("lines", s["start"] + 1, s["stop"] - s["start"]),
+                                     lambda x: F.rtrim(x)), "\n").alias("passage")))).alias("c"))
+        .select("id", "key", "c.*").where(F.size(F.split("passage", r"\s+")) >= MIN_WORDS), "passages")
+    # grouped by the text itself: equal hashes alone remove nothing
     place = F.struct("id", "key", "start")
-    same = spelled.groupBy("passage").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return keyed, spelled, same, lines_name
+    first = (spelled.groupBy("passage").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .where(~F.col("first").eqNullSafe(F.col("last"))))
+    later = (spelled.join(first, "passage").where(~place.eqNullSafe(F.col("first")))
+             .groupBy("id", "key").agg(F.collect_set(F.struct("start", "stop")).alias("gone"))
+             .select(F.col("id").alias("at_id"), F.col("key").alias("at_key"), "gone"))
+    lines = _lines(F.col("text"))
+    stays = F.filter(F.transform(lines, lambda x, i: F.struct(x.alias("x"), (
+        F.exists("gone", lambda g: (i >= g["start"]) & (i < g["stop"]))).alias("out"))),
+        lambda s: ~s["out"])
+    kept = F.when(F.col("gone").isNotNull(), stays)
+    return (source.join(later, source["id"].eqNullSafe(later["at_id"])
+                        & (source["key"] == later["at_key"]), "left")
+            .select("record", "id", "text", kept.alias("kept"), "gone")
+            .select("record", "id",
+                    F.when(F.col("kept").isNull(), F.col("text"))
+                    .otherwise(F.array_join("kept.x", "")).alias("text"),
+                    F.when(F.col("kept").isNull(), 0)
+                    .otherwise(F.size(lines) - F.size("kept")).alias("removed_lines")))
+
+
+def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``documents`` table without passages repeated from earlier documents."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return remove_repeated_passages(docs, "doc_id", "text").select(
+        F.col("id").alias("doc_id"), "text", "removed_lines")
