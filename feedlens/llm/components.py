@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.store import stored
 
 
+def spanning_links(linked: np.ndarray) -> np.ndarray:
+    """A few of the links of a symmetric boolean matrix that join all it connects.
+
+    Every node is linked to itself. Returns pairs of places as a 2-row array.
+    """
+    label, ends = np.arange(len(linked)), [np.zeros((2, 0), dtype=np.int64)]
+    while True:
+        # every node takes the least label next to it, and keeps the link that brought it
+        near = np.where(linked, label[None, :], len(label))
+        best = near.argmin(axis=1) if len(label) else label
+        lower = np.flatnonzero(label[best] < label)
+        if not len(lower):
+            return np.concatenate(ends, axis=1)
+        ends.append(np.stack([lower, best[lower]]))
+        label = label[best]
+
+
 def _least_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("u").agg(F.min("v").alias("m"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.arrowtext import Words, mix, shingle_sets, slices
-from feedlens.llm.components import components
+from feedlens.llm.components import components, spanning_links
 from feedlens.llm.store import stored
 
 #: 32 bands of 4 coordinates: a pair at similarity 0.75 shares a band with
@@ -135,17 +135,7 @@ def _block_links(percent: int):
         sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
         both = common_shingles(pc.list_flatten(lists).to_numpy(), sizes)
         linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-        label, ends = np.arange(len(sizes)), []
-        while True:
-            # every set takes the least label next to it, and keeps the link that brought it
-            near = np.where(linked, label[None, :], len(label))
-            best = near.argmin(axis=1)
-            lower = np.flatnonzero(label[best] < label)
-            if not len(lower):
-                break
-            ends.append(np.stack([lower, best[lower]]))
-            label = near.min(axis=1)
-        pairs = np.concatenate(ends, axis=1) if ends else np.zeros((2, 0), dtype=np.int64)
+        pairs = spanning_links(linked)
         return pa.table({"a": keys.take(pa.array(pairs[0])), "b": keys.take(pa.array(pairs[1]))})
 
     return run
