@@ -145,8 +145,9 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
                     percent: int = 75) -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
-    Returns one row per input row: ``id``, ``n_shingles``, ``component_id`` (the least
-    id reachable over links) and ``kept`` (the row carries that id). Null or wordless
+    Returns one row per input row: ``id``, ``text_key`` (a hash of the text), ``n_shingles``,
+    ``component_id`` (the least id reachable over links), ``kept`` (the row carries that id)
+    and ``first``, true for one id and text of each group even where ids repeat. Null or wordless
     texts link with nothing; a row whose group has no id at all has a null
     ``component_id`` and is kept. Repeated rows and equal texts always share a
     component. Other columns of ``docs`` are ignored.
@@ -190,18 +191,21 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
             .join(sets, "set_key")
             .groupBy("band", "i", "j").applyInArrow(_block_links(percent), "a binary, b binary"))
     groups = components(_similar(pairs, sets, percent).union(many), "a", "b")
-    member_of = (rows.select("id", "n_shingles", "set_key")
+    member_of = (rows.select("id", "text_key", "n_shingles", "set_key")
                  .join(groups, rows["set_key"] == groups["node"], "left")
-                 .select("id", "n_shingles", F.coalesce("root", "set_key").alias("root")))
-    least = member_of.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("least"))
+                 .select("id", "text_key", "n_shingles", F.coalesce("root", "set_key").alias("root")))
+    place = F.struct(F.col("id").isNull(), "id", "text_key")
+    least = member_of.where("root IS NOT NULL").groupBy("root").agg(F.min(place).alias("least"))
+    alone = F.col("root").isNull()
     return (member_of.join(least, "root", "left")
-            .select("id", "n_shingles",
-                    F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("least"))
-                    .alias("component_id"))
+            .select("id", "text_key", "n_shingles",
+                    F.when(alone, F.col("id")).otherwise(F.col("least.id")).alias("component_id"),
+                    (alone | place.eqNullSafe(F.col("least"))).alias("first"))
             .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table over five-word shingles."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return near_duplicates(docs, "doc_id", "text").withColumnRenamed("id", "doc_id")
+    return near_duplicates(docs, "doc_id", "text").select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
