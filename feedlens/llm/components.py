@@ -12,8 +12,9 @@ from feedlens.llm.store import stored
 def spanning_links(linked: np.ndarray) -> np.ndarray:
     """A few of the links of a symmetric boolean matrix that join all it connects.
 
-    Every node is linked to itself. Returns pairs of places as a 2-row array.
+    Returns pairs of places as a 2-row array.
     """
+    linked = linked | np.eye(len(linked), dtype=bool)
     label, ends = np.arange(len(linked)), [np.zeros((2, 0), dtype=np.int64)]
     while True:
         # every node takes the least label next to it, and keeps the link that brought it
