@@ -7,7 +7,7 @@ import numpy as np
 #: Subwords with weights of their own; all others share the last row.
 ROWS = 1024
 #: Length of a context window, width of queries and keys, number of token mixtures.
-CONTEXT, WIDTH, MIXTURES = 32, 16, 32
+CONTEXT, WIDTH, MIXTURES = 16, 16, 32
 RATE = 0.02
 _SHAPES = {"query": (ROWS, WIDTH), "key": (ROWS, WIDTH), "value": (ROWS, WIDTH), "near": (CONTEXT,),
            "out": (WIDTH, MIXTURES), "gate": (ROWS, MIXTURES), "token": (MIXTURES, ROWS)}

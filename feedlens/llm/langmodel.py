@@ -22,7 +22,7 @@ from feedlens.llm.toxicity import in_fold
 SHARD_BYTES = 4 << 20
 #: Every so many-th run of words teaches the attention model; a group of so many windows
 #: is one learner, and the learners' weights are averaged.
-LESSON_SHARE, LESSON_WORDS, LEARNER_WINDOWS = 8, 128, 60_000
+LESSON_SHARE, LESSON_WORDS, LEARNER_WINDOWS = 16, 128, 60_000
 #: Weights of a word's share of the corpus and of the text so far; its spelling has the rest.
 COUNTED, REPEATED = 0.6, 0.3
 #: Weight of subword pairs against attention within the spelling.

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,10 +103,11 @@ def _hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of pairs with both vectors, the ends of those similar enough."""
     for batch in batches:
-        x, _ = _unit(batch.column("x")) if batch.num_rows else (np.zeros((0, 1)), None)
-        y, _ = _unit(batch.column("y")) if batch.num_rows else (np.zeros((0, 1)), None)
-        keep = pa.array((x * y).sum(axis=1) >= SIMILARITY)
-        yield batch.select(["a", "b"]).filter(keep)
+        lengths = pc.list_value_length(batch.column("x")).to_numpy()
+        for length in np.unique(lengths).tolist():
+            part = batch.filter(pa.array(lengths == length))
+            x, y = _unit(part.column("x"))[0], _unit(part.column("y"))[0]
+            yield part.select(["a", "b"]).filter(pa.array((x * y).sum(axis=1) >= SIMILARITY))
 
 
 def _connect_block(table: pa.Table) -> pa.Table:
