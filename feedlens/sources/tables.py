@@ -34,16 +34,17 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` in ``folder`` as a file stream.
 
-    New files named ``name.parquet`` (or below a folder of that name) are
-    picked up as they appear; ``max_files_per_trigger`` caps each micro-batch.
+    The table may be one file ``name.parquet`` or a folder of that name with part
+    files; new part files are picked up as they appear. ``max_files_per_trigger``
+    caps each micro-batch.
     """
     use_utc(spark)
     schema = schema or schemas.RAW_TABLES[name]
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # a pattern, because a stream cannot start from the path of a single file
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: T.StructType,
