@@ -67,8 +67,8 @@ def als(rank: int = 10, max_iter: int = 5, reg_param: float = 0.01, seed: int =
 
 
 def default_blocks(spark) -> int:
-    """Factor blocks per side: one per core of the cluster, within [2, 400]."""
-    return max(2, min(400, spark.sparkContext.defaultParallelism))
+    """Factor blocks per side: one per core of the cluster, at least two."""
+    return max(2, spark.sparkContext.defaultParallelism)
 
 
 def fit(train: DataFrame, model_path: str | None = None, **params) -> ALSModel:
@@ -118,6 +118,16 @@ def recommend_for(model: ALSModel, users: DataFrame, n: int = 10) -> DataFrame:
     return _flatten(model.recommendForUserSubset(users.select("userId"), n))
 
 
+def recommend_users(model: ALSModel, movies: DataFrame | None = None, n: int = 10) -> DataFrame:
+    """Top-``n`` users for each listed movie (all trained ones when None):
+    ``(movieId, rank, userId, score)``. Movies unknown to the model give no row."""
+    found = (model.recommendForAllItems(n) if movies is None
+             else model.recommendForItemSubset(movies.select("movieId").distinct(), n))
+    return found.select("movieId", F.posexplode("recommendations").alias("pos", "r")).select(
+        "movieId", (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("r.userId").alias("userId"), F.col("r.rating").alias("score"))
+
+
 def recommend_all(model: ALSModel, n: int = 10) -> DataFrame:
     return _flatten(model.recommendForAllUsers(n))
 

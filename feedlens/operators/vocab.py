@@ -154,7 +154,7 @@ def corpus_statistics(pruned: DataFrame, top: int = 5) -> DataFrame:
                                                "stddev_length", "top5")
 
 
-def pair_overlap(pruned: DataFrame) -> DataFrame:
+def pair_overlap(pruned: DataFrame, buckets: int = 64) -> DataFrame:
     """Shared and one-sided kept words for every ordered pair of distinct corpora.
 
     Rows are never paired with rows: each word is reduced to the set of corpora
@@ -170,17 +170,32 @@ def pair_overlap(pruned: DataFrame) -> DataFrame:
               .where(F.col("left") != F.col("right"))
               .groupBy("left", "right").agg(F.sum("c").alias("n_both")))
     sizes = pruned.groupBy("corpus").agg(F.count(F.lit(1)).alias("size"))
-    names = sizes.agg(F.collect_list(F.struct("corpus", "size")).alias("all"))
-    # Spread the left corpora before pairing them with every corpus, so the
-    # pairs are formed by many tasks rather than the one holding the names.
-    lefts = (names.select(F.explode("all").alias("l"), "all")
-             .repartition(F.col("l.corpus")))
-    pairs = (lefts.select("l", F.explode("all").alias("r"))
-             .where(F.col("l.corpus") != F.col("r.corpus"))
-             .select(F.col("l.corpus").alias("left"), F.col("r.corpus").alias("right"),
-                     F.col("l.size").alias("left_size"), F.col("r.size").alias("right_size")))
+    # Every left corpus goes to all buckets and every right one to its own, so the
+    # pairs are formed by many tasks and no task holds all corpora as one list.
+    lefts = sizes.select(F.col("corpus").alias("left"), F.col("size").alias("left_size"),
+                         F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
+    rights = sizes.select(F.col("corpus").alias("right"), F.col("size").alias("right_size"),
+                          F.pmod(F.hash("corpus"), F.lit(buckets)).alias("bucket"))
+    pairs = lefts.join(rights, "bucket").where(F.col("left") != F.col("right")).drop("bucket")
     joined = pairs.join(shared, ["left", "right"], "left").fillna(0, ["n_both"])
     return joined.select(
         "left", "right", F.col("n_both").cast("bigint").alias("n_both"),
         (F.col("left_size") - F.col("n_both")).cast("bigint").alias("n_left_only"),
         (F.col("right_size") - F.col("n_both")).cast("bigint").alias("n_right_only"))
+
+
+def keywords(token_rows: DataFrame, k: int = 10) -> DataFrame:
+    """Per book, the ``k`` words with the highest ``n * ln(N / d)``: ``(book_id, rank, word, n, score)``.
+
+    ``n`` counts the word in the book, ``d`` the books that have it, ``N`` all books with
+    tokens. Scores are rounded to six decimals, ties go to the first word in order, and
+    words that every book has are left out.
+    """
+    n = token_rows.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread_of = n.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    books = n.select("book_id").distinct().agg(F.count(F.lit(1)).alias("books"))
+    scored = (n.join(spread_of.crossJoin(F.broadcast(books)).where("d < books"), "word")
+              .withColumn("score", F.round(F.col("n") * F.log(F.col("books") / F.col("d")), 6)))
+    order = Window.partitionBy("book_id").orderBy(F.col("score").desc(), F.col("word"))
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("book_id", "rank", "word", "n", "score"))

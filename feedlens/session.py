@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -44,13 +45,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A small table or a handful of large rows (whole books, say) can sit in one
     input split; the expensive per-row work that follows (regex validation,
-    tokenizing) would then run in a single task. Such input is redistributed
-    and checkpointed to the shared checkpoint folder: the checkpoint keeps the
-    optimizer from pushing filters back below the redistribution, into the few
-    input tasks. Inputs that already have enough partitions pass through as
-    they are, with no shuffle and no checkpoint.
+    tokenizing) would then run in a single task. Rows pass through a one-element
+    array after the exchange, which keeps the optimizer from moving that work
+    back below it, into the few input tasks. Inputs that already have enough
+    partitions pass through as they are, with no shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target).checkpoint(eager=True)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target).select(F.explode(F.array(F.struct("*"))).alias("row")).select("row.*")
