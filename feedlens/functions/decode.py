@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from feedlens import schemas
 
@@ -182,8 +183,23 @@ def event_reject_reason(value: Column) -> Column:
 
 # --- JSON envelopes ----------------------------------------------------------
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_object(text: Column, schema: StructType) -> Column:
+    """``text`` as a struct when all of it is exactly one JSON object, else null.
+
+    The parser stops at the end of the first value. Wrapping the text as the only
+    field of an object and as the only item of an array makes it read the rest.
+    """
+    field = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")),
+                        StructType([StructField("d", schema)]), STRICT_JSON)["d"]
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT_JSON)
+    return F.when(F.size(items) == 1, field)
+
+
 def envelope_fields(data: Column) -> dict[str, Column]:
-    payload = F.from_json(data, schemas.ENVELOPE_PAYLOAD)
+    payload = json_object(data, schemas.ENVELOPE_PAYLOAD)
     line = F.replace(payload["value"], F.lit("\n"), F.lit(""))
     ev = event_fields(line)
     sent_time = parse_time(payload["timestamp"])
@@ -241,8 +257,21 @@ def decode_rating_lines(lines: DataFrame, time_col: str | None = "arrived_at"
                        [c for c in lines.columns])
 
 
+def plain_decimal(number: Column) -> Column:
+    """A number's shortest text as a plain decimal: no exponent, no zeros at the end."""
+    text = number.cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*|[-.]", ""), r"(?<=.)0+\z", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)", 1).try_cast("int")
+    large = F.when(F.length(digits) <= power + 1, F.rpad(digits, power + 1, "0")).otherwise(
+        F.concat(F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits))))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return (F.when(power.isNull(), F.regexp_replace(text, r"\.0\z", ""))
+            .otherwise(F.concat(sign, F.when(power > 0, large).otherwise(small))))
+
+
 def encode_rating(user: Column, movie: Column, rating: Column) -> Column:
-    return F.concat_ws(":", user.cast("string"), movie.cast("string"), rating.cast("string"))
+    return F.concat_ws(":", user.cast("string"), movie.cast("string"), plain_decimal(rating))
 
 
 # --- rating CSV files --------------------------------------------------------

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import decode
 from feedlens.operators import relational as rel
 from feedlens.session import new_run_dir, spread
-from feedlens.sources.sinks import write_decoded, write_lines
+from feedlens.sources.sinks import export_lines, write_decoded
 from feedlens.sources.tables import read_table
 
 
@@ -63,6 +63,37 @@ def access_top_ips(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
         .select("rank", "ip", "n", "bytes")
 
 
+def visits(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each address's requests grouped into visits, which pauses longer than the gap divide.
+
+    Requests are first folded into time slices as wide as the gap. No pause inside a slice
+    can divide a visit, so only one row per address and slice is put in order, however many
+    requests an address sends. Of several requests at one instant the least path counts.
+    """
+    gap = gap_minutes * 60_000_000
+    time, path = F.unix_micros("event_time"), F.col("path")
+    # Digits swapped for their opposites, with an end above them all, sort paths downwards.
+    down = F.concat(F.translate(F.hex(path), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+    slices = requests.groupBy("ip", F.floor(time / F.lit(gap)).alias("slice")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("bytes_sent").alias("bytes"),
+        F.min(F.struct(time.alias("t"), path)).alias("entry"),
+        F.max(F.struct(time.alias("t"), down.alias("down"), path)).alias("exit"))
+    order = Window.partitionBy("ip").orderBy("slice")
+    starts = F.coalesce(F.col("entry.t") - F.lag("exit.t").over(order) > gap, F.lit(True))
+    return (slices.withColumn("starts", starts.cast("int"))
+            .withColumn("visit", F.sum("starts").over(order)).groupBy("ip", "visit")
+            .agg(F.min("entry").alias("entry"), F.max("exit").alias("exit"),
+                 F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+            .select("ip", F.timestamp_micros("entry.t").alias("visit_start"),
+                    F.timestamp_micros("exit.t").alias("visit_end"), "n", "bytes",
+                    F.col("entry.path").alias("entry_path"), F.col("exit.path").alias("exit_path")))
+
+
+def access_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of each client address with length, traffic, entry page and exit page."""
+    return visits(valid_requests(spark, folder))
+
+
 def access_distinct_ips_approx(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of distinct addresses per UTC day and path, with exact requests."""
     return (valid_requests(spark, folder)
@@ -114,8 +145,7 @@ def access_encode_lines(spark: SparkSession, folder: str, out: str | None = None
     """Typed requests written back out as log lines in text files, one folder per feed."""
     out = out or new_run_dir(spark, "access_encode_lines") + "/lines"
     lines = valid_requests(spark, folder).select(decode.encode_request().alias("value"), "feed")
-    write_lines(lines, out, ["feed"])
-    return spark.read.text(out).select(F.col("feed").cast("int"), F.col("value").alias("line"))
+    return export_lines(lines, out, ["feed"]).select("feed", F.col("value").alias("line"))
 
 
 def joined_tally(requests: DataFrame, interval: str = "1 second",
@@ -303,3 +333,22 @@ SELECT date_trunc('hour', w) AS hour, path,
          AS join_rows,
        CAST(SUM(a + b + c) AS BIGINT) AS requests
 FROM per_interval GROUP BY ALL"""
+
+VISITS_SQL = REQUESTS_CTE + """,
+marked AS (
+  SELECT *, COALESCE(event_time - lag(event_time) OVER (PARTITION BY ip ORDER BY event_time)
+                     > INTERVAL 30 MINUTE, TRUE) AS starts
+  FROM requests
+),
+numbered AS (
+  SELECT *, SUM(CAST(starts AS INTEGER)) OVER (PARTITION BY ip ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS visit
+  FROM marked
+),
+ends AS (
+  SELECT *, min(event_time) OVER (PARTITION BY ip, visit) AS s, max(event_time) OVER (PARTITION BY ip, visit) AS e
+  FROM numbered
+)
+SELECT ip, s AS visit_start, e AS visit_end, COUNT(*) AS n, CAST(SUM(bytes_sent) AS BIGINT) AS bytes,
+       min(path) FILTER (WHERE event_time = s) AS entry_path,
+       min(path) FILTER (WHERE event_time = e) AS exit_path
+FROM ends GROUP BY ip, visit, s, e"""

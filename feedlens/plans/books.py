@@ -29,6 +29,11 @@ def _tokens(spark, folder, corpora=None):
     return vocab.corpus_tokens(vocab.corpus_lines(_books(spark, folder, corpora)))
 
 
+def _tokens_once(spark, folder):
+    """Tokens of every book, one row of each repeated book."""
+    return vocab.corpus_tokens(vocab.corpus_lines(_books(spark, folder).dropDuplicates(["book_id"])))
+
+
 def _frequency(spark, folder, corpora=None):
     return vocab.word_frequency(_tokens(spark, folder, corpora))
 
@@ -153,18 +158,21 @@ def vocab_topk_combined(spark: SparkSession, folder: str, k: int = 8, left: str
 def vocab_intersect(spark: SparkSession, folder: str, left: str = LEFT_CORPUS,
                     right: str = RIGHT_CORPUS) -> DataFrame:
     """Distinct words present in both corpora's unpruned token lists (INTERSECT)."""
-    tok = _tokens(spark, folder, [left, right])
-    return (tok.where(F.col("corpus") == left).select("word")
-            .intersect(tok.where(F.col("corpus") == right).select("word")))
+    return (_tokens(spark, folder, [left, right]).groupBy("word")
+            .agg(F.bool_or(F.col("corpus") == left).alias("in_left"),
+                 F.bool_or(F.col("corpus") == right).alias("in_right"))
+            .where("in_left AND in_right").select("word"))
 
 
 def vocab_union_all(spark: SparkSession, folder: str, left: str = LEFT_CORPUS,
                     right: str = RIGHT_CORPUS) -> DataFrame:
     """Both corpora's frequency tables stacked, every row kept (UNION ALL)."""
-    freq = _frequency(spark, folder, [left, right])
-    return (freq.where(F.col("corpus") == left)
-            .unionByName(freq.where(F.col("corpus") == right))
-            .select("corpus", "word", "n"))
+    return _frequency(spark, folder, [left, right]).select("corpus", "word", "n")
+
+
+def book_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each book apart from all others, best first."""
+    return vocab.keywords(_tokens_once(spark, folder), k)
 
 
 def corpus_pair_overlap(spark: SparkSession, folder: str, k: int = PRUNE_K) -> DataFrame:
@@ -330,3 +338,13 @@ SELECT x.corpus AS "left", y.corpus AS "right",
        CAST(y.size - COALESCE(s.n_both, 0) AS BIGINT) AS n_right_only
 FROM sizes x JOIN sizes y ON x.corpus <> y.corpus
 LEFT JOIN shared s ON s.l = x.corpus AND s.r = y.corpus"""
+
+KEYWORDS_SQL = TOKENS_CTE.replace("FROM books", "FROM (SELECT DISTINCT ON (book_id) * FROM books)") + """,
+uses AS (SELECT book_id, word, COUNT(*) AS n FROM tokens GROUP BY ALL),
+spreads AS (SELECT word, COUNT(*) AS d, (SELECT COUNT(DISTINCT book_id) FROM uses) AS books FROM uses GROUP BY word),
+scored AS (
+  SELECT book_id, word, n, round(n * ln(books / d), 6) AS score
+  FROM uses JOIN spreads USING (word) WHERE d < books
+)
+SELECT book_id, row_number() OVER (PARTITION BY book_id ORDER BY score DESC, word) AS rank, word, n, score
+FROM scored QUALIFY rank <= 10"""

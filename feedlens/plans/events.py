@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import decode
 from feedlens.session import new_run_dir, spread
-from feedlens.sources.sinks import write_decoded, write_lines
+from feedlens.sources.sinks import export_lines, write_decoded
 from feedlens.sources.tables import read_table
 
 
@@ -37,8 +37,7 @@ def event_encode_lines(spark: SparkSession, folder: str, out: str | None = None)
     out = out or new_run_dir(spark, "event_encode_lines") + "/lines"
     lines = valid_events(spark, folder).select(
         decode.encode_event(F.col("event_time"), F.col("event")).alias("value"), "feed")
-    write_lines(lines, out, ["feed"])
-    return spark.read.text(out).select(F.col("feed").cast("int"), F.col("value").alias("line"))
+    return export_lines(lines, out, ["feed"]).select("feed", F.col("value").alias("line"))
 
 
 EVENTS_CTE = """

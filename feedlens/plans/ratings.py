@@ -10,7 +10,7 @@ from feedlens.functions import decode
 from feedlens.operators import recommend as rec
 from feedlens.operators import relational as rel
 from feedlens.session import new_run_dir, spread
-from feedlens.sources.sinks import write_csv, write_decoded, write_rejects
+from feedlens.sources.sinks import export_lines, write_csv, write_decoded, write_rejects
 from feedlens.sources.tables import read_table
 
 RATING_COLS = ["userId", "movieId", "rating", "timestamp"]
@@ -44,6 +44,22 @@ def complete_file_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return rec.complete_ratings(typed_ratings(spark, folder))
 
 
+def timed_file_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete file ratings with ``rated_at``, null where the time is not epoch seconds."""
+    seconds = F.when(F.col("timestamp").rlike(r"\A[0-9]{1,11}([.][0-9]{1,6})?\z"), F.col("timestamp"))
+    return complete_file_ratings(spark, folder).select(
+        "userId", "movieId", "rating",
+        F.timestamp_micros((seconds.cast("decimal(18,6)") * 1_000_000).cast("bigint")).alias("rated_at"))
+
+
+def rating_encode_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stored ratings written out as lines of the live feed, in text files."""
+    out = out or new_run_dir(spark, "rating_encode_lines") + "/lines"
+    lines = complete_file_ratings(spark, folder).select(
+        decode.encode_rating(F.col("userId"), F.col("movieId"), F.col("rating")).alias("value"))
+    return export_lines(lines, out).select(F.col("value").alias("line"))
+
+
 def rating_csv_scan(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ratings read with the declared schema, and a rejects table of malformed lines,
     stored in one pass below ``out`` (partition ``valid=false`` holds the rejects)."""
@@ -105,7 +121,7 @@ def ratings_csv_export(spark: SparkSession, folder: str, out: str | None = None)
     data = typed_ratings(spark, folder).select(*RATING_COLS)
     write_csv(data, out)
     return (spark.read.schema(schemas.RATING).option("header", "false")
-            .option("mode", "FAILFAST").csv(out))
+            .option("lineSep", "\n").option("multiLine", "true").option("mode", "FAILFAST").csv(out))
 
 
 def _movies(spark, folder):
@@ -270,3 +286,7 @@ means AS (SELECT movieId, AVG(rating) AS prediction FROM train GROUP BY movieId)
 SELECT COUNT(*) AS n_scored, sqrt(AVG(power(CAST(t.rating AS DOUBLE) - m.prediction, 2))) AS rmse
 FROM test t JOIN means m ON t.movieId = m.movieId
 WHERE t.userId IN (SELECT userId FROM train)"""
+
+ENCODE_LINES_SQL = RATING_FILES_CTE + """
+SELECT userId || ':' || movieId || ':' || regexp_replace(CAST(rating AS VARCHAR), '[.]0$', '') AS line
+FROM complete"""

@@ -27,6 +27,32 @@ def als_train_evaluate(spark: SparkSession, folder: str, run_dir: str | None = N
     return rec.evaluate(train, test, model)
 
 
+def als_model_selection(spark: SparkSession, folder: str, ranks: tuple[int, ...] = (5, 10, 20),
+                        regs: tuple[float, ...] = (0.01, 0.1)) -> DataFrame:
+    """Validation error of every rank and regularisation, and the test error of the best.
+
+    Candidates learn from 60 % of the ratings and are compared on 20 %. The best is fitted
+    again on both, saved, and only then measured on the rest.
+    """
+    run_dir = new_run_dir(spark, "als_model_selection")
+    bucket = rec.split_bucket(F.col("userId"), F.col("movieId"))
+    part = F.when(bucket < 60, "fit").when(bucket < 80, "validate").otherwise("test")
+    (complete_file_ratings(spark, folder).select("userId", "movieId", "rating", part.alias("part"))
+     .write.partitionBy("part").parquet(f"{run_dir}/ratings"))
+    stored = spark.read.parquet(f"{run_dir}/ratings")
+    fitting, validation, test = (stored.where(F.col("part") == p).drop("part") for p in ("fit", "validate", "test"))
+    tried = []
+    for rank in sorted(ranks):
+        for reg in sorted(regs):
+            scored = rec.predictions(rec.fit(fitting, rank=rank, reg_param=reg), validation)
+            tried.append((rank, reg, *rec.rmse(scored).first()))
+    best = min(tried, key=lambda t: (t[3] is None, t[3] or 0.0, t[0], t[1]))
+    model = rec.fit(stored.where("part <> 'test'"), f"{run_dir}/model", rank=best[0], reg_param=best[1])
+    error = rec.rmse(rec.predictions(model, test)).first()["rmse"]
+    return spark.createDataFrame([(*t, t is best, error if t is best else None) for t in tried],
+                                 "rank int, reg double, n_scored long, rmse double, chosen boolean, test_rmse double")
+
+
 def als_factors(spark: SparkSession, folder: str) -> DataFrame:
     train, _ = _split(spark, folder)
     return rec.factors(rec.fit(train))
@@ -56,6 +82,16 @@ def als_recommend_all(spark: SparkSession, folder: str, n: int = 10) -> DataFram
     return rec.recommend_all(rec.fit(train), n)
 
 
+def als_recommend_users_for_movies(spark: SparkSession, folder: str, movies: DataFrame | None = None,
+                                   n: int = 10) -> DataFrame:
+    """The ``n`` users expected to like each movie most, to choose whom to tell about it.
+
+    ``movies`` has a ``movieId`` column; None serves every movie in training.
+    """
+    train, _ = _split(spark, folder)
+    return rec.recommend_users(rec.fit(train), movies, n)
+
+
 def als_refit_append(spark: SparkSession, folder: str, run_dir: str | None = None
                      ) -> DataFrame:
     """Store the file ratings, append the live-feed ratings, refit and evaluate."""

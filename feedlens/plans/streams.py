@@ -16,11 +16,12 @@ from feedlens.functions import decode
 from feedlens.plans.access import REQUESTS_CTE, tally_term
 from feedlens.plans.envelopes import ENVELOPES_CTE
 from feedlens.plans.events import EVENTS_CTE
-from feedlens.plans.ratings import RATING_FILES_CTE, complete_file_ratings
+from feedlens.plans.ratings import RATING_FILES_CTE, complete_file_ratings, timed_file_ratings
 from feedlens.session import new_run_dir
 from feedlens.sources.sinks import latest_per_key, latest_snapshot, write_snapshot
 from feedlens.sources.tables import read_table, stream_table
 from feedlens.streaming import counts, runner
+from feedlens.streaming.current import current_ratings, keep_current
 from feedlens.streaming.refit import continual_refit
 from feedlens.streaming.state import keyed_state
 
@@ -40,9 +41,12 @@ def running_event_counts_job(source: DataFrame, interval: str, checkpoint: str,
 def two_feed_totals_job(feed1: DataFrame, feed2: DataFrame, interval: str, checkpoint: str,
                         out: str):
     """Left join of feed 1's running counts with feed 2's, with a null-skipping total."""
-    e1 = decode.decode_events(feed1)[0]
-    e2 = decode.decode_events(feed2)[0]
-    agg = counts.two_feed_counts(e1, e2, "event")
+    return tagged_feed_totals_job(counts.tag_and_union({1: feed1, 2: feed2}), interval, checkpoint, out)
+
+
+def tagged_feed_totals_job(lines: DataFrame, interval: str, checkpoint: str, out: str):
+    """The same for one source that carries both feeds, told apart by its ``feed`` column."""
+    agg = counts.two_feed_counts(decode.decode_events(lines)[0], "event")
     return counts.snapshot_each_batch(
         agg, out, checkpoint, interval, post=lambda b: counts.left_joined_totals(b, "event"))
 
@@ -61,14 +65,15 @@ def request_counts_job(feeds: list[DataFrame], key: str, interval: str, out: str
 
 def joined_request_counts_job(feeds: list[DataFrame], key: str, interval: str, out: str,
                               checkpoint: str, window: str = "1 second",
-                              delay: str = "0 seconds", strict_paths: bool = True):
+                              delay: str = "10 seconds", strict_paths: bool = True):
     """The legacy three-feed join tally per ``key``, kept up to date on live feeds.
 
     Per-feed request counts are kept per (``window``, key) until the watermark
     closes the window; each closed window's tally,
     ``a * max(b,1) * max(c,1) * (2 if b > 0 else 1)``, is folded per key and
     stored under its batch id. The running tally is the sum over stored batches
-    (``joined_tally_so_far``). No joined rows are ever built.
+    (``joined_tally_so_far``). No joined rows are ever built. Rows that come more than
+    ``delay`` after newer ones may be too late for their window.
     """
     tagged = counts.tag_and_union(dict(enumerate(feeds, start=1)), "_feed")
     requests = decode.decode_requests(tagged.drop("feed").withColumnRenamed("_feed", "feed"),
@@ -120,15 +125,16 @@ def envelope_counts_job(records: DataFrame, interval: str, bucket: str,
 
     ``bucket`` is any Hadoop URI the executors can write (``s3a://…``,
     ``hdfs://…``, a shared folder); every partition is written by its executor.
+    Returns the two running queries, counts first, so that both can be watched and stopped.
     """
     checkpoint = checkpoint or f"{bucket}/_checkpoints"
     parsed = decode.parse_envelopes(records)
     rejects = parsed.where(~F.col("valid")).select("shard_id", "sequence_number", "data")
-    counts.append_rows(rejects, f"{bucket}/rejects", f"{checkpoint}/rejects", interval)
+    quarantine = counts.append_rows(rejects, f"{bucket}/rejects", f"{checkpoint}/rejects", interval)
     good = parsed.where(F.col("valid")).select("event")
-    return counts.snapshot_each_batch(counts.running_counts(good, "event"),
-                                      f"{bucket}/snapshots", f"{checkpoint}/counts", interval,
-                                      skip_empty=True)
+    counted = counts.snapshot_each_batch(counts.running_counts(good, "event"), f"{bucket}/snapshots",
+                                         f"{checkpoint}/counts", interval, skip_empty=True)
+    return counted, quarantine
 
 
 def envelope_counts_from_stream(spark: SparkSession, stream_name: str, region: str,
@@ -153,19 +159,15 @@ def event_interval_counts(spark: SparkSession, folder: str, interval: str = "1 s
     """Valid events per type in each tumbling interval of arrival time (both feeds)."""
     run = new_run_dir(spark, "event_interval_counts")
     events = decode.decode_events(stream_table(spark, folder, "event_lines"))[0]
-    agg = counts.interval_counts(events, "arrived_at", "event", interval)
-    with runner.state_partitions(spark):
-        counts.updates_each_batch(agg, f"{run}/updates", f"{run}/checkpoint")
-    return latest_per_key(spark, f"{run}/updates", ["window_start", "event"]).select(
-        "window_start", "window_end", "event", "n")
+    counts.window_parts_each_batch(events, "arrived_at", ["event"], f"{run}/parts", f"{run}/checkpoint", interval)
+    return counts.window_totals(spark, f"{run}/parts", ["event"])
 
 
 def event_two_feed_totals(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "event_two_feed_totals")
     lines = stream_table(spark, folder, "event_lines")
     with runner.state_partitions(spark):
-        two_feed_totals_job(lines.where(F.col("feed") == 1), lines.where(F.col("feed") == 2),
-                            AVAILABLE_NOW, f"{run}/checkpoint", f"{run}/snapshots")
+        tagged_feed_totals_job(lines, AVAILABLE_NOW, f"{run}/checkpoint", f"{run}/snapshots")
     return latest_snapshot(spark, f"{run}/snapshots")
 
 
@@ -182,10 +184,9 @@ def event_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_request_counts(spark: SparkSession, folder: str, key: str = "path") -> DataFrame:
     run = new_run_dir(spark, "access_request_counts")
-    feeds = [stream_table(spark, folder, "access_lines").where(F.col("feed") == n)
-             for n in (1, 2, 3)]
+    lines = stream_table(spark, folder, "access_lines").where(F.col("feed").isin(1, 2, 3))
     with runner.state_partitions(spark):
-        request_counts_job(feeds, key, AVAILABLE_NOW, f"{run}/snapshots", f"{run}/checkpoint")
+        request_counts_job([lines], key, AVAILABLE_NOW, f"{run}/snapshots", f"{run}/checkpoint")
     return latest_snapshot(spark, f"{run}/snapshots").select(
         F.col(key).cast("string").alias(key), "n")
 
@@ -212,15 +213,33 @@ def rating_sliding_windows(spark: SparkSession, folder: str, length: str = "4 se
     """Live ratings per overlapping window of arrival time, with their mean rating."""
     run = new_run_dir(spark, "rating_sliding_windows")
     rated = decode.decode_rating_lines(stream_table(spark, folder, "rating_lines"))[0]
-    agg = counts.interval_counts(rated, "rated_at", None, length, slide,
-                                 extra=[F.avg("rating").alias("mean_rating")])
-    with runner.state_partitions(spark):
-        counts.updates_each_batch(agg, f"{run}/updates", f"{run}/checkpoint")
-    return latest_per_key(spark, f"{run}/updates", ["window_start"]).select(
-        "window_start", "window_end", "n", "mean_rating")
+    counts.window_parts_each_batch(rated, "rated_at", [], f"{run}/parts", f"{run}/checkpoint", length, slide,
+                                   sums={"rating_sum": "rating"})
+    return counts.window_totals(spark, f"{run}/parts", []).select(
+        "window_start", "window_end", "n", (F.col("rating_sum") / F.col("n")).alias("mean_rating"))
+
+
+def ratings_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's current rating of every movie, the stored ones kept up to date from the live feed."""
+    run = new_run_dir(spark, "ratings_current")
+    live = decode.decode_rating_lines(stream_table(spark, folder, "rating_lines"))[0]
+    keep_current(live, timed_file_ratings(spark, folder), f"{run}/ratings", f"{run}/checkpoint")
+    return current_ratings(spark, f"{run}/ratings")
 
 
 # --- the final results in plain SQL (DuckDB dialect) --------------------------
+RATINGS_CURRENT_SQL = RATING_FILES_CTE + """,
+stamped AS (
+  SELECT userId, movieId, rating,
+         CASE WHEN regexp_full_match("timestamp", '[0-9]{1,11}([.][0-9]{1,6})?')
+              THEN make_timestamp(CAST(CAST("timestamp" AS DECIMAL(30, 6)) * 1000000 AS BIGINT)) END AS rated_at
+  FROM typed WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL
+  UNION ALL SELECT userId, movieId, rating, rated_at FROM live
+)
+SELECT userId, movieId, rating, rated_at FROM stamped
+QUALIFY row_number() OVER (PARTITION BY userId, movieId
+                           ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1"""
+
 EVENT_RUNNING_COUNTS_SQL = EVENTS_CTE + """
 SELECT event, COUNT(*) AS n FROM valid GROUP BY event"""
 

@@ -45,19 +45,21 @@ def write_snapshot(batch: DataFrame, batch_id: int, folder: str, fmt: str = "par
     if skip_empty and batch.isEmpty():
         return False
     batch.write.mode("overwrite").format(fmt).save(f"{folder}/batch_id={batch_id}")
-    # then record it as the latest complete snapshot (a one-row table)
-    batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long") \
-        .write.mode("overwrite").parquet(f"{folder}/_latest")
+    # then record it as complete; every batch has a pointer of its own, so readers
+    # never meet a moment without one
+    batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{folder}/_complete/{batch_id}")
     return True
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the latest complete snapshot written below ``folder``.
 
-    The batch id comes from the one-row ``_latest`` marker written after each
-    snapshot, so finding it does not touch the (possibly many) snapshots.
+    The batch id comes from the one-row markers written after each snapshot, so
+    finding it does not touch the (possibly many) snapshots.
     """
-    last = spark.read.parquet(f"{folder}/_latest").first()["batch_id"]
+    last = (spark.read.schema("batch_id long").parquet(f"{folder}/_complete/*")
+            .agg(F.max("batch_id")).first()[0])
     return spark.read.parquet(f"{folder}/batch_id={last}")
 
 
@@ -71,20 +73,33 @@ def latest_per_key(spark: SparkSession, folder: str, keys: list[str]) -> DataFra
 
 
 def write_lines(lines: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a one-string-column table (plus partition columns) as text files."""
-    writer = lines.write.mode("overwrite")
+    """Write a one-string-column table (plus partition columns) as text files, LF after each row."""
+    writer = lines.write.mode("overwrite").option("lineSep", "\n")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
     return path
 
 
+def export_lines(lines: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write lines as text files below ``path/text`` and return them, one row per line.
+
+    The encoded rows are stored once as a table and the text files written from
+    it. The table is what is returned: a text file cannot tell an LF inside a
+    line from the end of the line.
+    """
+    lines.write.mode("overwrite").parquet(f"{path}/rows")
+    rows = lines.sparkSession.read.schema(lines.schema).parquet(f"{path}/rows")
+    write_lines(rows, f"{path}/text", partition_by)
+    return rows
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False) -> str:
     """Headerless (by default) CSV export; nulls become empty fields and text keeps
     its leading and trailing spaces, so the files read back to the same values."""
     (df.write.mode("overwrite").option("header", str(header).lower())
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+     .option("lineSep", "\n").csv(path))
     return path
 
 

@@ -7,7 +7,7 @@ instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.relational import broadcast_if_small
@@ -37,10 +37,9 @@ def snapshot_each_batch(agg: DataFrame, out: str, checkpoint: str,
 
 def updates_each_batch(agg: DataFrame, out: str, checkpoint: str,
                        trigger: str = runner.AVAILABLE_NOW):
-    """Run a windowed aggregate in update mode, storing each batch's changed rows.
+    """Run an aggregate in update mode, storing each batch's changed rows.
 
-    With a watermark, closed windows leave the state store; the stored output
-    holds, per key, its latest count in the latest batch that changed it
+    The stored output holds, per key, its latest value in the latest batch that changed it
     (``feedlens.sources.sinks.latest_per_key`` reads that back).
     """
     def write(batch: DataFrame, batch_id: int):
@@ -57,23 +56,31 @@ def append_rows(rows: DataFrame, out: str, checkpoint: str,
                       checkpoint, trigger)
 
 
-def interval_counts(stream: DataFrame, time_col: str, key: str, interval: str = "1 second",
-                    slide: str | None = None, delay: str = "10 seconds",
-                    extra: list | None = None) -> DataFrame:
-    """Rows per key in each tumbling (or, with ``slide``, sliding) window of ``time_col``.
+def window_parts_each_batch(stream: DataFrame, time_col: str, keys: list[str], out: str, checkpoint: str,
+                            interval: str = "1 second", slide: str | None = None,
+                            sums: dict[str, str] | None = None, trigger: str = runner.AVAILABLE_NOW):
+    """Count a stream's rows per key in tumbling (or, with ``slide``, sliding) windows.
 
-    The watermark ``delay`` bounds the state: once the watermark passes a
-    window's end the window leaves the state store. Rows within the delay are
-    always counted; rows later than it may be dropped.
+    Each batch stores the counts of its own rows, and sums of the columns in ``sums``
+    (new name to column), under its batch id. ``window_totals`` adds them up. Late rows
+    count however late they come, no state is kept, and a replayed batch replaces its part.
     """
     window = F.window(time_col, interval, slide) if slide else F.window(time_col, interval)
-    keys = [window.alias("w")] + ([F.col(key)] if key else [])
-    agg = (stream.withWatermark(time_col, delay).groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("n"), *(extra or [])))
-    return agg.select(F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"),
-                      *([key] if key else []), "n", *[c for c in agg.columns
-                                                      if c not in ("w", key, "n")])
+    totals = [F.sum(column).alias(name) for name, column in (sums or {}).items()]
+
+    def write(batch: DataFrame, batch_id: int):
+        parts = batch.groupBy(window.alias("w"), *keys).agg(F.count(F.lit(1)).alias("n"), *totals)
+        write_snapshot(parts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                    *keys, "n", *(sums or {})), batch_id, out)
+
+    return runner.run(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def window_totals(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The windows stored so far by ``window_parts_each_batch``, all batches added up."""
+    parts = spark.read.parquet(out).drop("batch_id")
+    by = ["window_start", "window_end", *keys]
+    return parts.groupBy(*by).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in by])
 
 
 def tag_and_union(feeds: dict[int, DataFrame], tag: str = "feed") -> DataFrame:
@@ -85,15 +92,14 @@ def tag_and_union(feeds: dict[int, DataFrame], tag: str = "feed") -> DataFrame:
     return out
 
 
-def two_feed_counts(feed1: DataFrame, feed2: DataFrame, key: str) -> DataFrame:
-    """Both feeds' running counts per key from one aggregate over their union.
+def two_feed_counts(rows: DataFrame, key: str, tag: str = "feed") -> DataFrame:
+    """Running counts per key of feeds 1 and 2, told apart by ``tag``.
 
     Joining two running aggregates is not possible on streams; counting both
     sides in a single aggregate gives the same numbers with one state store.
     """
-    both = tag_and_union({1: feed1.select(key), 2: feed2.select(key)}, "_feed")
-    return both.groupBy(key).agg(F.count_if(F.col("_feed") == 1).alias("n1"),
-                                 F.count_if(F.col("_feed") == 2).alias("n2"))
+    return rows.groupBy(key).agg(F.count_if(F.col(tag) == 1).alias("n1"),
+                                 F.count_if(F.col(tag) == 2).alias("n2"))
 
 
 def left_joined_totals(counts: DataFrame, key: str) -> DataFrame:

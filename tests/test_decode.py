@@ -145,3 +145,20 @@ def test_envelope_round_trip_and_unique_ids(spark):
     assert len({r.id for r in rows}) == 3
     assert all((r.event_time, r.event, r.sent_time) ==
                (dt.datetime(2024, 1, 1, 0, 0, 7, 5), "play", T0) for r in rows)
+
+
+def test_only_one_whole_json_object_is_an_envelope(spark):
+    # Payloads made up for the test.
+    good = '{"value": "2024-01-01 00:00:00;play\\n", "timestamp": "2024-01-01 00:00:01"}'
+    bad = [good + " x", good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", good + "}",
+           good[:-1] + ', "n": NaN}', good[:-1], good + ',"x":1', "", "null", "5", None]
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate([good, " " + good + "\n", *bad])], "i int, data string")
+    valid = {r.i for r in decode.parse_envelopes(rows).where("valid").collect()}
+    assert valid == {0, 1}
+
+
+def test_ratings_are_written_as_shortest_plain_decimals(spark):
+    rows = spark.createDataFrame([(4.0,), (3.5,), (0.5,), (-2.0,), (1e10,), (1.25e8,), (12345678.0,), (1.5e-5,), (0.0,)],
+                                 "r float")
+    got = [r.t for r in rows.select(decode.plain_decimal(F.col("r")).alias("t")).collect()]
+    assert got == ["4", "3.5", "0.5", "-2", "10000000000", "125000000", "12345678", "0.000015", "0"]

@@ -31,6 +31,7 @@ PAIRS = [
     (books.vocab_intersect, books.VOCAB_INTERSECT_SQL),
     (books.vocab_union_all, books.VOCAB_UNION_ALL_SQL),
     (books.corpus_pair_overlap, books.PAIR_OVERLAP_SQL),
+    (books.book_keywords, books.KEYWORDS_SQL),
     (events.event_decode, events.EVENT_DECODE_SQL),
     (events.event_time_hourly_counts, events.EVENT_HOURLY_SQL),
     (events.event_encode_lines, events.EVENT_ENCODE_SQL),
@@ -47,6 +48,7 @@ PAIRS = [
     (access.access_joined_counts, access.JOINED_COUNTS_SQL),
     (access.access_rejects_by_reason, access.REJECTS_BY_REASON_SQL),
     (access.access_path_join_summary, access.PATH_JOIN_SUMMARY_SQL),
+    (access.access_visits, access.VISITS_SQL),
     (events.event_rejects_by_reason, events.EVENT_REJECTS_BY_REASON_SQL),
     (envelopes.envelope_decode, envelopes.ENVELOPE_DECODE_SQL),
     (envelopes.envelope_redeliveries, envelopes.REDELIVERIES_SQL),
@@ -57,6 +59,7 @@ PAIRS = [
     (ratings.ratings_split, ratings.RATINGS_SPLIT_SQL),
     (ratings.rating_users_distinct, ratings.USERS_DISTINCT_SQL),
     (ratings.ratings_csv_export, ratings.CSV_EXPORT_SQL),
+    (ratings.rating_encode_lines, ratings.ENCODE_LINES_SQL),
     (ratings.ratings_with_titles, ratings.WITH_TITLES_SQL),
     (ratings.movies_rating_gaps, ratings.RATING_GAPS_SQL),
     (ratings.movie_rating_summary, ratings.MOVIE_SUMMARY_SQL),
@@ -71,6 +74,7 @@ PAIRS = [
     (streams.envelope_event_counts, streams.ENVELOPE_EVENT_COUNTS_SQL),
     (streams.envelope_dedup_counts, streams.ENVELOPE_DEDUP_COUNTS_SQL),
     (streams.rating_sliding_windows, streams.RATING_SLIDING_WINDOWS_SQL),
+    (streams.ratings_current, streams.RATINGS_CURRENT_SQL),
     (streams.stream_als_refit, streams.STREAM_ALS_REFIT_SQL),
 ]
 

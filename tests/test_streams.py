@@ -14,6 +14,7 @@ from feedlens.sources.replay import stage_in_slices
 from feedlens.sources.sinks import latest_per_key, latest_snapshot
 from feedlens.sources.tables import read_table, stream_folder
 from feedlens.streaming import counts
+from feedlens.streaming.current import current_ratings, keep_current
 from feedlens.streaming.joins import interval_left_join
 from feedlens.streaming.runner import AVAILABLE_NOW
 from feedlens.streaming.state import keyed_state
@@ -90,11 +91,9 @@ def test_sliding_window_memberships(spark, scratch):
     append_file(spark, f"{scratch}/in", rows, schemas.RATING_LINES)
     rated = decode.decode_rating_lines(stream_folder(spark, f"{scratch}/in",
                                                      schemas.RATING_LINES))[0]
-    agg = counts.interval_counts(rated, "rated_at", None, "4 seconds", "2 seconds",
-                                 extra=[F.avg("rating").alias("mean_rating")])
-    counts.updates_each_batch(agg, f"{scratch}/out", f"{scratch}/cp")
+    counts.window_parts_each_batch(rated, "rated_at", [], f"{scratch}/out", f"{scratch}/cp", "4 seconds", "2 seconds")
     got = sorted((r.window_start.second if r.window_start >= T0 else -2, r.n)
-                 for r in latest_per_key(spark, f"{scratch}/out", ["window_start"]).collect())
+                 for r in counts.window_totals(spark, f"{scratch}/out", []).collect())
     assert got == [(-2, 1), (0, 2), (2, 2), (4, 1)]
 
 
@@ -222,26 +221,37 @@ def test_compact_sides(spark):
     assert got == [[1, 3], []]
 
 
-def test_interval_counts_keep_rows_within_the_watermark_delay(spark, scratch):
+def test_interval_counts_keep_rows_however_late(spark, scratch):
     feed = f"{scratch}/feed"
+    for start in (300, 200, 100, 0):
+        append_file(spark, feed, event_rows(["a", "b", "a"], start))
+    append_file(spark, feed, event_rows(["a"], 300))
+    events = decode.decode_events(stream_folder(spark, feed, schemas.EVENT_LINES, 1))[0]
+    counts.window_parts_each_batch(events, "arrived_at", ["event"], f"{scratch}/out", f"{scratch}/cp", "10 seconds")
+    assert len(glob.glob(f"{scratch}/out/batch_id=*")) == 5
+    got = {((r.window_start - T0).seconds, r.event): r.n
+           for r in counts.window_totals(spark, f"{scratch}/out", ["event"]).collect()}
+    assert got == {(0, "a"): 2, (0, "b"): 1, (100, "a"): 2, (100, "b"): 1,
+                   (200, "a"): 2, (200, "b"): 1, (300, "a"): 3, (300, "b"): 1}
 
-    def line(arrival_s, event):
-        t = T0 + dt.timedelta(seconds=arrival_s)
-        return (1, t, t.strftime("%Y-%m-%d %H:%M:%S") + ";" + event)
 
-    append_file(spark, feed, [line(100, "a"), line(100, "a"), line(130, "b")])
-    # next file: one row 5 s behind the newest arrival (within the 10 s delay) and
-    # one 40 s behind (beyond it: Spark may or may not still count it)
-    append_file(spark, feed, [line(125, "ok"), line(90, "late")])
-    events = decode.decode_events(stream_folder(spark, feed, schemas.EVENT_LINES, 1))[0]
-    agg = counts.interval_counts(events, "arrived_at", "event", "1 second", delay="10 seconds")
-    counts.updates_each_batch(agg, f"{scratch}/out", f"{scratch}/cp")
-    got = {(r.window_start, r.event): r.n
-           for r in latest_per_key(spark, f"{scratch}/out", ["window_start", "event"]).collect()}
-    got.pop((T0 + dt.timedelta(seconds=90), "late"), None)
-    assert got == {(T0 + dt.timedelta(seconds=100), "a"): 2,
-                   (T0 + dt.timedelta(seconds=130), "b"): 1,
-                   (T0 + dt.timedelta(seconds=125), "ok"): 1}
+def test_current_ratings_across_batches_and_a_restart(spark, scratch):
+    def rate(*rows):
+        append_file(spark, f"{scratch}/feed", [(T0 + dt.timedelta(seconds=s), line) for s, line in rows],
+                    schemas.RATING_LINES)
+
+    start = spark.createDataFrame([(1, 1, 2.0, None), (1, 2, 3.0, T0 + dt.timedelta(seconds=50))],
+                                  "userId int, movieId int, rating float, rated_at timestamp")
+
+    def run():
+        live = decode.decode_rating_lines(stream_folder(spark, f"{scratch}/feed", schemas.RATING_LINES, 1))[0]
+        keep_current(live, start, f"{scratch}/table", f"{scratch}/cp")
+        return sorted((r.userId, r.movieId, r.rating) for r in current_ratings(spark, f"{scratch}/table").collect())
+
+    rate((10, "1:1:1"), (10, "1:2:5"), (10, "1:1:0.5"))
+    assert run() == [(1, 1, 1.0), (1, 2, 3.0)]
+    rate((5, "1:1:4"), (60, "1:2:4.5"), (1, "2:2:4"))
+    assert run() == [(1, 1, 1.0), (1, 2, 4.5), (2, 2, 4.0)]
 
 
 def test_empty_snapshots_are_skipped_when_asked(spark, scratch):
