@@ -23,8 +23,11 @@ SHARD_BYTES = 4 << 20
 #: Every so many-th run of words teaches the attention model; a group of so many windows
 #: is one learner, and the learners' weights are averaged.
 LESSON_SHARE, LESSON_WORDS, LEARNER_WINDOWS = 16, 128, 60_000
-#: Weights of a word's share of the corpus and of the text so far; its spelling has the rest.
-COUNTED, REPEATED = 0.6, 0.3
+#: Ways to mix a word's chances: the weight of what followed the same word before in the text,
+#: then, of what that leaves, the weights of the word's share of the corpus and of the text so
+#: far; its spelling has the rest. A text's chance is the mean over all ways.
+MIXES = ((0.02, 0.6, 0.3), (0.02, 0.5, 0.1), (0.02, 0.7, 0.02), (0.02, 0.3, 0.05), (0.02, 0.05, 0.02),
+         (0.3, 0.6, 0.1), (0.3, 0.7, 0.02), (0.9, 0.5, 0.1))
 #: Weight of subword pairs against attention within the spelling.
 PAIRED = 0.6
 STEP = model.CONTEXT // 2
@@ -155,15 +158,37 @@ def spelled(fitted: dict[str, np.ndarray], ids: np.ndarray, sizes: np.ndarray) -
     return np.log10(chance[place]) + fitted["rest"][ids]
 
 
-def _repeats(row: np.ndarray, token: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Each token's share of the tokens before it in its text."""
-    order = np.lexsort((place, token, row))
-    new = np.append(True, (token[order][1:] != token[order][:-1]) | (row[order][1:] != row[order][:-1]))
-    at = np.flatnonzero(new)
-    before = np.arange(len(order)) - np.repeat(at, np.diff(np.append(at, len(order))))
-    share = np.empty(len(order))
-    share[order] = before / np.maximum(place[order], 1)
-    return share
+def _earlier(row: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """How many places before each one have the same key in the same text."""
+    both = key + row * np.int64(0x9E3779B97F4A7C1)
+    order = np.argsort(both, kind="stable")
+    at = np.flatnonzero(np.append(True, both[order][1:] != both[order][:-1]))
+    before = np.empty(len(order))
+    before[order] = np.arange(len(order)) - np.repeat(at, np.diff(np.append(at, len(order))))
+    return before
+
+
+def _mixed(share: np.ndarray, token: np.ndarray, spelling: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """Log10 chances of texts of ``many`` tokens each, from each token's share of the corpus and spelling."""
+    at, row = np.cumsum(many) - many, np.repeat(np.arange(len(many)), many)
+    place = np.arange(len(row)) - at[row]
+    before = _earlier(row, token)
+    repeated = before / np.maximum(place, 1)
+    last = np.where(place > 0, np.roll(token, 1), 0)
+    seen = np.where(place > 0, np.roll(before, 1), 0)
+    followed = _earlier(row, token * np.int64(31) + last) / np.maximum(seen, 1)
+    trust = seen / (seen + 1)
+    spelled_chance, ways = 10.0 ** spelling, []
+    for pair, counted, again in MIXES:
+        left = 1 - pair * trust
+        known = pair * trust * followed + left * (counted * share + again * repeated)
+        rest = left * (1 - counted - again)
+        # A chance too small for a float counts by its logarithm where nothing else is known.
+        chance = np.where(known > 0, np.log10(np.maximum(known + rest * spelled_chance, 1e-300)),
+                          np.log10(rest) + spelling)
+        ways.append(np.add.reduceat(chance, at))
+    best = np.max(ways, axis=0)
+    return best + np.log10(np.mean(10.0 ** (ways - best), axis=0))
 
 
 def _score(fitted: dict[str, np.ndarray], path: str, total: int, kinds: int):
@@ -187,17 +212,13 @@ def _score(fitted: dict[str, np.ndarray], path: str, total: int, kinds: int):
                 at = np.cumsum(many) - many
                 each = np.add.reduceat(sizes, at)
                 chance = np.add.reduceat(spelled(fitted, ids, each).astype(np.float64), np.cumsum(sizes) - sizes)
-                row = np.repeat(np.arange(len(many)), many)
-                known = COUNTED * count / max(total, 1) + REPEATED * _repeats(row, token, np.arange(len(row)) - at[row])
-                with np.errstate(divide="ignore"):
-                    both = np.logaddexp2(np.log2(known), chance / np.log10(2) + np.log2(1 - COUNTED - REPEATED))
-                both *= np.log10(2)
+                both = _mixed(count / max(total, 1), token, chance, many)
                 base = np.log10((count + 1) / (total + kinds + 1))
                 out.append(pa.table({
                     "id": part.column("id"), "held_out": part.column("held_out"), "n_tokens": many,
                     "n_known": np.add.reduceat((count > 0).astype(np.int64), at),
                     "train_tokens": np.full(len(many), total),
-                    "base_score": np.add.reduceat(base, at), "score": np.add.reduceat(both, at)}))
+                    "base_score": np.add.reduceat(base, at), "score": both}))
         return pa.concat_tables(out) if out else _EMPTY
     return run
 
@@ -214,8 +235,8 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, path: str, folds: i
     ``id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens met in learning), ``train_tokens``
     (all tokens learned from), ``base_score`` (log10, from word counts with one added) and
     ``score``, the model's log10 probability: a mixture of each word's spelling in subwords by
-    causal self-attention, its share of all words and its share of the text so far. A null text is empty and has only
-    its end; without texts to learn from, the spelling alone decides. ``path`` is a
+    causal self-attention, its share of all words, its share of the text so far and what
+    followed the word before it there. A null text is empty and has only its end; without texts to learn from, the spelling alone decides. ``path`` is a
     ``.tiktoken`` file all executors have.
     """
     base = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
