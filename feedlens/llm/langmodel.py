@@ -179,7 +179,8 @@ def _mixed(share: np.ndarray, token: np.ndarray, spelling: np.ndarray, many: np.
     followed = _earlier(row, token * np.int64(31) + last) / np.maximum(seen, 1)
     trust = seen / (seen + 1)
     spelled_chance, ways = 10.0 ** spelling, []
-    for pair, counted, again in MIXES:
+    for pair, counted, repeats in MIXES:
+        again = np.where(place > 0, repeats, 0.0)
         left = 1 - pair * trust
         known = pair * trust * followed + left * (counted * share + again * repeated)
         rest = left * (1 - counted - again)
