@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, by content-defined line chunks."""
+"""Removal of passages that repeat across documents, by windows of whole lines."""
 
 from __future__ import annotations
 
@@ -8,96 +8,96 @@ from pyspark.sql import functions as F
 from feedlens.llm.store import stored
 
 #: A text is cut after every newline and every sentence end, so a passage set inside
-#: a longer paragraph still consists of whole lines.
-LINE_ENDS = r"(?<=\n)|(?<=[.!?][ ])"
-#: Chunks of fewer words are common phrases rather than passages.
+#: a longer paragraph still consists of whole lines. Blank lines belong to the line before.
+LINE_ENDS = r"(?:(?<=\n)|(?<=[.!?][ ]))(?![^\S\n]*(?:\n|\z))"
+SPACE = " \t\n\x0b\f\r"
+#: Repeated runs of fewer words are common phrases rather than passages.
 MIN_WORDS = 10
+#: Windows are held as numbers: the first line times this, plus the number of lines.
+ROOM = 16
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, LINE_ENDS)
 
 
-def _spans(hashes: Column) -> Column:
-    """Chunks of lines between content-defined boundaries, as (start, stop).
+def _bare(line: Column) -> Column:
+    return F.trim(line, F.lit(SPACE))
 
-    A boundary stands before each line whose rolling hash, over the line and the one
-    after it, is not above that of a neighbour. It depends on the nearest lines only,
-    so text put in or taken out elsewhere moves no boundary. A chunk runs over the
-    next boundary to the one after, hence has two lines or more and overlaps the next.
-    """
-    rolling = F.transform(hashes, lambda x, i: F.xxhash64(x, F.get(hashes, i + 1)))
 
-    def boundaries(at: Column) -> Column:
-        inner = F.filter(F.sequence(F.lit(0), F.size(at) - 1), lambda i: (
-            (i == 0) | (F.get(at, i) < F.get(at, i - 1)) | (F.get(at, i) < F.get(at, i + 1))))
-        return F.concat(inner, F.array(F.size(at)))
+def _windows(lines: Column) -> Column:
+    """The shortest runs of lines with ``MIN_WORDS`` words from each line on, and up to each line.
 
-    def chunks(cuts: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.greatest(F.size(cuts) - 3, F.lit(0))),
-            lambda j: F.struct(F.get(cuts, j).alias("start"),
-                               F.coalesce(F.get(cuts, j + 2), F.get(cuts, j + 1)).alias("stop")))
+    They depend on no line outside themselves, so a passage has the same windows in every
+    text. Those from a line on cover its beginning, those up to a line its end: together
+    they cover every line of a passage that has enough words.
+    """
+    def reach(i: Column, step: int) -> Column:
+        words, found = F.lit(0), F
+        # only a text's first line can be blank, hence one line more than words
+        for many in range(MIN_WORDS + 1):
+            words = words + F.get(lines, i + step * many)["words"]
+            found = found.when(words >= MIN_WORDS, many + 1)
+        return found
 
-    # one-element arrays hold a value that several expressions read, computed once
-    return F.flatten(F.transform(
-        F.transform(F.array(rolling), boundaries), chunks))
+    ahead = F.transform(lines, lambda _, i: i * ROOM + reach(i, 1))
+    back = F.transform(lines, lambda _, i: (i + 1 - reach(i, -1)) * ROOM + reach(i, -1))
+    return F.array_compact(F.array_union(ahead, back))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Take out every multi-line chunk that an earlier document already has.
+    """Take out every run of whole lines, of ten words or more, that an earlier place already has.
 
     Returns one row per input row: ``record``, the whole input row as it was, ``text``,
-    its text without the chunks, and ``removed_lines``, how many lines went. The first
-    occurrence of a chunk stays: that of the least id (null first), then of the least
-    place in the text. White space at line ends does not tell chunks apart. Null and
+    its text without the passages, and ``removed_lines``, how many lines went. The first
+    occurrence of a passage stays: that of the least id (null first), then of the least
+    place in the text. White space around lines does not tell passages apart. Null and
     empty texts are returned as they are. Rows with the same id and text count as one
-    document and get the same text. Chunks are found by their hash but removed only
+    document and get the same text. Passages are found by their hash but removed only
     where their text is equal.
     """
     source = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record"),
                          F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                          F.xxhash64(F.col(text_col)).alias("key"))
-    lined = (source.where("text <> ''")
-             .select("id", "key", F.transform(_lines(F.col("text")), lambda x: F.xxhash64(F.rtrim(x)))
-                     .alias("h")).select("id", "key", "h", _spans(F.col("h")).alias("spans")))
-    chunks = stored(
-        lined.select("id", "key", F.explode(F.transform("spans", lambda s: F.struct(
-            s["start"].alias("start"), s["stop"].alias("stop"),
-            F.xxhash64(F.slice("h", s["start"] + 1, s["stop"] - s["start"])).alias("chunk"))))
-            .alias("c")).select("id", "key", "c.*").where("stop - start >= 2"), "chunks")
+    lines = F.transform(_lines(F.col("text")), lambda x: F.struct(
+        F.xxhash64(_bare(x)).alias("hash"), F.regexp_count(x, F.lit(r"\S+")).alias("words")))
+    # one-element arrays hold a value that several expressions read, computed once
+    hashed = F.flatten(F.transform(F.array(lines), lambda at: F.transform(_windows(at), lambda w: F.struct(
+        w.alias("window"), F.xxhash64(F.slice(at, F.shiftright(w, 4) + 1, w % ROOM)).alias("chunk")))))
+    chunks = stored(source.where("text <> ''").select("id", "key", F.explode(hashed).alias("c"))
+                    .select("id", "key", "c.*"), "chunks")
     repeated = chunks.groupBy("chunk").count().where("count > 1").select("chunk")
     places = (chunks.join(repeated, "chunk").groupBy("id", "key")
-              .agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+              .agg(F.collect_set("window").alias("windows")))
     texts = source.select("id", "key", "text")
     spelled = stored(
         texts.join(places, texts["id"].eqNullSafe(places["id"]) & (texts["key"] == places["key"]))
-        .select(texts["id"], texts["key"], _lines(F.col("text")).alias("lines"), "spans")
-        .select("id", "key", F.explode(F.transform("spans", lambda s: F.struct(
-            s["start"].alias("start"), s["stop"].alias("stop"),
-            F.array_join(F.transform(F.slice("lines", s["start"] + 1, s["stop"] - s["start"]),
-                                     lambda x: F.rtrim(x)), "\n").alias("passage")))).alias("c"))
-        .select("id", "key", "c.*").where(F.size(F.split("passage", r"\s+")) >= MIN_WORDS), "passages")
+        .select(texts["id"], texts["key"], F.transform(_lines(F.col("text")), _bare).alias("lines"), "windows")
+        .select("id", "key", F.explode(F.transform("windows", lambda w: F.struct(
+            F.shiftright(w, 4).alias("start"), (F.shiftright(w, 4) + w % ROOM).alias("stop"),
+            F.array_join(F.slice("lines", F.shiftright(w, 4) + 1, w % ROOM), "\n").alias("passage"))))
+            .alias("c")).select("id", "key", "c.*"), "passages")
     # grouped by the text itself: equal hashes alone remove nothing
-    place = F.struct("id", "key", "start")
+    place = F.struct("id", "key", "start", "stop")
     first = (spelled.groupBy("passage").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where(~F.col("first").eqNullSafe(F.col("last"))))
+    # a passage that overlaps its own first occurrence goes only from the end of that on
+    same = F.col("first.id").eqNullSafe(F.col("id")) & (F.col("first.key") == F.col("key"))
+    start = F.when(same, F.greatest("start", "first.stop")).otherwise(F.col("start"))
     later = (spelled.join(first, "passage").where(~place.eqNullSafe(F.col("first")))
-             .groupBy("id", "key").agg(F.collect_set(F.struct("start", "stop")).alias("gone"))
+             .groupBy("id", "key")
+             .agg(F.array_distinct(F.flatten(F.collect_set(F.when(start < F.col("stop"), F.sequence(
+                 start, F.col("stop") - 1))))).alias("gone"))
              .select(F.col("id").alias("at_id"), F.col("key").alias("at_key"), "gone"))
     lines = _lines(F.col("text"))
-    stays = F.filter(F.transform(lines, lambda x, i: F.struct(x.alias("x"), (
-        F.exists("gone", lambda g: (i >= g["start"]) & (i < g["stop"]))).alias("out"))),
-        lambda s: ~s["out"])
-    kept = F.when(F.col("gone").isNotNull(), stays)
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     return (source.join(later, source["id"].eqNullSafe(later["at_id"])
                         & (source["key"] == later["at_key"]), "left")
-            .select("record", "id", "text", kept.alias("kept"), "gone")
+            .select("record", "id", "text", "gone", F.when(F.size("gone") > 0, lines).alias("lines"))
             .select("record", "id",
-                    F.when(F.col("kept").isNull(), F.col("text"))
-                    .otherwise(F.array_join("kept.x", "")).alias("text"),
-                    F.when(F.col("kept").isNull(), 0)
-                    .otherwise(F.size(lines) - F.size("kept")).alias("removed_lines")))
+                    F.when(F.col("lines").isNull(), F.col("text"))
+                    .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "")).alias("text"),
+                    F.when(F.col("lines").isNull(), 0).otherwise(F.size("gone")).alias("removed_lines")))
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

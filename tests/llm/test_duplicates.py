@@ -115,6 +115,22 @@ def test_repeated_passages_go_from_all_but_the_first_text(spark):
     assert remove_repeated_passages(docs.limit(0), "doc", "text").count() == 0
 
 
+def test_repeated_passages_of_any_length_go_whole(spark):
+    rng = random.Random(9)
+    texts, want = [], []
+    for many in (1, 2, 3, 5, 12):
+        for end in (" ", "\n", "\n\n"):
+            passage = end.join(sentences(rng, many)).replace(".", " and so it went on and on.")
+            before, after, other = (" ".join(sentences(rng, 3)) for _ in range(3))
+            texts += [passage + end + other, before + "\n" + passage + " " + after]
+            want += [texts[-2], before + "\n" + after]
+    loop = "Round and round it goes again. " * 6
+    docs = spark.createDataFrame(list(enumerate([*texts, loop])), "id long, text string")
+    got = {r.id: r.text for r in remove_repeated_passages(docs, "id", "text").collect()}
+    assert [got[i] for i in range(len(texts))] == want
+    assert got[len(texts)] == loop[:len(loop) // 3]
+
+
 def test_questions_are_found_with_other_values_if_they_change_alike(spark):
     item = ("A farmer called Anna sells 12 apples to Peter every day and Anna keeps 30 kg of pears for the "
             "winter market while Peter eats 12 apples on the long way home")
