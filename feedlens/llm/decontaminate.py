@@ -55,7 +55,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str, text_col:
     the text, which tells apart rows that repeat an id), ``item``, ``windows`` (the
     question's distinct five-word windows), ``matched`` (those the document holds, 75 %
     or more) and ``changed`` (how many numbers, names or units differ). A changed value
-    must be changed the same way wherever the question repeats it; otherwise the
+    must be changed the same way wherever a matched window has it; otherwise the
     match is an accident of placeholders and is left out. Null and blank texts match
     nothing; equal rows give one result. A question shorter than a window matches a
     document of just its words.
@@ -78,11 +78,12 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str, text_col:
               .select("id", "text_key", F.posexplode(_windows(F.col("words"))).alias("at", "window")))
     shifts = (spread.join(known, "window")
               .groupBy("id", "text_key", "item", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
-              .agg(F.collect_set("window").alias("found")))
+              .agg(F.collect_set(F.struct("item_at", "window")).alias("found")))
     matches = stored(
         shifts.groupBy("id", "text_key", "item", "item_key")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("matched"),
-             F.max(F.struct(F.size("found"), "shift"))["shift"].alias("shift"))
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found.window")))).alias("matched"),
+             F.max(F.struct(F.size("found"), "shift"))["shift"].alias("shift"),
+             F.collect_list(F.struct("shift", F.col("found.item_at").alias("at"))).alias("runs"))
         .join(total, ["item", "item_key"]).where(100 * F.col("matched") >= PERCENT * F.col("windows")),
         "benchmark-matches")
 
@@ -98,13 +99,25 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str, text_col:
     def bare(word: Column) -> Column:
         return F.regexp_replace(word, r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$", "")
 
-    slots = F.filter(F.transform("template", lambda w, i: F.struct(
-        _placeholder(w).alias("slot"), bare(F.get("asked", i)).alias("a"),
-        bare(F.get("said", i + F.col("shift"))).alias("b"))), lambda s: s["slot"])
-    pairs = F.array_distinct(F.transform(slots, lambda s: F.struct(s["a"].alias("a"), s["b"].alias("b"))))
+    # words put in or left out move what follows, so each slot is read at the shift of a matched
+    # window over it: the one nearest to the main shift, as another copy's is a question away
+    def shift_at(i: Column) -> Column:
+        over = F.filter("runs", lambda r: (F.abs(r["shift"] - F.col("shift")) < F.size("template")) & F.exists(
+            r["at"], lambda at: (at <= i) & (at > i - WIDTH)))
+        return F.array_min(F.transform(over, lambda r: F.struct(
+            F.abs(r["shift"] - F.col("shift")).alias("far"), r["shift"].alias("shift"))))
+
+    placed = F.filter(F.transform("template", lambda w, i: F.when(_placeholder(w), F.struct(
+        i.alias("i"), shift_at(i).alias("to")))), lambda s: s["to"].isNotNull())
+    # a word of the document stands for one slot only, that of the nearest shift
+    own = F.filter("placed", lambda s: ~F.exists("placed", lambda t: (
+        t["i"] + t["to"]["shift"] == s["i"] + s["to"]["shift"]) & (t["to"]["far"] < s["to"]["far"])))
+    slots = F.transform(own, lambda s: F.struct(
+        bare(F.get("asked", s["i"])).alias("a"), bare(F.get("said", s["i"] + s["to"]["shift"])).alias("b")))
+    pairs = F.array_distinct(slots)
     return (matches.join(bodies, matches["id"].eqNullSafe(bodies["at_id"])
                          & (matches["text_key"] == bodies["at_key"]))
-            .join(asked, ["item", "item_key"])
+            .join(asked, ["item", "item_key"]).withColumn("placed", placed)
             .select("id", "text_key", "item", "windows", "matched", pairs.alias("pairs"))
             .where(F.size("pairs") == F.size(F.array_distinct("pairs.a")))
             .select("id", "text_key", "item", "windows", "matched",

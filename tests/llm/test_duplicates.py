@@ -147,6 +147,19 @@ def test_questions_are_found_with_other_values_if_they_change_alike(spark):
     assert benchmark_matches(docs, items.limit(0), "id", "text", "id", "text").count() == 0
 
 
+def test_questions_are_found_with_words_put_in_or_left_out(spark):
+    item = ("A farmer called Anna sells 12 apples to Peter every day and Anna keeps 30 kg of pears for the "
+            "winter market while Peter eats 12 apples on the long way home")
+    more, less = item.replace("and Anna", "and then Anna"), item.replace("every day", "daily")
+    changed = more.replace("Anna", "Maria").replace("12", "15")
+    uneven = changed.replace("eats 15", "eats 16")
+    docs = spark.createDataFrame([(1, more), (2, less), (3, changed), (4, uneven), (5, less + ". So " + changed)],
+                                 "id long, text string")
+    items = spark.createDataFrame([(9, item)], "id long, text string")
+    got = {r.id: r.changed for r in benchmark_matches(docs, items, "id", "text", "id", "text").collect()}
+    assert set(got) == {1, 2, 3, 5} and (got[1], got[2], got[3]) == (0, 0, 2)
+
+
 def test_results_do_not_depend_on_partitions(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
     once = near_duplicates(docs, "doc_id", "text").select("id", "component_id")
