@@ -20,9 +20,8 @@ from feedlens.llm.toxicity import in_fold
 
 #: Text bytes of a shard, the unit in which documents meet the counts of their words.
 SHARD_BYTES = 4 << 20
-#: Every so many-th run of words teaches the attention model; a group of so many windows
-#: is one learner, and the learners' weights are averaged.
-LESSON_SHARE, LESSON_WORDS, LEARNER_WINDOWS = 16, 128, 60_000
+#: A group of about so many windows is one learner, and the learners' weights are averaged.
+LEARNER_WINDOWS = 60_000
 #: Ways to mix a word's chances: the weight of what followed the same word before in the text,
 #: then, of what that leaves, the weights of the word's share of the corpus and of the text so
 #: far; its spelling has the rest. A text's chance is the mean over all ways.
@@ -69,61 +68,84 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lessons(path: str, end: int):
+    """All subwords of the texts in windows, each of which begins with the last one of the window before.
+
+    Room after the last text is -1, which as an index means the end of a text.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = model.CONTEXT + 1
         for batch in batches:
             for part in slices(batch, "text"):
                 words = Words(part.column("text"))
-                chosen = np.flatnonzero(np.arange(len(words.hash)) // LESSON_WORDS % LESSON_SHARE == 0)
-                if not len(chosen):
-                    continue
-                ids, sizes = _subwords(words, path, chosen)
-                last = np.append(words.row[chosen][1:] != words.row[chosen][:-1], True)
-                ids = np.insert(ids, np.cumsum(sizes)[last], end)
-                many = len(ids) // width
+                ids, sizes = _subwords(words, path, np.arange(len(words.hash)))
+                ids = np.insert(ids, np.append(0, np.cumsum(sizes))[np.cumsum(words.count)], end)
+                many = -(-len(ids) // model.CONTEXT)
+                line = np.full(many * model.CONTEXT + 1, -1, dtype=np.int32)
+                line[0], line[1:len(ids) + 1] = end, ids
+                windows = np.lib.stride_tricks.sliding_window_view(line, width)[::model.CONTEXT]
                 rows = pa.ListArray.from_arrays(pa.array(np.arange(0, many * width + 1, width, dtype=np.int32)),
-                                                pa.array(ids[:many * width].astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([rows], ["window"])
+                                                pa.array(windows.ravel()))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(many)), rows], ["place", "window"])
+    return run
+
+
+def _windows(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), model.CONTEXT + 1)
+
+
+def _counts(size: int, key):
+    """How often each key below ``size`` occurs; ``key`` gives one for every subword after a window's first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            windows = _windows(batch.column("window"))
+            total += np.bincount(key(windows)[windows[:, 1:] >= 0], minlength=size)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "value"])
     return run
 
 
+def _counted(lessons: DataFrame, size: int, key) -> np.ndarray:
+    found = (lessons.select("window").mapInArrow(_counts(size, key), "at long, value long")
+             .groupBy("at").agg(F.sum("value").alias("value")).toPandas())
+    total = np.zeros(size)
+    total[found["at"]] = found["value"]
+    return total
+
+
 def _learn(table: np.ndarray, start: np.ndarray):
     def run(rows: pa.Table) -> pa.Table:
-        windows = table[rows.column("window").combine_chunks().flatten().to_numpy()].reshape(len(rows), -1)
+        windows = table[_windows(rows.column("window").combine_chunks())]
         flat, passes = start, max(1, min(4, LEARNER_WINDOWS // len(windows)))
         for i in range(passes):
             flat, _ = model.train(flat, windows, 64 if len(windows) > 8192 else 32, model.RATE * 0.6 ** i)
-        pairs = np.bincount((windows[:, :-1] * model.ROWS + windows[:, 1:]).ravel(), minlength=model.ROWS ** 2)
-        at = np.flatnonzero(pairs)
-        return pa.table({"at": np.concatenate([np.arange(len(flat)), at + len(flat)]),
-                         "value": np.concatenate([flat.astype(np.float64), pairs[at]])})
+        return pa.table({"at": np.arange(len(flat)), "value": flat.astype(np.float64)})
     return run
 
 
 def fit_model(texts: DataFrame, path: str) -> dict[str, np.ndarray]:
-    """Train on an even share of all ``texts``; learners run in parallel and are averaged.
+    """Train on all ``texts``; learners run in parallel and are averaged.
 
     The result has a fixed size. Besides the attention weights it holds how often each
     subword follows each other one, and the chances of the subwords without own weights.
     """
     size = len(read_ranks(path)) + 1
-    lessons = stored(texts.select("text").mapInArrow(_lessons(path, size - 1), "window array<int>"), "lessons")
-    uses = np.ones(size)
-    for token, n in lessons.select(F.explode("window").alias("t")).groupBy("t").count().collect():
-        uses[token] += n
+    lessons = stored(texts.select("text").mapInArrow(_lessons(path, size - 1), "place long, window array<int>"), "lessons")
+    uses = 1 + _counted(lessons, size, lambda windows: windows[:, 1:])
     table = np.full(size, model.ROWS - 1)
     table[np.argsort(-uses, kind="stable")[:model.ROWS - 1]] = np.arange(model.ROWS - 1)
     rest = table == model.ROWS - 1
     start = model.pack(model.new_weights())
-    flat, pairs = start.astype(np.float64), np.zeros(model.ROWS ** 2)
+    pairs = _counted(lessons, model.ROWS ** 2, lambda windows: (
+        table[windows[:, :-1]] * model.ROWS + table[windows[:, 1:]]))
+    flat = start.astype(np.float64)
     learners = -(-lessons.count() // LEARNER_WINDOWS)
     if learners:
-        learned = (lessons.withColumn("learner", F.pmod(F.xxhash64("window"), F.lit(learners)))
+        # the place deals copies of a text to different learners
+        learned = (lessons.withColumn("learner", F.pmod(F.xxhash64("place", "window"), F.lit(learners)))
                    .groupBy("learner").applyInArrow(_learn(table, start), "at long, value double")
-                   .groupBy("at").agg(F.sum("value").alias("value"), F.avg("value").alias("mean")).toPandas())
-        own = learned["at"] < len(flat)
-        flat[learned["at"][own]] = learned["mean"][own]
-        pairs[learned["at"][~own] - len(flat)] = learned["value"][~own]
+                   .groupBy("at").agg(F.avg("value").alias("mean")).toPandas())
+        flat[learned["at"]] = learned["mean"]
     pairs = pairs.reshape(model.ROWS, -1)
     alone = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * model.ROWS)
     kinds = (pairs > 0).sum(axis=1, keepdims=True) + 1
