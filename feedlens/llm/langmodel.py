@@ -22,6 +22,8 @@ from feedlens.llm.toxicity import in_fold
 SHARD_BYTES = 4 << 20
 #: A group of about so many windows is one learner, and the learners' weights are averaged.
 LEARNER_WINDOWS = 60_000
+#: Windows of a training step. Every learner goes over its windows once, however many there are.
+BATCH = 64
 #: Ways to mix a word's chances: the weight of what followed the same word before in the text,
 #: then, of what that leaves, the weights of the word's share of the corpus and of the text so
 #: far; its spelling has the rest. A text's chance is the mean over all ways.
@@ -116,9 +118,7 @@ def _counted(lessons: DataFrame, size: int, key) -> np.ndarray:
 def _learn(table: np.ndarray, start: np.ndarray):
     def run(rows: pa.Table) -> pa.Table:
         windows = table[_windows(rows.column("window").combine_chunks())]
-        flat, passes = start, max(1, min(4, LEARNER_WINDOWS // len(windows)))
-        for i in range(passes):
-            flat, _ = model.train(flat, windows, 64 if len(windows) > 8192 else 32, model.RATE * 0.6 ** i)
+        flat, _ = model.train(start, windows, BATCH)
         return pa.table({"at": np.arange(len(flat)), "value": flat.astype(np.float64)})
     return run
 
