@@ -66,7 +66,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str) -> Dat
         w.alias("window"), F.xxhash64(F.slice(at, F.shiftright(w, 4) + 1, w % ROOM)).alias("chunk")))))
     chunks = stored(source.where("text <> ''").select("id", "key", F.explode(hashed).alias("c"))
                     .select("id", "key", "c.*"), "chunks")
-    repeated = chunks.groupBy("chunk").count().where("count > 1").select("chunk")
+    # stored, so that the join can split the rows of a very common chunk over tasks
+    repeated = stored(chunks.groupBy("chunk").count().where("count > 1").select("chunk"), "repeated")
     places = (chunks.join(repeated, "chunk").groupBy("id", "key")
               .agg(F.collect_set("window").alias("windows")))
     texts = source.select("id", "key", "text")

@@ -131,6 +131,18 @@ def test_repeated_passages_of_any_length_go_whole(spark):
     assert got[len(texts)] == loop[:len(loop) // 3]
 
 
+def test_repeated_lists_of_short_lines_go_whole(spark):
+    rng = random.Random(10)
+    words = [w.strip(".") for w in " ".join(sentences(rng, 20)).split()]
+    lists = ["\n".join(" ".join(words[i:i + many]) for i in range(0, 60, many)) + "\n" for many in (1, 2, 3, 4)]
+    few = "Home\nNews\nSport\n"
+    own = [" ".join(sentences(rng, 3)) + "\n" for _ in range(10)]
+    texts = [*lists, *(own[i] + x + own[i + 4] for i, x in enumerate(lists)), own[8] + few, own[9] + few]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = {r.id: r.text for r in remove_repeated_passages(docs, "id", "text").collect()}
+    assert [got[i] for i in range(10)] == [*lists, *(own[i] + own[i + 4] for i in range(4)), *texts[8:]]
+
+
 def test_questions_are_found_with_other_values_if_they_change_alike(spark):
     item = ("A farmer called Anna sells 12 apples to Peter every day and Anna keeps 30 kg of pears for the "
             "winter market while Peter eats 12 apples on the long way home")
