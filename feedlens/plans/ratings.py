@@ -9,8 +9,9 @@ from feedlens import schemas
 from feedlens.functions import decode
 from feedlens.operators import recommend as rec
 from feedlens.operators import relational as rel
+from feedlens.operators.overlap import closest_items
 from feedlens.session import new_run_dir, spread
-from feedlens.sources.sinks import export_lines, write_csv, write_decoded, write_rejects
+from feedlens.sources.sinks import export_lines, stored, write_csv, write_decoded, write_rejects
 from feedlens.sources.tables import read_table
 
 RATING_COLS = ["userId", "movieId", "rating", "timestamp"]
@@ -158,6 +159,13 @@ def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
             .select("movie_id", "title", "n", "n_users", "mean_rating"))
 
 
+def movies_rated_together(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every movie, the ``k`` others whose raters overlap most with its own, for "also rated" lists."""
+    raters = stored(complete_file_ratings(spark, folder).select("movieId", "userId").distinct(), "movie_raters")
+    return closest_items(raters, "movieId", "userId", k).select(
+        F.col("item").alias("movieId"), "rank", F.col("other").alias("other_movieId"), "n_common", "overlap")
+
+
 def stream_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return decode.decode_rating_lines(spread(read_table(spark, folder, "rating_lines")))[0]
 
@@ -290,3 +298,18 @@ WHERE t.userId IN (SELECT userId FROM train)"""
 ENCODE_LINES_SQL = RATING_FILES_CTE + """
 SELECT userId || ':' || movieId || ':' || regexp_replace(CAST(rating AS VARCHAR), '[.]0$', '') AS line
 FROM complete"""
+
+RATED_TOGETHER_SQL = RATING_FILES_CTE + """,
+raters AS (SELECT DISTINCT movieId, userId FROM complete),
+sizes AS (SELECT movieId, COUNT(*) AS n FROM raters GROUP BY movieId),
+common AS (
+  SELECT a.movieId, b.movieId AS other, COUNT(*) AS n_common
+  FROM raters a JOIN raters b ON a.userId = b.userId AND a.movieId <> b.movieId GROUP BY ALL
+),
+scored AS (
+  SELECT c.movieId, other, n_common, n_common / (a.n + b.n - n_common) AS overlap
+  FROM common c JOIN sizes a ON a.movieId = c.movieId JOIN sizes b ON b.movieId = c.other
+)
+SELECT movieId, CAST(rk AS INTEGER) AS rank, other AS other_movieId, n_common, overlap FROM (
+  SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY overlap DESC, n_common DESC, other) AS rk FROM scored
+) WHERE rk <= 10"""

@@ -15,6 +15,13 @@ def write_rejects(rejects: DataFrame, path: str | None = None, job: str = "rejec
     return path
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared folder and return it read back, for jobs that read it several times."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_decoded(parsed: DataFrame, valid_cols: list[str], reject_cols: list[str],
                   path: str, flag: str = "valid") -> tuple[DataFrame, DataFrame]:
     """Store a decode in one pass: typed rows and rejected raw rows go to one Parquet
