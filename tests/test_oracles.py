@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from feedlens.plans import access, books, envelopes, events, ratings, streams
+from feedlens.plans import access, books, envelopes, events, incidents, ratings, streams
 from tests.compare import assert_same
 
 PAIRS = [
@@ -49,6 +49,8 @@ PAIRS = [
     (access.access_rejects_by_reason, access.REJECTS_BY_REASON_SQL),
     (access.access_path_join_summary, access.PATH_JOIN_SUMMARY_SQL),
     (access.access_visits, access.VISITS_SQL),
+    (incidents.access_failures_last_event, incidents.LAST_EVENT_SQL),
+    (incidents.access_in_feed_silences, incidents.IN_SILENCES_SQL),
     (events.event_rejects_by_reason, events.EVENT_REJECTS_BY_REASON_SQL),
     (envelopes.envelope_decode, envelopes.ENVELOPE_DECODE_SQL),
     (envelopes.envelope_redeliveries, envelopes.REDELIVERIES_SQL),
