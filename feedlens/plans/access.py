@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import decode
 from feedlens.operators import relational as rel
+from feedlens.operators.sequences import ordered_steps
 from feedlens.session import new_run_dir, spread
 from feedlens.sources.sinks import export_lines, write_decoded
 from feedlens.sources.tables import read_table
@@ -94,6 +95,12 @@ def access_visits(spark: SparkSession, folder: str) -> DataFrame:
     return visits(valid_requests(spark, folder))
 
 
+def access_path_funnel(spark: SparkSession, folder: str, steps: tuple[str, ...] = ("/", "/home", "/login", "/user"),
+                       limit_hours: float = 24) -> DataFrame:
+    """How far each client address gets along a sequence of pages in time, to see where visitors drop out."""
+    return ordered_steps(valid_requests(spark, folder), "ip", "event_time", "path", list(steps), limit_hours * 3600)
+
+
 def access_distinct_ips_approx(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of distinct addresses per UTC day and path, with exact requests."""
     return (valid_requests(spark, folder)
@@ -352,3 +359,16 @@ SELECT ip, s AS visit_start, e AS visit_end, COUNT(*) AS n, CAST(SUM(bytes_sent)
        min(path) FILTER (WHERE event_time = s) AS entry_path,
        min(path) FILTER (WHERE event_time = e) AS exit_path
 FROM ends GROUP BY ip, visit, s, e"""
+
+PATH_FUNNEL_SQL = REQUESTS_CTE + """,
+r AS (SELECT DISTINCT ip, path, event_time AS t FROM requests),
+s1 AS (SELECT ip, t, t AS start FROM r WHERE path = '/'),
+s2 AS (SELECT r.ip, r.t, s1.start FROM r ASOF JOIN s1 ON r.ip = s1.ip AND r.t > s1.t WHERE path = '/home'),
+s3 AS (SELECT r.ip, r.t, s2.start FROM r ASOF JOIN s2 ON r.ip = s2.ip AND r.t > s2.t WHERE path = '/login'),
+s4 AS (SELECT r.ip, r.t, s3.start FROM r ASOF JOIN s3 ON r.ip = s3.ip AND r.t > s3.t WHERE path = '/user'),
+runs AS (
+  SELECT ip, 1 AS k, t, start FROM s1 UNION ALL SELECT ip, 2, t, start FROM s2
+  UNION ALL SELECT ip, 3, t, start FROM s3 UNION ALL SELECT ip, 4, t, start FROM s4
+)
+SELECT ip, CAST(k AS INTEGER) AS steps_reached, MIN(t) AS reached_at FROM runs WHERE t - start <= INTERVAL 24 HOUR
+GROUP BY ip, k QUALIFY k = MAX(k) OVER (PARTITION BY ip)"""
