@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import decode
 from feedlens.operators import relational as rel
+from feedlens.operators.quantiles import add_day_summaries, exact_quantiles, period_summaries
 from feedlens.operators.sequences import ordered_steps
 from feedlens.session import new_run_dir, spread
-from feedlens.sources.sinks import export_lines, write_decoded
+from feedlens.sources.sinks import export_lines, stored, write_decoded
 from feedlens.sources.tables import read_table
 
 
@@ -101,6 +104,33 @@ def access_path_funnel(spark: SparkSession, folder: str, steps: tuple[str, ...]
     return ordered_steps(valid_requests(spark, folder), "ip", "event_time", "path", list(steps), limit_hours * 3600)
 
 
+def access_period_summaries(spark: SparkSession, folder: str, first: dt.date | None = None,
+                            last: dt.date | None = None, store: str | None = None) -> DataFrame:
+    """Visitors and typical response sizes over the last day, week and four weeks before each day.
+
+    Stores one summary per day, then answers from those. Later lines are added with
+    ``add_day_summaries`` and periods read with ``period_summaries``, without the log.
+    """
+    store = store or new_run_dir(spark, "access_days")
+    add_day_summaries(valid_requests(spark, folder), "event_time", "ip", "bytes_sent", store)
+    return period_summaries(spark, store, first, last).withColumnsRenamed({"n": "requests", "distinct": "approx_ips"})
+
+
+def access_size_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses far larger than usual for their path, to find runaway downloads and leaks.
+
+    A response is far larger when it exceeds the third quartile of its path by more than one
+    and a half times the distance between the first and the third.
+    """
+    requests = stored(valid_requests(spark, folder).select("feed", "arrived_at", "ip", "path", "bytes_sent"), "sizes")
+    sizes = stored(requests.groupBy("path", "bytes_sent").count(), "size_counts")
+    quartiles = exact_quantiles(sizes, "path", "bytes_sent", "count", [25, 75]).select(
+        F.col("path").alias("of"), F.col("p25").alias("q1"), F.col("p75").alias("q3"))
+    wide = {c: F.col(c).cast("decimal(20,0)") for c in ("bytes_sent", "q1", "q3")}
+    far = 2 * (wide["bytes_sent"] - wide["q3"]) > 3 * (wide["q3"] - wide["q1"])
+    return requests.join(quartiles, (F.col("path") == F.col("of")) & far).drop("of")
+
+
 def access_distinct_ips_approx(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of distinct addresses per UTC day and path, with exact requests."""
     return (valid_requests(spark, folder)
@@ -372,3 +402,10 @@ runs AS (
 )
 SELECT ip, CAST(k AS INTEGER) AS steps_reached, MIN(t) AS reached_at FROM runs WHERE t - start <= INTERVAL 24 HOUR
 GROUP BY ip, k QUALIFY k = MAX(k) OVER (PARTITION BY ip)"""
+
+SIZE_OUTLIERS_SQL = REQUESTS_CTE + """,
+quartiles AS (
+  SELECT path, quantile_disc(bytes_sent, 0.25) AS q1, quantile_disc(bytes_sent, 0.75) AS q3 FROM requests GROUP BY path
+)
+SELECT feed, arrived_at, ip, path, bytes_sent, q1, q3 FROM requests JOIN quartiles USING (path)
+WHERE 2 * (bytes_sent - q3) > 3 * (q3 - q1)"""

@@ -49,6 +49,7 @@ PAIRS = [
     (access.access_rejects_by_reason, access.REJECTS_BY_REASON_SQL),
     (access.access_path_join_summary, access.PATH_JOIN_SUMMARY_SQL),
     (access.access_path_funnel, access.PATH_FUNNEL_SQL),
+    (access.access_size_outliers, access.SIZE_OUTLIERS_SQL),
     (access.access_visits, access.VISITS_SQL),
     (incidents.access_failures_last_event, incidents.LAST_EVENT_SQL),
     (incidents.access_in_feed_silences, incidents.IN_SILENCES_SQL),
