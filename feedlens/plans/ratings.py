@@ -137,6 +137,28 @@ def ratings_with_titles(spark: SparkSession, folder: str) -> DataFrame:
             .select("userId", "movieId", "rating", "title", "genres"))
 
 
+def rating_genre_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how well each genre and release year is rated, with all subtotals.
+
+    ``level`` tells what a row sums up. A rating counts once in each genre of its movie, but
+    only once over all genres. Ratings are summed up per user first, which counts users
+    exactly without bringing all ratings of a popular genre together.
+    """
+    year = F.nullif(F.regexp_extract("title", r"\(([0-9]{4})\)\s*\z", 1), F.lit("")).cast("int")
+    genres = F.coalesce(F.array_distinct(F.split("genres", r"\|", -1)), F.array(F.lit(None).cast("string")))
+    # one more entry per rating, which stands for all genres together
+    entries = F.concat(F.transform(genres, lambda g: F.struct(g.alias("genre"), F.lit(True).alias("by_genre"))),
+                       F.array(F.struct(F.lit(None).cast("string").alias("genre"), F.lit(False).alias("by_genre"))))
+    rated = ratings_with_titles(spark, folder).select("userId", "rating", year.alias("year"), F.inline(entries))
+    by = [F.col(c) for c in ("userId", "by_genre", "genre", "year")]
+    per_user = rated.groupingSets([by, by[:3]], *by).agg(
+        F.grouping("year").alias("all_years"), F.count("*").alias("n"), F.sum("rating").alias("total"))
+    level = F.when(F.col("by_genre"), F.when(F.col("all_years") == 0, "genre_year").otherwise("genre")) \
+        .otherwise(F.when(F.col("all_years") == 0, "year").otherwise("all"))
+    return per_user.groupBy(level.alias("level"), "genre", "year").agg(
+        F.sum("n").alias("n"), F.count("*").alias("n_users"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+
+
 def movies_rating_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue movies nobody rated, and rated movie ids missing from the catalogue."""
     rated = (complete_file_ratings(spark, folder)
@@ -313,3 +335,16 @@ scored AS (
 SELECT movieId, CAST(rk AS INTEGER) AS rank, other AS other_movieId, n_common, overlap FROM (
   SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY overlap DESC, n_common DESC, other) AS rk FROM scored
 ) WHERE rk <= 10"""
+
+GENRE_REPORT_SQL = RATING_FILES_CTE + """,
+titled AS (
+  SELECT userId, rating, TRY_CAST(regexp_extract(title, '\\(([0-9]{4})\\)\\s*$', 1) AS INTEGER) AS year,
+         CASE WHEN genres IS NULL THEN [NULL] ELSE list_distinct(string_split(genres, '|')) END AS genres
+  FROM complete LEFT JOIN movies ON movieId = movie_id
+),
+by_genre AS (SELECT userId, rating, year, unnest(genres) AS genre FROM titled)
+SELECT 'genre_year' AS level, genre, year, COUNT(*) AS n, COUNT(DISTINCT userId) AS n_users, AVG(rating) AS mean_rating
+FROM by_genre GROUP BY genre, year
+UNION ALL SELECT 'genre', genre, NULL, COUNT(*), COUNT(DISTINCT userId), AVG(rating) FROM by_genre GROUP BY genre
+UNION ALL SELECT 'year', NULL, year, COUNT(*), COUNT(DISTINCT userId), AVG(rating) FROM titled GROUP BY year
+UNION ALL SELECT 'all', NULL, NULL, COUNT(*), COUNT(DISTINCT userId), AVG(rating) FROM titled HAVING COUNT(*) > 0"""

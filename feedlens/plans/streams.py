@@ -9,6 +9,8 @@ from what the job stored.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from feedlens.sources.tables import read_table, stream_table
 from feedlens.streaming import counts, runner
 from feedlens.streaming.current import current_ratings, keep_current
 from feedlens.streaming.refit import continual_refit
+from feedlens.streaming.silences import alert_silences, silence_alerts
 from feedlens.streaming.state import keyed_state
 
 AVAILABLE_NOW = runner.AVAILABLE_NOW
@@ -219,6 +222,16 @@ def rating_sliding_windows(spark: SparkSession, folder: str, length: str = "4 se
         "window_start", "window_end", "n", (F.col("rating_sum") / F.col("n")).alias("mean_rating"))
 
 
+def feed_silence_alerts(spark: SparkSession, folder: str, limit_seconds: int = 300) -> DataFrame:
+    """Alerts for every source and channel that sent nothing for more than the limit."""
+    channels = {"event_lines": "feed", "access_lines": "feed", "envelopes": "shard_id", "rating_lines": "''"}
+    arrivals = [stream_table(spark, folder, source).selectExpr(
+        f"'{source}' AS source", f"CAST({channel} AS string) AS channel", "arrived_at") for source, channel in channels.items()]
+    out = new_run_dir(spark, "feed_silence_alerts")
+    alert_silences(reduce(DataFrame.union, arrivals), out, f"{out}/checkpoint", limit_seconds)
+    return silence_alerts(spark, out, limit_seconds)
+
+
 def ratings_current(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's current rating of every movie, the stored ones kept up to date from the live feed."""
     run = new_run_dir(spark, "ratings_current")
@@ -309,3 +322,17 @@ SELECT ip AS key, COUNT(*) AS n FROM requests GROUP BY ip"""
 
 STREAM_ALS_REFIT_SQL = RATING_FILES_CTE + """
 SELECT (SELECT COUNT(*) FROM complete) + (SELECT COUNT(*) FROM live) AS total_ratings"""
+
+SILENCE_ALERTS_SQL = """
+WITH arrivals AS (
+  SELECT DISTINCT source, channel, timezone('UTC', arrived_at) AS t FROM (
+    SELECT 'event_lines' AS source, CAST(feed AS VARCHAR) AS channel, arrived_at FROM event_lines
+    UNION ALL SELECT 'access_lines', CAST(feed AS VARCHAR), arrived_at FROM access_lines
+    UNION ALL SELECT 'envelopes', shard_id, arrived_at FROM envelopes
+    UNION ALL SELECT 'rating_lines', '', arrived_at FROM rating_lines)
+),
+following AS (
+  SELECT *, lead(t) OVER (PARTITION BY source, channel ORDER BY t) AS next, max(t) OVER () AS present FROM arrivals
+)
+SELECT source, channel, t AS silent_since, t + INTERVAL 5 MINUTE AS alert_at FROM following
+WHERE coalesce(next, present) > t + INTERVAL 5 MINUTE"""

@@ -68,6 +68,8 @@ PAIRS = [
     (ratings.movies_rating_gaps, ratings.RATING_GAPS_SQL),
     (ratings.movie_rating_summary, ratings.MOVIE_SUMMARY_SQL),
     (ratings.movies_rated_together, ratings.RATED_TOGETHER_SQL),
+    (ratings.rating_genre_report, ratings.GENRE_REPORT_SQL),
+    (streams.feed_silence_alerts, streams.SILENCE_ALERTS_SQL),
     (ratings.rating_union_all, ratings.UNION_ALL_SQL),
     (ratings.movie_title_upper, ratings.TITLE_UPPER_SQL),
     (streams.event_running_counts, streams.EVENT_RUNNING_COUNTS_SQL),
