@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions import decode
 from feedlens.operators import recommend as rec
 from feedlens.plans.ratings import all_ratings, complete_file_ratings
 from feedlens.session import new_run_dir
+from feedlens.sources.tables import stream_table
+from feedlens.streaming.live_lists import current_lists, keep_lists
 from feedlens.streaming.refit import refit_from_table
 
 
@@ -92,6 +95,16 @@ def als_recommend_users_for_movies(spark: SparkSession, folder: str, movies: Dat
     return rec.recommend_users(rec.fit(train), movies, n)
 
 
+def als_live_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Top-``n`` movies for everyone who rates live, new users included, without a new fit."""
+    run_dir = new_run_dir(spark, "als_live_recommendations")
+    train, _ = _split(spark, folder, run_dir)
+    factors = rec.fit(train, f"{run_dir}/model").itemFactors
+    live = decode.decode_rating_lines(stream_table(spark, folder, "rating_lines"))[0]
+    keep_lists(live, train, factors, f"{run_dir}/live", f"{run_dir}/checkpoint", k=n)
+    return current_lists(spark, f"{run_dir}/live")
+
+
 def als_refit_append(spark: SparkSession, folder: str, run_dir: str | None = None
                      ) -> DataFrame:
     """Store the file ratings, append the live-feed ratings, refit and evaluate."""
