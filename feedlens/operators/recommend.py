@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,3 +142,40 @@ def item_mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     scored = (test.join(users, "userId", "left_semi")
               .join(means, "movieId"))
     return rmse(scored)
+
+
+def unseen_lists(model: ALSModel, train: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """Two lists of ``k`` training movies that each user has not rated in training.
+
+    Returns ``userId``, ``model`` (highest scores first) and ``popular`` (most users first). A user
+    who rated s movies finds k new ones among the first k + s. So users are taken in classes of
+    similar activity, and each class asks for as many as its most active user could need.
+    """
+    rated = train.select("userId", "movieId").distinct()
+    seen = rated.join(users.select("userId").distinct(), "userId").groupBy("userId").agg(
+        F.collect_list("movieId").alias("seen"))
+    most = seen.agg(F.max(F.size("seen"))).first()[0] or 0
+    popular = [row["movieId"] for row in rated.groupBy("movieId").count().orderBy(F.col("count").desc(), "movieId")
+               .limit(k + most).collect()]
+    parts, least, upto = [], 0, 16
+    while not parts or least < most:
+        some = seen.where((F.size("seen") > least) & (F.size("seen") <= upto))
+        found = model.recommendForUserSubset(some.select("userId"), k + upto).join(some, "userId")
+        new = lambda movies: F.slice(F.array_except(movies, "seen"), 1, k)
+        first = F.from_json(F.lit(str(popular[:k + upto])), "array<int>")
+        parts.append(found.select("userId", new(F.col("recommendations.movieId")).alias("model"), new(first).alias("popular")))
+        least, upto = upto, 4 * upto
+    return reduce(DataFrame.union, parts)
+
+
+def ranking_quality(lists: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:
+    """Mean precision and recall of the two lists, given each user's relevant movies.
+
+    One row: ``n_users``, then ``precision_`` and ``recall_`` of ``model`` and ``popular``.
+    """
+    liked = relevant.groupBy("userId").agg(F.collect_set("movieId").alias("liked"))
+    both = lists.join(liked, "userId")
+    hits = {name: F.size(F.array_intersect(name, "liked")) for name in ("model", "popular")}
+    return both.agg(F.count("*").alias("n_users"), *[
+        F.avg(n / by).alias(f"{measure}_{name}") for name, n in hits.items()
+        for measure, by in (("precision", F.lit(k)), ("recall", F.size("liked")))])

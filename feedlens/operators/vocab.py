@@ -199,3 +199,40 @@ def keywords(token_rows: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("book_id").orderBy(F.col("score").desc(), F.col("word"))
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("book_id", "rank", "word", "n", "score"))
+
+
+def word_pairs(books: DataFrame, min_len: int = MIN_WORD_LENGTH) -> DataFrame:
+    """How often each kept word follows another in a corpus: ``(corpus, first, second, n)``.
+
+    Pairs also reach across line ends, but not from one book to the next.
+    """
+    words = F.flatten(F.transform(F.split("body", "\n", -1), lambda line: tokens(line, min_len)))
+    following = F.transform(F.array(words), lambda w: F.arrays_zip(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))).alias("first"), F.slice(w, 2, F.size(w)).alias("second")))[0]
+    return (spread(books).where("body IS NOT NULL").select("corpus", F.explode(following).alias("p"))
+            .groupBy("corpus", "p.first", "p.second")
+            .agg(F.count("*").alias("n")))
+
+
+def phrases(pairs: DataFrame, k: int = 20, least: int = 5) -> DataFrame:
+    """The ``k`` word pairs of each corpus whose words follow each other far more often than chance.
+
+    ``pairs`` is read four times, so store it first. The score is the log-likelihood ratio of the
+    pair against independent words, rounded to three decimals; ties go by the words. Pairs seen
+    fewer than ``least`` times, or no more often than chance has it, are no phrases.
+    """
+    starts = pairs.groupBy("corpus", "first").agg(F.sum("n").cast("double").alias("r"))
+    ends = pairs.groupBy("corpus", "second").agg(F.sum("n").cast("double").alias("c"))
+    sizes = pairs.groupBy("corpus").agg(F.sum("n").cast("double").alias("total"))
+    n, r, c, total = (F.col(x) for x in ("n", "r", "c", "total"))
+
+    def term(seen: Column, one: Column, other: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * total / (one * other))).otherwise(0.0)
+
+    score = 2 * (term(n, r, c) + term(r - n, r, total - c) + term(c - n, total - r, c)
+                 + term(total - r - c + n, total - r, total - c))
+    scored = (pairs.where(n >= least).join(starts, ["corpus", "first"]).join(ends, ["corpus", "second"])
+              .join(sizes, "corpus").where(n > r * c / total).withColumn("score", F.round(score, 3)))
+    order = Window.partitionBy("corpus").orderBy(F.col("score").desc(), "first", "second")
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("corpus", "rank", "first", "second", "n", "score"))

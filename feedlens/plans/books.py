@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import vocab
+from feedlens.sources.sinks import stored
 from feedlens.sources.tables import read_table
 
 LEFT_CORPUS = "harbor_tales"
@@ -175,6 +176,12 @@ def book_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return vocab.keywords(_tokens_once(spark, folder), k)
 
 
+def book_phrases(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` set phrases and names of each corpus: word pairs far more frequent than chance."""
+    books = _books(spark, folder).dropDuplicates(["book_id"])
+    return vocab.phrases(stored(vocab.word_pairs(books), "word_pairs"), k)
+
+
 def corpus_pair_overlap(spark: SparkSession, folder: str, k: int = PRUNE_K) -> DataFrame:
     return vocab.pair_overlap(_pruned(spark, folder, k=k))
 
@@ -348,3 +355,31 @@ scored AS (
 )
 SELECT book_id, row_number() OVER (PARTITION BY book_id ORDER BY score DESC, word) AS rank, word, n, score
 FROM scored QUALIFY rank <= 10"""
+
+PHRASES_SQL = (TOKENS_CTE.replace("FROM books", "FROM (SELECT DISTINCT ON (book_id) * FROM books)")
+               .split("tokens AS")[0].replace("unnest(string_split(lower", "(string_split(lower")) + """
+texts AS (
+  SELECT corpus, book_id, list_filter(flatten(list(word ORDER BY line_no)), lambda w: length(w) > 3) AS words
+  FROM split_words GROUP BY ALL
+),
+pairs AS (
+  SELECT corpus, p[1] AS first, p[2] AS second, COUNT(*) AS n
+  FROM (SELECT corpus, unnest(list_transform(range(1, len(words)), lambda i: [words[i], words[i + 1]])) AS p FROM texts)
+  GROUP BY ALL
+),
+sums AS (
+  SELECT *, CAST(SUM(n) OVER (PARTITION BY corpus, first) AS DOUBLE) AS r,
+         CAST(SUM(n) OVER (PARTITION BY corpus, second) AS DOUBLE) AS c,
+         CAST(SUM(n) OVER (PARTITION BY corpus) AS DOUBLE) AS t
+  FROM pairs
+),
+scored AS (
+  SELECT corpus, first, second, n, round(2 * (n * ln(n * t / (r * c))
+    + CASE WHEN r > n THEN (r - n) * ln((r - n) * t / (r * (t - c))) ELSE 0 END
+    + CASE WHEN c > n THEN (c - n) * ln((c - n) * t / ((t - r) * c)) ELSE 0 END
+    + CASE WHEN t - r - c + n > 0 THEN (t - r - c + n) * ln((t - r - c + n) * t / ((t - r) * (t - c))) ELSE 0 END), 3) AS score
+  FROM sums WHERE n >= 5 AND n > r * c / t
+)
+SELECT corpus, CAST(row_number() OVER (PARTITION BY corpus ORDER BY score DESC, first, second) AS INTEGER) AS rank,
+       first, second, n, score
+FROM scored QUALIFY rank <= 20"""

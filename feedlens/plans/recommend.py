@@ -95,6 +95,18 @@ def als_recommend_users_for_movies(spark: SparkSession, folder: str, movies: Dat
     return rec.recommend_users(rec.fit(train), movies, n)
 
 
+def als_ranking_quality(spark: SparkSession, folder: str, n: int = 10, liked: float = 4.0) -> DataFrame:
+    """Whether top-``n`` lists find what users go on to like, and beat a plain list of popular movies.
+
+    A movie is liked by a user who rates it ``liked`` or more in the test ratings.
+    """
+    train, test = _split(spark, folder)
+    relevant = (test.where(F.col("rating") >= liked).select("userId", "movieId").distinct()
+                .join(train.select("movieId").distinct(), "movieId", "left_semi")
+                .join(train.select("userId").distinct(), "userId", "left_semi"))
+    return rec.ranking_quality(rec.unseen_lists(rec.fit(train), train, relevant, n), relevant, n)
+
+
 def als_live_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Top-``n`` movies for everyone who rates live, new users included, without a new fit."""
     run_dir = new_run_dir(spark, "als_live_recommendations")

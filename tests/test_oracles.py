@@ -31,6 +31,7 @@ PAIRS = [
     (books.vocab_intersect, books.VOCAB_INTERSECT_SQL),
     (books.vocab_union_all, books.VOCAB_UNION_ALL_SQL),
     (books.corpus_pair_overlap, books.PAIR_OVERLAP_SQL),
+    (books.book_phrases, books.PHRASES_SQL),
     (books.book_keywords, books.KEYWORDS_SQL),
     (events.event_decode, events.EVENT_DECODE_SQL),
     (events.event_time_hourly_counts, events.EVENT_HOURLY_SQL),

@@ -65,3 +65,32 @@ def test_top_n_equals_brute_force(spark, planted):
         scores = sorted(((float(ufac[u] @ v), i) for i, v in items.items()), reverse=True)
         assert [r.score for r in mine] == pytest.approx([s for s, _ in scores[:10]], rel=1e-4)
         assert all(a.score >= b.score for a, b in zip(mine, mine[1:]))
+
+
+def test_lists_hold_only_unseen_movies_and_are_measured_by_hits(spark, planted):
+    _, _, model = planted
+    rng = np.random.default_rng(2)
+    seen = {u: set(rng.choice(60, size, replace=False).tolist()) for u, size in enumerate([1, 5, 20, 58, 60, 40])}
+    rows = [(u, m, 1.0) for u, movies in seen.items() for m in movies]
+    schema = "userId int, movieId int, rating float"
+    train = spark.createDataFrame(rows + rows[:30], schema)
+    lists = {r.userId: r for r in rec.unseen_lists(model, train, train.where("userId <> 2"), 10).collect()}
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    counts = {m: sum(m in s for s in seen.values()) for m in range(60)}
+    assert set(lists) == {0, 1, 3, 4, 5}
+    for u, r in lists.items():
+        new = set(range(60)) - seen[u]
+        assert r.popular == sorted(new, key=lambda m: (-counts[m], m))[:10]
+        assert len(set(r.model)) == len(r.model) == min(10, len(new)) and set(r.model) <= new
+        best = sorted((float(users[u] @ items[m]) for m in new), reverse=True)[:10]
+        assert [float(users[u] @ items[m]) for m in r.model] == pytest.approx(best, rel=1e-4)
+    liked = [(0, lists[0].model[0]), (0, lists[0].popular[0]), (0, 777), (1, 888), (1, 888)]
+    got = rec.ranking_quality(rec.unseen_lists(model, train, train, 10),
+                              spark.createDataFrame(liked, "userId int, movieId int"), 10).first()
+    hits = {name: len(set(lists[0][name]) & {m for _, m in liked[:3]}) for name in ("model", "popular")}
+    for name, n in hits.items():
+        assert got[f"precision_{name}"] == pytest.approx(n / 10 / 2)
+        assert got[f"recall_{name}"] == pytest.approx(n / len({m for _, m in liked[:3]}) / 2)
+    none = rec.ranking_quality(rec.unseen_lists(model, train.limit(0), train.limit(0)), train.limit(0)).first()
+    assert tuple(none) == (0, None, None, None, None)
