@@ -38,9 +38,8 @@ def _joined(parts: Column, n: int) -> Column:
             d, F.coalesce(F.get(b["done"], i + F.size(d)), F.array().cast(f"array<{TIME}>"))))
         return F.struct(done.alias("done"), _latest_starts(a["last"], b["done"], b["last"], n).alias("last"))
 
-    nothing = F.struct(F.array(*[F.array().cast(f"array<{TIME}>")] * n).alias("done"),
-                       F.array(*[F.lit(None).cast(TIME)] * n).alias("last"))
-    return F.aggregate(parts, nothing, join)
+    # starts from the first summary: most slices hold a single record and need no joining
+    return F.aggregate(F.slice(parts, 2, F.size(parts)), F.struct(parts[0]["done"].alias("done"), parts[0]["last"].alias("last")), join)
 
 
 def _reached(blocks: Column, n: int, limit: int) -> Column:
