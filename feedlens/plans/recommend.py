@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import decode
 from feedlens.operators import recommend as rec
-from feedlens.plans.ratings import all_ratings, complete_file_ratings
+from feedlens.plans.ratings import complete_file_ratings, stream_ratings
 from feedlens.session import new_run_dir
 from feedlens.sources.tables import stream_table
 from feedlens.streaming.live_lists import current_lists, keep_lists
-from feedlens.streaming.refit import refit_from_table
+from feedlens.streaming.refit import append_ratings, refit_from_table
 
 
 def _split(spark, folder, run_dir=None):
@@ -122,9 +122,6 @@ def als_refit_append(spark: SparkSession, folder: str, run_dir: str | None = Non
     """Store the file ratings, append the live-feed ratings, refit and evaluate."""
     run_dir = run_dir or new_run_dir(spark, "als_refit_append")
     table = f"{run_dir}/ratings"
-    ratings = all_ratings(spark, folder)
-    ratings.where(F.col("source") == "file").drop("source") \
-        .write.mode("overwrite").parquet(table)
-    ratings.where(F.col("source") == "stream").drop("source") \
-        .write.mode("append").parquet(table)
-    return refit_from_table(spark, table, run_dir)
+    append_ratings(complete_file_ratings(spark, folder), table, 0)
+    append_ratings(stream_ratings(spark, folder), table, 1)
+    return refit_from_table(spark, table, f"{run_dir}/model")

@@ -1,14 +1,15 @@
 """Keeping the recommender current from a live rating feed.
 
-Every non-empty micro-batch of decoded ratings is appended to the stored
-ratings table under its batch id (a replayed batch overwrites its own folder,
-so nothing is appended twice), the model is refitted from scratch on the whole
-table and saved under the batch id, and only then is it published by writing
-a one-row pointer. Empty batches do nothing.
+Every non-empty micro-batch of decoded ratings is appended to the stored ratings table under
+its batch id, already split into training and test ratings. A replayed batch overwrites its own
+folder, so nothing is appended twice, and a refit rewrites none of the ratings held. The model is
+fitted from scratch on the whole table, saved under the batch id, and only then published by a
+one-row pointer of that batch. Empty batches do nothing.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +17,38 @@ from feedlens.operators import recommend as rec
 from feedlens.streaming import runner
 
 
-def refit_from_table(spark: SparkSession, table: str, run_dir: str,
-                     model_path: str | None = None) -> DataFrame:
-    """Split the stored ratings again (into a new stored split under ``run_dir``),
-    refit from scratch, save the model and report
+def append_ratings(ratings: DataFrame, table: str, batch_id: int) -> None:
+    """Add a batch of ratings to the stored table, each in the part the split gives it."""
+    (rec.label_split(ratings).select("userId", "movieId", "rating", "part")
+     .write.mode("overwrite").partitionBy("part").parquet(f"{table}/batch_id={batch_id}"))
+
+
+def refit_from_table(spark: SparkSession, table: str, model_path: str) -> DataFrame:
+    """Fit on all stored training ratings, save the model and report
     ``n_ratings, n_train, n_test, n_scored, rmse``."""
-    stored = spark.read.parquet(table).select("userId", "movieId", "rating")
-    train, test = rec.stored_split(stored, f"{run_dir}/split")
-    model = rec.fit(train, model_path or f"{run_dir}/model")
-    metrics = rec.evaluate(train, test, model)
-    n_ratings = train.unionByName(test).agg(F.count(F.lit(1)).alias("n_ratings"))
-    return n_ratings.crossJoin(metrics)
+    stored = spark.read.schema("userId int, movieId int, rating float, batch_id long, part string").parquet(table)
+    train, test = (stored.where(F.col("part") == part) for part in ("train", "test"))
+    metrics = rec.evaluate(train, test, rec.fit(train, model_path))
+    return metrics.select((F.col("n_train") + F.col("n_test")).alias("n_ratings"), "*")
 
 
 def publish(run_dir: str, batch_id: int, model_path: str, metrics: DataFrame) -> None:
-    """Point readers at a fully saved model (and record its error)."""
-    (metrics.select(F.lit(batch_id).alias("batch_id"), F.lit(model_path).alias("model_path"),
-                    "*")
-     .write.mode("overwrite").parquet(f"{run_dir}/published"))
+    """Point readers at a fully saved model (and record its error).
+
+    Every batch has a pointer of its own, so a reader never meets a moment without one.
+    """
+    (metrics.select(F.lit(model_path).alias("model_path"), "*")
+     .write.mode("overwrite").parquet(f"{run_dir}/published/batch_id={batch_id}"))
+
+
+def published(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The pointer to the newest model: one row with its batch, its path and its error."""
+    return spark.read.parquet(f"{run_dir}/published").orderBy(F.col("batch_id").desc()).limit(1)
+
+
+def published_model(spark: SparkSession, run_dir: str) -> ALSModel:
+    """The newest model that was fully saved."""
+    return ALSModel.load(published(spark, run_dir).first()["model_path"])
 
 
 def continual_refit(ratings: DataFrame, start: DataFrame | None, run_dir: str,
@@ -50,21 +65,14 @@ def continual_refit(ratings: DataFrame, start: DataFrame | None, run_dir: str,
     spark = ratings.sparkSession
     table = f"{run_dir}/ratings"
     if start is not None:
-        (start.select("userId", "movieId", "rating").write.mode("overwrite")
-         .parquet(f"{table}/batch_id=-1"))
+        append_ratings(start, table, -1)
 
     def each_batch(batch: DataFrame, batch_id: int):
-        rows = batch.select("userId", "movieId", "rating").persist()
-        try:
-            if rows.isEmpty():
-                return
-            rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
+        if batch.isEmpty():
+            return
+        append_ratings(batch, table, batch_id)
         model_path = f"{run_dir}/models/batch_id={batch_id}"
-        metrics = refit_from_table(spark, table, f"{run_dir}/work/batch_id={batch_id}",
-                                   model_path)
-        publish(run_dir, batch_id, model_path, metrics)
+        publish(run_dir, batch_id, model_path, refit_from_table(spark, table, model_path))
 
     trigger = interval if slide is None else slide
     writer = ratings.writeStream.foreachBatch(each_batch)

@@ -4,13 +4,13 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import StructType
 
 from feedlens.sources.tables import stream_folder
 from feedlens.streaming import live_lists
 
 RANK, REG = 3, 0.01
-RATING = "userId int, movieId int, rating float"
+RATING = StructType().add("userId", "integer").add("movieId", "integer").add("rating", "float")
 
 
 def solved(ratings, factors):
@@ -28,11 +28,11 @@ def test_live_ratings_renew_only_their_users_lists(spark, scratch, monkeypatch,
     table = spark.createDataFrame(list(factors.items()), "id int, features array<float>")
     draw = lambda users, n: [(rng.choice(users), rng.randrange(28), rng.choice([0.5, 3.0, 5.0])) for _ in range(n)]
     train, batches = draw(range(10), 60), [draw([1, 2, 50], 20), draw([2, 3], 9), [(60, 27, 5.0)]]
-    schema, seen = _parse_datatype_string(RATING), {}
+    seen = {}
     for n, batch in enumerate(batches):
-        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        spark.createDataFrame(batch, RATING).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
         # each round stops the stream and goes on from its checkpoint
-        live_lists.keep_lists(stream_folder(spark, f"{scratch}/in", schema), spark.createDataFrame(train, schema), table,
+        live_lists.keep_lists(stream_folder(spark, f"{scratch}/in", RATING), spark.createDataFrame(train, RATING), table,
                               f"{scratch}/out", f"{scratch}/ck", REG, 10)
         before, seen = seen, {}
         for r in live_lists.current_lists(spark, f"{scratch}/out").collect():

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from feedlens.plans import access, books, envelopes, events, incidents, ratings, streams
+from feedlens.plans import access, books, envelopes, events, incidents, ratings, recommend, streams
 from tests.compare import assert_same
 
 PAIRS = [
@@ -73,6 +73,7 @@ PAIRS = [
     (streams.feed_silence_alerts, streams.SILENCE_ALERTS_SQL),
     (ratings.rating_union_all, ratings.UNION_ALL_SQL),
     (ratings.movie_title_upper, ratings.TITLE_UPPER_SQL),
+    (recommend.rmse_baseline, ratings.RMSE_BASELINE_SQL),
     (streams.event_running_counts, streams.EVENT_RUNNING_COUNTS_SQL),
     (streams.event_interval_counts, streams.EVENT_INTERVAL_COUNTS_SQL),
     (streams.event_two_feed_totals, streams.EVENT_TWO_FEED_TOTALS_SQL),

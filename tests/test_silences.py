@@ -4,13 +4,13 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql.types import StructType
 
 from feedlens.sources.tables import stream_folder
 from feedlens.streaming.silences import alert_silences, silence_alerts
-from pyspark.sql.types import _parse_datatype_string
 
 T0 = dt.datetime(2024, 1, 1)
-SCHEMA = "source string, channel string, arrived_at timestamp"
+SCHEMA = StructType().add("source", "string").add("channel", "string").add("arrived_at", "timestamp")
 
 
 def expected(rows, limit):
@@ -32,13 +32,12 @@ def test_one_alert_per_silence_over_batches_and_restarts(spark, scratch, by):
     rows += [("a", "2", 200), ("a", "2", 210), ("c", "x", 5)] + rows[:40]
     # by source, the second one lags far behind the first when its lines are read
     key = (lambda r: r[2] // 100) if by == "time" else (lambda r: ("abc".index(r[0]), r[2] // 300))
-    schema = _parse_datatype_string(SCHEMA)
     for n, part in enumerate(sorted({key(r) for r in rows})):
         own = [(s, c, T0 + dt.timedelta(seconds=t)) for s, c, t in rows if key((s, c, t)) == part]
-        spark.createDataFrame(own, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        spark.createDataFrame(own, SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
         if n % 2:  # a run stops here; the next one goes on from its checkpoint
-            alert_silences(stream_folder(spark, f"{scratch}/in", schema, 1), f"{scratch}/out", f"{scratch}/ck", 10)
-    alert_silences(stream_folder(spark, f"{scratch}/in", schema, 1), f"{scratch}/out", f"{scratch}/ck", 10)
+            alert_silences(stream_folder(spark, f"{scratch}/in", SCHEMA, 1), f"{scratch}/out", f"{scratch}/ck", 10)
+    alert_silences(stream_folder(spark, f"{scratch}/in", SCHEMA, 1), f"{scratch}/out", f"{scratch}/ck", 10)
     got = [tuple(r) for r in silence_alerts(spark, f"{scratch}/out", 10).collect()]
     assert len(got) == len(set(got)) and set(got) == expected(rows, 10)
     raised = spark.read.parquet(f"{scratch}/out/alerts").where("NOT withdrawn")
@@ -46,8 +45,7 @@ def test_one_alert_per_silence_over_batches_and_restarts(spark, scratch, by):
 
 
 def test_an_alert_comes_during_the_silence(spark, scratch):
-    schema = _parse_datatype_string(SCHEMA)
     rows = [("a", "1", T0), ("a", "2", T0), ("a", "2", T0 + dt.timedelta(seconds=11))]
-    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in")
-    alert_silences(stream_folder(spark, f"{scratch}/in", schema), f"{scratch}/out", f"{scratch}/ck", 10)
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/in")
+    alert_silences(stream_folder(spark, f"{scratch}/in", SCHEMA), f"{scratch}/out", f"{scratch}/ck", 10)
     assert {r.channel for r in silence_alerts(spark, f"{scratch}/out", 10).collect()} == {"1", "2"}
