@@ -92,13 +92,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str) -> Dat
              .select(F.col("id").alias("at_id"), F.col("key").alias("at_key"), "gone"))
     lines = _lines(F.col("text"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    return (source.join(later, source["id"].eqNullSafe(later["at_id"])
+    done = (source.join(later, source["id"].eqNullSafe(later["at_id"])
                         & (source["key"] == later["at_key"]), "left")
             .select("record", "id", "text", "gone", F.when(F.size("gone") > 0, lines).alias("lines"))
             .select("record", "id",
                     F.when(F.col("lines").isNull(), F.col("text"))
                     .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "")).alias("text"),
                     F.when(F.col("lines").isNull(), 0).otherwise(F.size("gone")).alias("removed_lines")))
+    # exploded, so that a caller's filter on a result does not cut each text anew for every line of it
+    return done.select(F.explode(F.array(F.struct("*"))).alias("row")).select("row.*")
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
