@@ -12,6 +12,10 @@ WIDTH, PERCENT = 5, 75
 #: Units of measure that may follow a number.
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hours minutes seconds "
          "days weeks months years km/h mph m/s % percent dollars euros pounds cents usd eur gbp")
+#: Words that often begin a sentence and are no names.
+OPENERS = ("The An In On At If How What When Where Which Who Why It He She They We You Each Every There This That "
+           "These Those For From After Before And But So Then Is Are Was Were Do Does Did Find Der Die Das Wie Was Wenn "
+           "Le La Les Un Une Si El Los Las En De")
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 _SPACE = r"[\x20\x09-\x0D]"
 
@@ -20,14 +24,20 @@ def template_words(text: Column) -> Column:
     """The words of a text in lower case, with typed placeholders for what may vary.
 
     Words of digits become numbers, a known unit after a number becomes a unit, and a
-    capitalised word inside a sentence becomes a name. Every word stays one word.
+    capitalised word becomes a name, at the start of a sentence too unless sentences often
+    begin with it. Every word stays one word.
     """
+    openers = "|".join(OPENERS.split())
     units = "|".join(sorted(UNITS.split(), key=len, reverse=True))
     text = F.regexp_replace(
         text, rf"(?<![^\x20\x09-\x0D])[(\[$€£+-]*\d[\d.,:/]*[)\].,;:!?]*(?![^\x20\x09-\x0D])", NUMBER)
     text = F.regexp_replace(
         text, rf"(?<={NUMBER}[\x20\x09-\x0D])(?:{units})[.,;:!?)]*(?![^\x20\x09-\x0D])", UNIT)
-    text = F.regexp_replace(text, r"(?<=[\p{L}\d,;>]\x20)\p{Lu}\p{Ll}[\p{L}'-]*", NAME)
+    # looks back only once it has met a capital, which few characters are
+    word = r"[\p{L}'-]"
+    text = F.regexp_replace(text, (
+        r"\p{Lu}(?<![^\x20\x09-\x0D].)"
+        rf"(?:(?<=[\p{{L}}\d,;>]\x20.)|(?<!(?=(?:{openers})(?!{word})).))\p{{Ll}}{word}*"), NAME)
     return _words(F.lower(text))
 
 

@@ -177,3 +177,15 @@ def test_results_do_not_depend_on_partitions(spark, data_dir):
     once = near_duplicates(docs, "doc_id", "text").select("id", "component_id")
     again = near_duplicates(docs.repartition(7, F.hash("text")), "doc_id", "text").select("id", "component_id")
     assert sorted(once.collect()) == sorted(again.collect())
+
+
+def test_short_questions_that_begin_with_names_are_found_with_other_values(spark):
+    item = "Tom has 5 apples. Tom eats 2 of them. How many apples does Tom have left?"
+    told = ["Anna has 9 apples. Anna eats 4 of them. How many apples does Anna have left?",
+            "So: Tom has 5 apples. Tom eats 2 of them. How many apples does Tom have left? He said three.",
+            "Anna has 9 apples. Peter eats 4 of them. How many apples does Karl have left?",
+            "Anna has 9 brothers. Anna likes 4 of them. How many friends does Anna have here?"]
+    docs = spark.createDataFrame(list(enumerate([*told, told[0]])), "id long, text string")
+    items = spark.createDataFrame([(9, item)], "id long, text string")
+    got = {r.id: r.changed for r in benchmark_matches(docs, items, "id", "text", "id", "text").collect()}
+    assert got == {0: 3, 1: 0, 4: 3}
