@@ -65,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str) -> Dat
     hashed = F.flatten(F.transform(F.array(lines), lambda at: F.transform(_windows(at), lambda w: F.struct(
         w.alias("window"), F.xxhash64(F.slice(at, F.shiftright(w, 4) + 1, w % ROOM)).alias("chunk")))))
     chunks = stored(source.where("text <> ''").select("id", "key", F.explode(hashed).alias("c"))
-                    .select("id", "key", "c.*"), "chunks")
+                    .select("id", "key", "c.*"), "chunks", "zstd")
     # stored, so that the join can split the rows of a very common chunk over tasks
     repeated = stored(chunks.groupBy("chunk").count().where("count > 1").select("chunk"), "repeated")
     places = (chunks.join(repeated, "chunk").groupBy("id", "key")
@@ -77,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str) -> Dat
         .select("id", "key", F.explode(F.transform("windows", lambda w: F.struct(
             F.shiftright(w, 4).alias("start"), (F.shiftright(w, 4) + w % ROOM).alias("stop"),
             F.array_join(F.slice("lines", F.shiftright(w, 4) + 1, w % ROOM), "\n").alias("passage"))))
-            .alias("c")).select("id", "key", "c.*"), "passages")
+            .alias("c")).select("id", "key", "c.*"), "passages", "zstd")
     # grouped by the text itself: equal hashes alone remove nothing
     place = F.struct("id", "key", "start", "stop")
     first = (spelled.groupBy("passage").agg(F.min(place).alias("first"), F.max(place).alias("last"))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from feedlens.session import new_run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` below the shared folder and return it read back.
 
     What follows no longer depends on the executors that computed it, and reads
     only the columns it needs.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
