@@ -40,6 +40,7 @@ ARTICLE_WORDS = frozenset("post entry article user reader".split())
 HEAD_WORDS = frozenset("header masthead banner".split())
 #: What a form holds only if it is wrapped around a whole page.
 PAGE_PARTS = re.compile(r"<(?:article|main|section|nav|header|footer|h1)\b", re.IGNORECASE)
+FORM_END = re.compile("</form", re.IGNORECASE)
 #: Elements that hold the page or its article, whatever their class names say.
 PAGE_TAGS = frozenset("html body main article".split())
 CONTAINERS = frozenset("html body main article section div td center".split())
@@ -70,8 +71,8 @@ def _holds_article(tag: str, page: str, at: int, inside: list[tuple[str, str]])
         return any(outer == "article" for outer, _ in inside)
     if tag != "form":
         return False
-    end = page.lower().find("</form", at) if len(page) < 1 << 20 else page.find("</form", at)
-    end = len(page) if end < 0 else end
+    found = FORM_END.search(page, at)
+    end = found.start() if found else len(page)
     return 2 * (end - at) > len(page) or bool(PAGE_PARTS.search(page, at, end))
 
 
