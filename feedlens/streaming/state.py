@@ -8,6 +8,10 @@ query's checkpoint and survives restarts.
 Rows are combined before the state shuffle: each input task turns its rows
 into ``(key, rows)`` pairs, so a key holding a large share of a batch sends
 one small row per task to the state operator rather than all of its rows.
+
+Spark calls Python once for every group with new rows, which costs far more
+than the update itself. So keys are dealt into a fixed number of groups, and
+a group's state holds the values of all its keys.
 """
 
 from __future__ import annotations
@@ -58,13 +62,22 @@ def _combine(batches):
         yield _collapse(parts)
 
 
+# Groups that share the keys. A query keeps this number in its checkpoint, as its state
+# is stored by group.
+GROUPS = 8_192
+
+
 def _stepper(update: Update):
-    def step(key, batches, state):
-        new_rows = int(sum(b["rows"].sum() for b in batches))
-        stored = state.get[0] if state.exists else None
-        value = int(update(new_rows, stored))
-        state.update((value,))
-        yield pd.DataFrame({"key": [key[0]], "n": [value]})
+    def step(_, batches, state):
+        new_rows: dict[str | None, int] = {}
+        for batch in batches:
+            for key, rows in zip(batch["key"], batch["rows"].tolist()):
+                new_rows[key] = new_rows.get(key, 0) + rows
+        values = dict(zip(*state.get)) if state.exists else {}
+        for key, rows in new_rows.items():
+            values[key] = int(update(rows, values.get(key)))
+        state.update((list(values), list(values.values())))
+        yield pd.DataFrame({"key": pd.Series(list(new_rows), dtype=object), "n": [values[key] for key in new_rows]})
     return step
 
 
@@ -72,6 +85,7 @@ def keyed_state(stream: DataFrame, key_col: str, update: Update = add_new_rows)
     """``(key, n)`` rows for every key that received rows in a batch (update mode)."""
     keys = stream.select(F.col(key_col).cast("string").alias("key"))
     combined = keys.mapInPandas(_combine, "key string, rows long")
-    return combined.groupBy("key").applyInPandasWithState(
-        _stepper(update), "key string, n long", "n long", "update",
+    dealt = combined.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(GROUPS)))
+    return dealt.groupBy("group").applyInPandasWithState(
+        _stepper(update), "key string, n long", "keys array<string>, ns array<long>", "update",
         GroupStateTimeout.NoTimeout)

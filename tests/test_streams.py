@@ -132,6 +132,22 @@ def test_user_state_counts_a_hot_key_and_a_null_key(spark, scratch):
     assert got == {"hot": 350, "x": 2, "y": 1, None: 2}
 
 
+def test_user_state_steps_once_for_many_keys(spark, scratch, monkeypatch):
+    from feedlens.streaming import state
+
+    monkeypatch.setattr(state, "GROUPS", 3)
+    batches = [[str(i) for i in range(50)] + [None], ["1", "1", "new", None], ["2"]]
+    for n, keys in enumerate(batches):
+        spark.createDataFrame([(k,) for k in keys], "key string").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        source = spark.readStream.schema("key string").parquet(f"{scratch}/in")
+        query = counts.updates_each_batch(keyed_state(source, "key"), f"{scratch}/out", f"{scratch}/cp")
+        # a row of state, and a call, for each group and not for each key
+        assert query.recentProgress[0].stateOperators[0].numRowsTotal == 3
+        written = {r.key: r.n for r in spark.read.parquet(f"{scratch}/out/batch_id={n}").collect()}
+        before = [k for b in batches[:n + 1] for k in b]
+        assert written == {k: before.count(k) for k in keys}
+
+
 def test_combining_within_a_task_flushes_and_sums(monkeypatch):
     import pandas as pd
 
