@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from feedlens.operators import overlap
 from feedlens.operators.overlap import closest_items
 
 
@@ -31,6 +32,20 @@ def test_closest_items_with_members_that_have_nearly_all_items(spark, part):
     assert got == brute_force({i: m for i, m in members.items() if m}, 5)
 
 
+def test_tasks_pass_on_only_the_closest_items(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(overlap, "LISTED", 100)
+    passed = []
+    by_others = overlap._closest_by_others
+    monkeypatch.setattr(overlap, "_closest_by_others", lambda *a: passed.append(by_others(*a)) or passed[0])
+    rng = random.Random(2)
+    members = {f"m{i}": {"all", f"u{i % 7}", f"u{rng.randrange(30)}"} for i in range(200)}
+    pairs = spark.createDataFrame([(i, m) for i, ms in members.items() for m in ms], "movie string, user string")
+    assert {tuple(r) for r in closest_items(pairs, "movie", "user", 2).collect()} == brute_force(members, 2)
+    # all 200 items share a member, which makes 39,800 pairs
+    assert passed[0].count() <= 200 * 2 * -(-pairs.count() // 50)
+
+
 def test_no_items_have_no_neighbours(spark):
     assert closest_items(spark.createDataFrame([], "a int, b int"), "a", "b").count() == 0
     assert closest_items(spark.createDataFrame([(1, 2)], "a int, b int"), "a", "b").count() == 0
