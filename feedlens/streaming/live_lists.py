@@ -22,6 +22,8 @@ from feedlens.streaming import runner
 
 #: Movies scored at once; their factors go to every task.
 MOVIES = 100_000
+#: Scores that a task holds at once, of some users for all movies of a block.
+SCORES = 1_000_000
 
 
 def rating_sums(ratings: DataFrame, factors: DataFrame, rank: int) -> DataFrame:
@@ -53,14 +55,18 @@ def user_vectors(n: np.ndarray, sums: np.ndarray, rank: int, reg: float) -> np.n
 def _top(movies: np.ndarray, factors: np.ndarray, reg: float, k: int) -> Callable:
     """A function giving the best ``k`` of some movies for each user's sums."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        users = max(1, SCORES // len(movies))
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
+            for at in range(0, whole.num_rows, users):
+                batch = whole.slice(at, users)
                 n = batch.column("n").to_numpy()
                 sums = batch.column("sums").flatten().to_numpy().reshape(len(n), -1)
                 scores = user_vectors(n, sums, factors.shape[1], reg) @ factors.T
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                each = best.shape[1]
+                # only scores as high as the last one wanted are put in order, equal ones by movie
+                each = min(k, len(movies))
+                user, movie = np.nonzero(scores >= np.partition(scores, -each, axis=1)[:, -each, None])
+                movie = movie[np.lexsort((-scores[user, movie], user))]
+                best = movie[np.searchsorted(user, np.arange(len(n)))[:, None] + np.arange(each)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(batch.column("userId").to_numpy(), each), pa.int32()),
                      pa.array(movies[best].ravel(), pa.int32()),

@@ -1,8 +1,10 @@
 """Lists renewed by live ratings, against solving each user's problem directly."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
@@ -48,3 +50,19 @@ def test_live_ratings_renew_only_their_users_lists(spark, scratch, monkeypatch,
             assert [r[2] for r in rows] == pytest.approx([scores[r[1]] for r in rows], abs=1e-4)
             if user not in {u for u, m, _ in batch if m in factors}:
                 assert rows == before[user]
+
+
+def test_memory_of_a_task_does_not_grow_with_the_movies():
+    rng = np.random.default_rng(1)
+    factors = rng.normal(size=(50_000, 1))
+    users = pa.RecordBatch.from_arrays([pa.array(range(300), pa.int32()), pa.array([1] * 300), pa.array([[1.0, 2.0]] * 300)],
+                                       ["userId", "n", "sums"])
+    tracemalloc.start()
+    try:
+        lists = list(live_lists._top(np.arange(len(factors)), factors, REG, 2)(iter([users])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    best = np.argsort(-factors[:, 0])[:2].tolist()
+    assert [m for batch in lists for m in batch.column("movieId").to_pylist()] == best * 300
+    assert peak < 64 << 20
