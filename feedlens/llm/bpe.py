@@ -30,77 +30,89 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Reads bytes and emits the ids of their BPE encoding.
+    """Reads bytes and tells the last token of the BPE encoding of all it has read.
 
     A sequence of tokens is the encoding of its bytes exactly when each two neighbours
     are the encoding of theirs. That makes a nondeterministic transducer: it has read
     some tokens and part of a next one, and may end a token only after one it is
     compatible with. Its determinised states are built when first reached: each holds
-    every (last token, part of the next) still possible with the ids not yet emitted.
-    Ids are emitted as soon as all possibilities agree on them, after a lookahead no
-    longer than the longest token.
+    every (last token, part of the next) still possible. As bytes have one encoding, one
+    token at most can end at each of them, and the last tokens lead back to the start.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.parts = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
+        self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.restart()
 
     def restart(self) -> None:
         """Forget all states built so far."""
-        self.start = {"state": ((-1, b"", ()),)}
+        self.start = {"state": ((b"", b""),)}
         self.known = {self.start["state"]: self.start}
 
-    def merge(self, data: bytes) -> list[int]:
-        """Encode a few bytes by merging the pair of lowest rank until none is left."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, 1 << 60) for a, b in zip(parts, parts[1:])]
-            i = min(range(len(ranks)), key=ranks.__getitem__)
-            if ranks[i] == 1 << 60:
-                break
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[p] for p in parts]
-
-    def follows(self, a: int, b: int) -> bool:
-        """Whether token b can stand right after token a."""
-        if a < 0:
-            return self.merge(self.tokens[b]) == [b]
+    def merged_from(self, token: bytes) -> tuple[bytes, bytes] | None:
+        """The two tokens that merge into a longer one last; None if its bytes never become it."""
+        if token not in self.halves:
+            parts = [token[i:i + 1] for i in range(len(token))]
+            while len(parts) > 2:
+                ranks = [self.ranks.get(a + b, 1 << 60) for a, b in zip(parts, parts[1:])]
+                i = min(range(len(ranks)), key=ranks.__getitem__)
+                if ranks[i] == 1 << 60:
+                    break
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            self.halves[token] = (parts[0], parts[1]) if len(parts) == 2 else None
+        return self.halves[token]
+
+    def follows(self, a: bytes, b: bytes) -> bool:
+        """Whether token b can stand right after token a, or first if a is empty."""
         found = self.pairs.get((a, b))
         if found is None:
             if len(self.pairs) > PAIRS:
                 self.pairs.clear()
-            both = self.tokens[a] + self.tokens[b]
-            found = both not in self.ranks and self.merge(both) == [a, b]
+            found = (len(b) == 1 or self.merged_from(b) is not None) and (not a or self.stay_apart(a, b))
             self.pairs[a, b] = found
         return found
 
-    def step(self, state: dict, byte: int) -> tuple[tuple[int, ...], dict]:
-        """Build the transition of a state on a byte: ids to emit, next state."""
-        ahead = []
+    def stay_apart(self, a: bytes, b: bytes) -> bool:
+        """Whether no merge across the border of two tokens comes before those within them.
+
+        Takes the merges within both back, the latest first, and looks at the tokens that
+        stood at the border then. Of equal merges, the left one comes first. A token ranks
+        above the two it merges from, as in any trained vocabulary.
+        """
+        ranks, before = self.ranks, 1 << 60
+        while ranks.get(a + b, 1 << 60) >= before:
+            if len(a) > 1 and (len(b) == 1 or ranks[a] > ranks[b]):
+                before = ranks[a]
+                a = self.merged_from(a)[1]
+            elif len(b) > 1:
+                before = ranks[b] + 1
+                b = self.merged_from(b)[0]
+            else:
+                return True
+        return False
+
+    def step(self, state: dict, byte: int) -> tuple[bytes, dict]:
+        """Build the transition of a state on a byte: the token that ends there, next state."""
+        ahead, ended = [], b""
         letter = BYTES[byte]
-        for last, part, waiting in state["state"]:
+        for last, part in state["state"]:
             part += letter
             if part in self.parts:
-                ahead.append((last, part, waiting))
-            rank = self.ranks.get(part)
-            if rank is not None and self.follows(last, rank):
-                ahead.append((rank, b"", (*waiting, rank)))
-        agreed = ahead[0][2]
-        for _, _, waiting in ahead[1:]:
-            while waiting[:len(agreed)] != agreed:
-                agreed = agreed[:-1]
-        if agreed:
-            ahead = [(a, p, w[len(agreed):]) for a, p, w in ahead]
+                ahead.append((last, part))
+            if not ended and part in self.ranks and self.follows(last, part):
+                ended = part
+        ahead.append((ended, b""))
         after = tuple(ahead)
         if len(self.known) > STATES:
             self.restart()
         target = self.known.get(after)
         if target is None:
             target = self.known[after] = {"state": after}
-        state[byte] = found = (agreed, target)
+        state[byte] = found = (ended, target)
         return found
 
     def encode(self, data: bytes) -> list[int]:
@@ -108,13 +120,17 @@ class Transducer:
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
-        ids: list[int] = []
+        ended = []
         state = self.start
         for byte in data:
-            emitted, state = state.get(byte) or self.step(state, byte)
-            if emitted:
-                ids += emitted
-        return ids + next((list(w) for _, part, w in state["state"] if not part), [])
+            token, state = state.get(byte) or self.step(state, byte)
+            ended.append(token)
+        ids, at = [], len(ended)
+        while at:
+            token = ended[at - 1]
+            ids.append(self.ranks[token])
+            at -= len(token)
+        return ids[::-1]
 
 
 class Encoder(dict):
