@@ -143,6 +143,12 @@ def test_repeated_lists_of_short_lines_go_whole(spark):
     assert [got[i] for i in range(10)] == [*lists, *(own[i] + own[i + 4] for i in range(4)), *texts[8:]]
 
 
+def test_texts_are_shuffled_once_after_their_passages_are_known(spark):
+    docs = spark.createDataFrame([(1, "One. Two."), (2, "Three.")], "id long, text string")
+    plan = remove_repeated_passages(docs, "id", "text")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
+
+
 def test_questions_are_found_with_other_values_if_they_change_alike(spark):
     item = ("A farmer called Anna sells 12 apples to Peter every day and Anna keeps 30 kg of pears for the "
             "winter market while Peter eats 12 apples on the long way home")
