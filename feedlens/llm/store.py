@@ -2,17 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.session import new_run_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run inside leave no shuffle files behind.
+
+    Without this they stay on the executors' disks until the driver happens to collect its
+    garbage, so a job of several steps holds those of all steps at once.
+    """
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
+
 
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` below the shared folder and return it read back.
 
     What follows no longer depends on the executors that computed it, and reads
-    only the columns it needs.
+    only the columns it needs. The shuffle files of the step are removed.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Near-duplicate texts and vectors, repeated passages and benchmark questions."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from feedlens.llm.components import components, spanning_links
 from feedlens.llm.decontaminate import benchmark_matches
 from feedlens.llm.linededup import remove_repeated_passages
 from feedlens.llm.neardup import near_duplicates
+from feedlens.llm.store import stored
 from feedlens.llm.vectordup import similar_vectors
 
 
@@ -149,6 +151,22 @@ def test_texts_are_shuffled_once_after_their_passages_are_known(spark):
     assert plan.count("Join") == 1 and "Aggregate" not in plan
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def files():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in blocks.mkString(" ").split() if "/shuffle_" in name}
+
+    before, setting = files(), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    table = stored(spark.range(1000).groupBy("id").count(), "counts")
+    for _ in range(50):
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == setting
+    assert table.count() == 1000
+
+
 def test_questions_are_found_with_other_values_if_they_change_alike(spark):
     item = ("A farmer called Anna sells 12 apples to Peter every day and Anna keeps 30 kg of pears for the "
             "winter market while Peter eats 12 apples on the long way home")
