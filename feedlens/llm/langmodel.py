@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedlens.llm import attention as model
 from feedlens.llm.arrowtext import Words, slices
 from feedlens.llm.bpe import SPLIT, read_ranks
-from feedlens.llm.store import stored
+from feedlens.llm.store import shuffles_removed, stored
 from feedlens.llm.toxicity import in_fold
 
 #: Text bytes of a shard, the unit in which documents meet the counts of their words.
@@ -108,8 +108,9 @@ def _counts(size: int, key):
 
 
 def _counted(lessons: DataFrame, size: int, key) -> np.ndarray:
-    found = (lessons.select("window").mapInArrow(_counts(size, key), "at long, value long")
-             .groupBy("at").agg(F.sum("value").alias("value")).toPandas())
+    with shuffles_removed(lessons.sparkSession):
+        found = (lessons.select("window").mapInArrow(_counts(size, key), "at long, value long")
+                 .groupBy("at").agg(F.sum("value").alias("value")).toPandas())
     total = np.zeros(size)
     total[found["at"]] = found["value"]
     return total
@@ -142,9 +143,10 @@ def fit_model(texts: DataFrame, path: str) -> dict[str, np.ndarray]:
     learners = -(-lessons.count() // LEARNER_WINDOWS)
     if learners:
         # the place deals copies of a text to different learners
-        learned = (lessons.withColumn("learner", F.pmod(F.xxhash64("place", "window"), F.lit(learners)))
-                   .groupBy("learner").applyInArrow(_learn(table, start), "at long, value double")
-                   .groupBy("at").agg(F.avg("value").alias("mean")).toPandas())
+        with shuffles_removed(lessons.sparkSession):
+            learned = (lessons.withColumn("learner", F.pmod(F.xxhash64("place", "window"), F.lit(learners)))
+                       .groupBy("learner").applyInArrow(_learn(table, start), "at long, value double")
+                       .groupBy("at").agg(F.avg("value").alias("mean")).toPandas())
         flat[learned["at"]] = learned["mean"]
     pairs = pairs.reshape(model.ROWS, -1)
     alone = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * model.ROWS)
