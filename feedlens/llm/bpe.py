@@ -19,8 +19,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 #: A match starts at every space that stands before something else than white space.
 _WORD_STARTS = regex.compile(r"(?=\x20\P{White_Space})", regex.V1)
 #: States, token pairs and words a Python worker remembers before it forgets them all.
-STATES, PAIRS, WORDS = 100_000, 400_000, 200_000
-BYTES = [bytes([b]) for b in range(256)]
+STATES, PAIRS, WORDS = 300_000, 400_000, 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,22 +35,29 @@ class Transducer:
     are the encoding of theirs. That makes a nondeterministic transducer: it has read
     some tokens and part of a next one, and may end a token only after one it is
     compatible with. Its determinised states are built when first reached: each holds
-    every (last token, part of the next) still possible. As bytes have one encoding, one
-    token at most can end at each of them, and the last tokens lead back to the start.
+    every last token and number of a part of the next still possible, one after another.
+    As bytes have one encoding, one token at most can end at each of them, and the last
+    tokens lead back to the start.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.parts = {token[:i] for token in ranks for i in range(1, len(token))}
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        parts = {token[:i] for token in ranks for i in range(1, len(token))}
+        number = {part: i for i, part in enumerate(parts, 1)} | {b"": 0}
+        #: By part number and next byte: the longer part's number (0: no token goes on) and its token.
+        self.longer = {number[part[:-1]] << 8 | part[-1]: (number.get(part, 0), part if part in ranks else b"")
+                       for part in parts | ranks.keys()}
+        self.moves: dict[int, tuple[bytes, int]] = {}
         self.restart()
 
     def restart(self) -> None:
         """Forget all states built so far."""
-        self.start = {"state": ((b"", b""),)}
-        self.known = {self.start["state"]: self.start}
+        self.states = [(b"", 0)]
+        self.known = {self.states[0]: 0}
+        self.moves.clear()
 
     def merged_from(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens that merge into a longer one last; None if its bytes never become it."""
@@ -95,37 +101,48 @@ class Transducer:
                 return True
         return False
 
-    def step(self, state: dict, byte: int) -> tuple[bytes, dict]:
-        """Build the transition of a state on a byte: the token that ends there, next state."""
+    def read(self, state: int, byte: int) -> tuple[bytes, list]:
+        """The token that ends at a byte read in a state, and what is possible after it."""
         ahead, ended = [], b""
-        letter = BYTES[byte]
-        for last, part in state["state"]:
-            part += letter
-            if part in self.parts:
-                ahead.append((last, part))
-            if not ended and part in self.ranks and self.follows(last, part):
-                ended = part
-        ahead.append((ended, b""))
-        after = tuple(ahead)
-        if len(self.known) > STATES:
+        pairs = iter(self.states[state >> 8])
+        for last, part in zip(pairs, pairs):
+            found = self.longer.get(part << 8 | byte)
+            if found:
+                part, token = found
+                if part:
+                    ahead += last, part
+                if token and not ended and self.follows(last, token):
+                    ended = token
+        return ended, ahead
+
+    def step(self, state: int, byte: int) -> tuple[bytes, int]:
+        """Build the transition of a state on a byte: the token that ends there, next state."""
+        ended, ahead = self.read(state, byte)
+        after = (*ahead, ended, 0)
+        full = len(self.states) > STATES
+        if full:
             self.restart()
         target = self.known.get(after)
         if target is None:
-            target = self.known[after] = {"state": after}
-        state[byte] = found = (ended, target)
+            target = self.known[after] = len(self.states) << 8
+            self.states.append(after)
+        found = ended, target
+        if not full:
+            self.moves[state | byte] = found
         return found
 
     def encode(self, data: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
         whole = self.ranks.get(data)
-        if whole is not None:
-            return [whole]
-        ended = []
-        state = self.start
-        for byte in data:
-            token, state = state.get(byte) or self.step(state, byte)
+        if whole is not None or not data:
+            return [whole] if data else []
+        ended, state, moves = [], 0, self.moves
+        for byte in data[:-1]:
+            token, state = moves.get(state | byte) or self.step(state, byte)
             ended.append(token)
-        ids, at = [], len(ended)
+        # no state is built for what could follow the last byte
+        token = (moves.get(state | data[-1]) or self.read(state, data[-1]))[0]
+        ids, at = [self.ranks[token]], len(data) - len(token)
         while at:
             token = ended[at - 1]
             ids.append(self.ranks[token])
@@ -134,32 +151,26 @@ class Transducer:
 
 
 class Encoder(dict):
-    """Ids of texts; a dictionary of the words met, filled on demand."""
+    """Ids of texts; a dictionary of the words met and of their matches, filled on demand."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.matches: dict[str, tuple[int, ...]] = {}
         self.machine = Transducer(ranks)
         self.split = regex.compile(SPLIT, regex.V1)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(chain.from_iterable(map(self.encode_match, self.split.findall(word))))
+        # a match of the split pattern is the only match in itself
+        matches = [word] if word[1:].isalpha() and word[0] == " " else self.split.findall(word)
+        if len(matches) == 1:
+            ids = tuple(self.machine.encode(word.encode("utf-8")))
+        else:
+            ids = tuple(chain.from_iterable(map(self.__getitem__, matches)))
         if len(word) <= 64:
             if len(self) > WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
-    def encode_match(self, match: str) -> tuple[int, ...]:
-        ids = self.matches.get(match)
-        if ids is None:
-            ids = tuple(self.machine.encode(match.encode("utf-8")))
-            if len(match) <= 64:
-                if len(self.matches) > WORDS:
-                    self.matches.clear()
-                self.matches[match] = ids
-        return ids
-
     def encode(self, text: str) -> list[int]:
         """The ids of a text; equal to encoding each match of the split pattern."""
         words = text.split(" ")
