@@ -33,9 +33,18 @@ def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
     return out
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    x /= x.sum(axis=-1, keepdims=True)
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays; quicker than ``sum`` for short rows."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], dtype=x.dtype)).reshape(*x.shape[:-1], 1)
+
+
+def _softmax(x: np.ndarray, allowed: np.ndarray | None = None) -> np.ndarray:
+    """Shares of the allowed places; values beyond 80 count as 80, so that sums stay finite."""
+    x = np.clip(x, np.float32(-80), np.float32(80))
+    np.exp(x, out=x)
+    if allowed is not None:
+        x *= allowed
+    x /= _sums(x)
     return x
 
 
@@ -43,8 +52,10 @@ def _attend(w: dict[str, np.ndarray], seen: np.ndarray, first: int) -> tuple[np.
     """Attention of the places from ``first`` on over all places up to their own."""
     query, key, value = w["query"][seen[:, first:]], w["key"][seen], w["value"][seen]
     back = _BEFORE[first:]
-    bias = np.where(back >= 0, w["near"][back], np.float32(-1e9))
-    share = _softmax(query @ key.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + bias)
+    near = query @ key.transpose(0, 2, 1)
+    near *= np.float32(WIDTH ** -0.5)
+    near += w["near"][back]
+    share = _softmax(near, (back >= 0).astype(np.float32))
     return query, key, value, share, share @ value
 
 
@@ -66,7 +77,7 @@ def with_shares(w: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 
 
 def _add_rows(grad: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows.astype(np.int16), kind="stable")  # short integers sort in linear time
     ordered = rows[order]
     at = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     grad[ordered[at]] += np.add.reduceat(values[order], at)
@@ -79,24 +90,26 @@ def gradients(w: dict[str, np.ndarray], windows: np.ndarray) -> tuple[float, dic
     mixed = _softmax(w["gate"][seen] + found @ w["out"])
     shares = _softmax(w["token"])
     parts = mixed * shares.T[follow]
-    chance = parts.sum(axis=-1, keepdims=True)
+    chance = _sums(parts)
     parts /= chance
     n = follow.size
     flat = seen.ravel()
     grad = {name: np.zeros(shape, dtype=np.float32) for name, shape in _SHAPES.items()}
     slope = (mixed - parts) / n
-    _add_rows(grad["gate"], flat, slope.reshape(n, -1))
     grad["out"] = found.reshape(n, -1).T @ slope.reshape(n, -1)
     counts = np.zeros((ROWS, MIXTURES), dtype=np.float32)
     _add_rows(counts, follow.ravel(), parts.reshape(n, -1) / n)
     grad["token"] = shares * counts.sum(axis=0)[:, None] - counts.T
     back = slope @ w["out"].T
-    _add_rows(grad["value"], flat, (share.transpose(0, 2, 1) @ back).reshape(n, -1))
     d = back @ value.transpose(0, 2, 1)
-    d = share * (d - (d * share).sum(axis=-1, keepdims=True))
+    d -= _sums(d * share)
+    d *= share
     scale = np.float32(WIDTH ** -0.5)
-    _add_rows(grad["query"], flat, (d @ key * scale).reshape(n, -1))
-    _add_rows(grad["key"], flat, (d.transpose(0, 2, 1) @ query * scale).reshape(n, -1))
+    own = {"gate": slope, "value": share.transpose(0, 2, 1) @ back, "query": d @ key * scale,
+           "key": d.transpose(0, 2, 1) @ query * scale}
+    together = np.zeros((ROWS, MIXTURES + 3 * WIDTH), dtype=np.float32)
+    _add_rows(together, flat, np.concatenate(list(own.values()), axis=-1).reshape(n, -1))
+    grad.update(zip(own, np.split(together, np.cumsum([x.shape[-1] for x in own.values()])[:-1], axis=1)))
     low = _BEFORE >= 0
     grad["near"] = np.bincount(_BEFORE[low], d.sum(axis=0)[low], CONTEXT).astype(np.float32)
     return float(-np.log(chance).mean()), grad
@@ -112,8 +125,16 @@ def train(flat: np.ndarray, windows: np.ndarray, batch: int, rate: float = RATE)
         g = pack(grad)
         steps += 1
         loss += now
-        mean += np.float32(0.1) * (g - mean)
-        square += np.float32(0.01) * (g * g - square)
+        mean *= np.float32(0.9)
+        mean += np.float32(0.1) * g
+        g *= g
+        g *= np.float32(0.01)
+        square *= np.float32(0.99)
+        square += g
         size = rate * np.sqrt(1 - 0.99 ** steps) / (1 - 0.9 ** steps) * (1 - 0.9 * at / len(windows))
-        flat -= np.float32(size) * mean / (np.sqrt(square) + np.float32(1e-7))
+        np.sqrt(square, out=g)
+        g += np.float32(1e-7)
+        np.divide(mean, g, out=g)
+        g *= np.float32(size)
+        flat -= g
     return flat, loss / max(steps, 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -32,6 +33,8 @@ MIXES = ((0.02, 0.6, 0.3), (0.02, 0.5, 0.1), (0.02, 0.7, 0.02), (0.02, 0.3, 0.05
 #: Weight of subword pairs against attention within the spelling.
 PAIRED = 0.6
 STEP = model.CONTEXT // 2
+#: Words whose subwords a Python worker remembers before it forgets them all.
+KNOWN_WORDS = 200_000
 
 
 @cache
@@ -39,13 +42,26 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={})
 
 
+@cache
+def _known_words(path: str) -> dict[int, bytes]:
+    """The subword ids of words by their hash, kept by a Python worker from task to task."""
+    return {}
+
+
 def _subwords(words: Words, path: str, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The subword ids of the chosen words one after another, and how many each has."""
-    encode = _encoding(path).encode_ordinary
-    _, first, which = np.unique(words.hash[chosen], return_index=True, return_inverse=True)
-    known = [encode(" " + words.text(i)) for i in chosen[first].tolist()]
-    size = np.array([len(k) for k in known], dtype=np.int64)
-    flat = np.array([i for k in known for i in k], dtype=np.int64)
+    encode, known = _encoding(path).encode_ordinary, _known_words(path)
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    word, first, which = np.unique(words.hash[chosen], return_index=True, return_inverse=True)
+    found = []
+    for key, i in zip(word.tolist(), chosen[first].tolist()):
+        ids = known.get(key)
+        if ids is None:
+            ids = known[key] = array("i", encode(" " + words.text(i))).tobytes()
+        found.append(ids)
+    size = np.array(list(map(len, found)), dtype=np.int64) // 4
+    flat = np.frombuffer(b"".join(found), dtype=np.int32).astype(np.int64)
     at = np.cumsum(size) - size
     sizes = size[which]
     place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -173,8 +189,8 @@ def spelled(fitted: dict[str, np.ndarray], ids: np.ndarray, sizes: np.ndarray) -
     start = np.repeat(at + STEP - 1 - (np.cumsum(steps) - steps) * STEP, steps) + np.arange(steps.sum()) * STEP
     chance = np.zeros(len(line), dtype=np.float32)
     view = np.lib.stride_tricks.sliding_window_view(line, model.CONTEXT + 1)
-    for i in range(0, len(start), 1024):
-        own = start[i:i + 1024]
+    for i in range(0, len(start), 128):
+        own = start[i:i + 128]
         windows = view[own]
         mixed = (1 - PAIRED) * model.token_chances(weights, windows, STEP)
         mixed += PAIRED * fitted["pairs"][windows[:, STEP:-1], windows[:, STEP + 1:]]
