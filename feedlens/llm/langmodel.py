@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,29 +43,77 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 
 @cache
-def _known_words(path: str) -> dict[int, bytes]:
-    """The subword ids of words by their hash, kept by a Python worker from task to task."""
-    return {}
+def _after_space(path: str) -> np.ndarray:
+    """Of each subword id, whether the subword begins with a space."""
+    ranks = read_ranks(path)
+    found = np.zeros(max(ranks.values()) + 1, dtype=bool)
+    found[[rank for subword, rank in ranks.items() if subword[:1] == b" "]] = True
+    return found
+
+
+class _Known:
+    """Words by their hash, ascending, with the place and number of their subwords in ``flat``."""
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        self.word = np.zeros(0, dtype=np.uint64)
+        self.at = self.size = np.zeros(0, dtype=np.int64)
+        self.flat = np.zeros(0, dtype=np.int32)
+
+    def has(self, word: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.word, word)
+        return np.append(self.word, np.uint64(0))[place] == word if len(self.word) else np.zeros(len(word), bool)
+
+    def add(self, word: np.ndarray, ids: np.ndarray, size: np.ndarray) -> None:
+        both = np.concatenate([self.word, word])
+        order = np.argsort(both, kind="stable")
+        self.word = both[order]
+        self.at = np.concatenate([self.at, len(self.flat) + np.cumsum(size) - size])[order]
+        self.size = np.concatenate([self.size, size])[order]
+        self.flat = np.concatenate([self.flat, ids.astype(np.int32)])
+
+
+@cache
+def _known_words(path: str) -> _Known:
+    """The subwords of words met before, kept by a Python worker from task to task."""
+    return _Known()
+
+
+def _encoded(words: Words, path: str, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The subword ids of the chosen words, encoded in one call, and how many each has."""
+    encode = _encoding(path).encode_ordinary
+    size = words.end[chosen] - words.start[chosen] + 1
+    at = np.cumsum(size) - size
+    line = words.low[np.arange(size.sum()) + np.repeat(words.start[chosen] - 1 - at, size)]
+    line[at] = 32
+    ids = np.array(encode(line.tobytes().decode("utf-8", "replace")), dtype=np.int64)
+    first = np.flatnonzero(_after_space(path)[ids])
+    if len(first) == len(chosen):
+        return ids, np.diff(np.append(first, len(ids)))
+    # White space of other scripts at the edge of a word may have been joined with the space between words.
+    found = [encode(" " + words.text(i)) for i in chosen.tolist()]
+    return np.array(list(chain.from_iterable(found)), dtype=np.int64), np.array(list(map(len, found)))
 
 
 def _subwords(words: Words, path: str, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The subword ids of the chosen words one after another, and how many each has."""
-    encode, known = _encoding(path).encode_ordinary, _known_words(path)
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    word, first, which = np.unique(words.hash[chosen], return_index=True, return_inverse=True)
-    found = []
-    for key, i in zip(word.tolist(), chosen[first].tolist()):
-        ids = known.get(key)
-        if ids is None:
-            ids = known[key] = array("i", encode(" " + words.text(i))).tobytes()
-        found.append(ids)
-    size = np.array(list(map(len, found)), dtype=np.int64) // 4
-    flat = np.frombuffer(b"".join(found), dtype=np.int32).astype(np.int64)
-    at = np.cumsum(size) - size
-    sizes = size[which]
-    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return flat[np.repeat(at[which], sizes) + place], sizes
+    known, every = _known_words(path), words.hash[chosen]
+    if len(known.word) > KNOWN_WORDS:
+        known.forget()
+    order = np.argsort(every)
+    ordered = every[order]
+    at = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(every)])
+    word = ordered[at]
+    new = np.flatnonzero(~known.has(word))
+    if len(new):
+        known.add(word[new], *_encoded(words, path, chosen[order[at[new]]]))
+    place = np.empty(len(every), dtype=np.int64)
+    place[order] = np.repeat(np.searchsorted(known.word, word), np.diff(np.append(at, len(every))))
+    sizes = known.size[place]
+    start = known.at[place] - (np.cumsum(sizes) - sizes)
+    return known.flat[np.arange(sizes.sum()) + np.repeat(start, sizes)].astype(np.int64), sizes
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
